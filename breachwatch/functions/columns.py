@@ -50,8 +50,8 @@ def parse_date(c: Column | str) -> Column:
         F.lpad(F.regexp_extract(s, _SLASH_DATE, 2), 2, "0"),
     )
     iso = F.regexp_extract(s, _ISO_DATE, 1)
-    return (F.when(s.rlike(_SLASH_DATE), F.try_to_date(slash, F.lit("yyyy-MM-dd")))
-            .when(s.rlike(_ISO_DATE), F.try_to_date(iso, F.lit("yyyy-MM-dd"))))
+    return (F.when(s.rlike(_SLASH_DATE), F.try_to_date(slash, "yyyy-MM-dd"))
+            .when(s.rlike(_ISO_DATE), F.try_to_date(iso, "yyyy-MM-dd")))
 
 
 def is_plain_decimal(c: Column | str) -> Column:

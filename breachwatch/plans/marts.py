@@ -24,7 +24,7 @@ from breachwatch.operators.joins import join_keys
 from breachwatch.operators.median import grouped_median, round_half_away
 from breachwatch.operators.windows import forward_window_counts, month_spine
 from breachwatch.plans.staging import stage_breaches, stage_kev
-from breachwatch.session import DEFAULT_AS_OF, job_workspace, utc_now
+from breachwatch.session import DEFAULT_AS_OF, DEFAULT_NOW, job_workspace
 from breachwatch.sources.tables import TableStore, load
 
 METRIC_COLUMNS = ("breach_count", "ransomware_count", "ransomware_share", "median_records",
@@ -118,23 +118,23 @@ def training_rows(staged_breaches: DataFrame, staged_kev: DataFrame, cve_store:
 
 def industry_time_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly breach metrics per industry over all history."""
-    return industry_metrics(stage_breaches(load(spark, tables_dir, "breach_store"), utc_now()))
+    return industry_metrics(stage_breaches(load(spark, tables_dir, "breach_store"), DEFAULT_NOW))
 
 
 def location_time_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly breach metrics per reported location (NULL locations form one group)."""
     return monthly_breach_metrics(
-        stage_breaches(load(spark, tables_dir, "breach_store"), utc_now()), "location")
+        stage_breaches(load(spark, tables_dir, "breach_store"), DEFAULT_NOW), "location")
 
 
 def kev_monthly_additions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged catalog CVEs per month of their current date added."""
-    return kev_monthly_counts(stage_kev(load(spark, tables_dir, "kev_store"), utc_now()))
+    return kev_monthly_counts(stage_kev(load(spark, tables_dir, "kev_store"), DEFAULT_NOW))
 
 
 def kev_window_counts(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Forward 30- and 90-day addition counts for each month of the spine."""
-    staged = stage_kev(load(spark, tables_dir, "kev_store"), utc_now())
+    staged = stage_kev(load(spark, tables_dir, "kev_store"), DEFAULT_NOW)
     return kev_window_table(staged, month_spine(spark, as_of))
 
 
@@ -145,13 +145,13 @@ def cvss_monthly_average(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kev_pressure(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The exploitation-pressure mart over the 37-month spine."""
-    staged = stage_kev(load(spark, tables_dir, "kev_store"), utc_now())
+    staged = stage_kev(load(spark, tables_dir, "kev_store"), DEFAULT_NOW)
     return pressure_table(staged, load(spark, tables_dir, "cve_store"), month_spine(spark, as_of))
 
 
 def training_set(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The classifier's training table."""
-    now = utc_now()
+    now = DEFAULT_NOW
     return training_rows(stage_breaches(load(spark, tables_dir, "breach_store"), now),
                          stage_kev(load(spark, tables_dir, "kev_store"), now),
                          load(spark, tables_dir, "cve_store"), month_spine(spark, as_of))
@@ -192,5 +192,5 @@ def mart_build(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS
     store = TableStore(spark, workspace or job_workspace(spark, "mart_build"))
     tables = build_marts(spark, store, load(spark, tables_dir, "breach_store"),
                          load(spark, tables_dir, "kev_store"), load(spark, tables_dir, "cve_store"),
-                         as_of, now or utc_now())
+                         as_of, now or DEFAULT_NOW)
     return written_counts(spark, tables)

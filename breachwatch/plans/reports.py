@@ -19,16 +19,16 @@ from breachwatch.operators.windows import month_spine, top_k
 from breachwatch.plans.marts import (industry_metrics, monthly_breach_counts, pressure_table,
                                      training_rows)
 from breachwatch.plans.staging import stage_breaches, stage_kev
-from breachwatch.session import DEFAULT_AS_OF, utc_now
+from breachwatch.session import DEFAULT_AS_OF, DEFAULT_NOW
 from breachwatch.sources.tables import load
 
 
 def _staged_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stage_breaches(load(spark, tables_dir, "breach_store"), utc_now())
+    return stage_breaches(load(spark, tables_dir, "breach_store"), DEFAULT_NOW)
 
 
 def _staged_kev(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stage_kev(load(spark, tables_dir, "kev_store"), utc_now())
+    return stage_kev(load(spark, tables_dir, "kev_store"), DEFAULT_NOW)
 
 
 # --- latest-month leaders ------------------------------------------------------------------
@@ -133,7 +133,7 @@ def newest_rows(training: DataFrame, n: int | None = 2000) -> DataFrame:
 def recent_events(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF,
                   n: int = 2000) -> DataFrame:
     """The newest training rows by event date (the batch the risk page scores)."""
-    now = utc_now()
+    now = DEFAULT_NOW
     training = training_rows(stage_breaches(load(spark, tables_dir, "breach_store"), now),
                              stage_kev(load(spark, tables_dir, "kev_store"), now),
                              load(spark, tables_dir, "cve_store"), month_spine(spark, as_of))

@@ -10,6 +10,10 @@ from pyspark.sql import SparkSession
 #: Reporting date the marts use when a caller does not pass ``as_of``.
 DEFAULT_AS_OF = dt.date(2026, 12, 15)
 
+#: Audit time stamped on rebuilt tables when a caller does not pass ``now``:
+#: midnight UTC of the default reporting date, so reruns are reproducible.
+DEFAULT_NOW = dt.datetime(2026, 12, 15, tzinfo=dt.timezone.utc)
+
 #: Settings every job relies on: UTC timestamps, ANSI SQL, adaptive execution
 #: (runtime broadcast choice, partition coalescing and skew-join splitting).
 RECOMMENDED_CONF = {

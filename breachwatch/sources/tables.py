@@ -59,17 +59,32 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.latest_path(name) is not None
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, schema=None, fmt: str = "parquet") -> DataFrame:
         path = self.latest_path(name)
         if path is None:
             raise FileNotFoundError(f"no complete version of table {name!r} under {self.root}")
-        return self.spark.read.parquet(path)
+        return self._reader(schema, fmt)(path)
 
-    def publish(self, df: DataFrame, name: str, partitions: int | None = None) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and return it read back."""
+    def _reader(self, schema, fmt):
+        if fmt == "csv":
+            return lambda path: self.spark.read.csv(path, schema=schema, header=True, escape='"',
+                                                    multiLine=True, mode="FAILFAST")
+        return self.spark.read.parquet
+
+    def publish(self, df: DataFrame, name: str, partitions: int | None = None,
+                fmt: str = "parquet") -> DataFrame:
+        """Write ``df`` as the next version of ``name`` and return it read back.
+
+        ``fmt="csv"`` writes headered CSV with doubled-quote escaping (the
+        canonical breach file format) and reads it back with ``df``'s schema.
+        """
         versions = self._versions(name)
         nxt = (versions[-1][0] + 1) if versions else 1
         path = f"{self.root}/{name}/v{nxt:08d}"
         out = df.coalesce(partitions) if partitions else df
-        out.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        writer = out.write.mode("errorifexists")
+        if fmt == "csv":
+            writer.csv(path, header=True, escape='"')
+        else:
+            writer.parquet(path)
+        return self._reader(df.schema, fmt)(path)
