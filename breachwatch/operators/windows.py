@@ -92,13 +92,14 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     comes from ``monotonically_increasing_id`` (partition id in the upper
     bits, row index in the lower 33), and the partition's offset is the
     running total of the smaller partitions' sizes - a table with one row per
-    partition.  The sorted frame is checkpointed first so both passes see the
+    partition.  The sorted frame is written once first so both passes see the
     same partitions.
     """
-    sorted_df = (df.orderBy(*order)
-                 .withColumn("_pid", F.spark_partition_id())
-                 .withColumn("_mid", F.monotonically_increasing_id())
-                 .checkpoint(eager=True))
+    from breachwatch.sources.tables import materialize
+
+    sorted_df = materialize(df.orderBy(*order)
+                            .withColumn("_pid", F.spark_partition_id())
+                            .withColumn("_mid", F.monotonically_increasing_id()), "ranked")
     sizes = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(w), F.lit(0)).alias("_offset"))

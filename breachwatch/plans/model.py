@@ -39,7 +39,7 @@ from breachwatch.plans.marts import training_rows
 from breachwatch.plans.reports import newest_rows
 from breachwatch.plans.staging import stage_breaches, stage_kev
 from breachwatch.session import DEFAULT_AS_OF, DEFAULT_NOW, checkpoint_root
-from breachwatch.sources.tables import load
+from breachwatch.sources.tables import load, materialize
 
 log = logging.getLogger(__name__)
 
@@ -136,18 +136,23 @@ def _as_text(c: str) -> F.Column:
 def fit_preprocessing(train: DataFrame) -> Preprocessing:
     """Modes (ties to the smallest text), exact medians and sorted category lists.
 
-    The numeric features take one value per spine month, so their exact
+    One aggregation counts every category value of the three categorical
+    features (the counts are the fitted vocabulary, one row per category);
+    the mode and the sorted slot list both come from it.  The numeric features take one value per spine month, so their exact
     medians aggregate over a handful of distinct values.
     """
     modes: dict[str, str | None] = {}
     categories: dict[str, list[str]] = {}
+    values = train.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), _as_text(c).alias("v")) for c in CATEGORICAL])).alias("x"))
+    counts = (values.where(F.col("x.v").isNotNull())
+              .groupBy(F.col("x.feature").alias("feature"), F.col("x.v").alias("v"))
+              .agg(F.count(F.lit(1)).alias("n")).collect())
     for c in CATEGORICAL:
-        counts = (train.select(_as_text(c).alias("v")).where(F.col("v").isNotNull())
-                  .groupBy("v").agg(F.count(F.lit(1)).alias("n")))
-        top = counts.orderBy(F.desc("n"), F.asc("v")).limit(1).collect()
-        modes[c] = top[0]["v"] if top else None
-        values = [r["v"] for r in counts.select("v").collect()]
-        categories[c] = sorted(values, key=lambda s: s.encode("utf-8"))
+        mine = [(r["v"], r["n"]) for r in counts if r["feature"] == c]
+        categories[c] = sorted((v for v, _ in mine), key=lambda s: s.encode("utf-8"))
+        best = min(mine, key=lambda vn: (-vn[1], vn[0].encode("utf-8")), default=None)
+        modes[c] = best[0] if best else None
     row = train.agg(*[F.median(c).alias(c) for c in NUMERIC]).first()
     medians = {c: float(row[c]) for c in NUMERIC if row[c] is not None}
     return Preprocessing(modes, medians, categories)
@@ -263,7 +268,7 @@ def fit_classifier(train: DataFrame, max_iter: int = 100, tol: float = 1e-12) ->
     nz = F.filter(F.array(F.struct(F.lit(0).alias("i"), F.lit(1.0).alias("v")),
                           *[F.struct(F.lit(k + 1).alias("i"), F.col(c).alias("v")) for k, c in enumerate(cols)]),
                   lambda e: e["v"] != 0)
-    compact = encoded.select(nz.alias("_nz"), "_label", "_weight").checkpoint()
+    compact = materialize(encoded.select(nz.alias("_nz"), "_label", "_weight"), "compact")
     totals = compact.agg(F.sum("_weight").alias("n"), F.count_distinct("_label").alias("classes")).first()
     n = int(totals["n"] or 0)
     if n == 0:
@@ -377,7 +382,7 @@ def train_high_impact(training: DataFrame, model_path: str | None = None, test_s
                       seed: int = SEED, threshold: float = THRESHOLD) -> TrainingRun:
     """Split, fit on the training part, evaluate on the test part and save that same fit."""
     split = stratified_split(training, test_size, seed)
-    flagged = training.join(split.select("event_id", "in_test"), "event_id").checkpoint()
+    flagged = materialize(training.join(split.select("event_id", "in_test"), "event_id"), "split")
     train = flagged.where(~F.col("in_test")).drop("in_test")
     test = flagged.where(F.col("in_test")).drop("in_test")
     fitted = fit_classifier(train)
@@ -425,9 +430,9 @@ def score_saved(spark: SparkSession, model_path: str, rows: DataFrame) -> DataFr
 
 def _training(spark: SparkSession, tables_dir: str, as_of: dt.date) -> DataFrame:
     """The training set, checkpointed once: the split, fills, fit and scoring all reread it."""
-    return training_rows(stage_breaches(load(spark, tables_dir, "breach_store"), DEFAULT_NOW),
-                         stage_kev(load(spark, tables_dir, "kev_store"), DEFAULT_NOW),
-                         load(spark, tables_dir, "cve_store"), month_spine(spark, as_of)).checkpoint()
+    return materialize(training_rows(stage_breaches(load(spark, tables_dir, "breach_store"), DEFAULT_NOW),
+                                     stage_kev(load(spark, tables_dir, "kev_store"), DEFAULT_NOW),
+                                     load(spark, tables_dir, "cve_store"), month_spine(spark, as_of)), "training")
 
 
 def default_model_path(spark: SparkSession, tables_dir: str, as_of: dt.date) -> str:
@@ -439,7 +444,7 @@ def default_model_path(spark: SparkSession, tables_dir: str, as_of: dt.date) ->
 def _split_rows(spark, tables_dir, as_of):
     training = _training(spark, tables_dir, as_of)
     split = stratified_split(training)
-    flagged = training.join(split.select("event_id", "in_test"), "event_id").checkpoint()
+    flagged = materialize(training.join(split.select("event_id", "in_test"), "event_id"), "split")
     return flagged.where(~F.col("in_test")).drop("in_test"), flagged.where(F.col("in_test")).drop("in_test")
 
 

@@ -88,3 +88,21 @@ class TableStore:
         else:
             writer.parquet(path)
         return self._reader(df.schema, fmt)(path)
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet below the checkpoint root and read it back.
+
+    Used to cut long lineages that several later steps reread.  Unlike
+    ``Dataset.checkpoint`` the plan runs once (no second job to write the
+    checkpoint) and the copy is columnar, so rereads prune columns and push
+    filters down.  The folder lives on the shared checkpoint storage, so a lost
+    executor or a retried stage still finds it.
+    """
+    import uuid
+
+    from breachwatch.session import checkpoint_root
+
+    path = f"{checkpoint_root(df.sparkSession)}/breachwatch/stages/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
