@@ -64,3 +64,47 @@ def merge_into(target: DataFrame, updates: DataFrame, keys: Sequence[str],
         else:
             out.append(F.col(c))
     return joined.select(*out)
+
+
+def merge_newer(target: DataFrame, updates: DataFrame, keys: Sequence[str], order: Sequence[str],
+                keep_from_target: Sequence[str] = (), insert_values: dict | None = None,
+                base_flag: str = "_base") -> DataFrame:
+    """Upsert that applies an update only when its ``order`` tuple is newer.
+
+    ``target`` and ``updates`` both carry the ``order`` columns; a stored row
+    whose order is NULL (loaded before any landing) is always replaced.  The
+    target's boolean ``base_flag`` column marks rows of the stored table the
+    stream started from: ``keep_from_target`` columns keep their value on
+    those, while on rows a landing inserted they follow the newest landing's
+    ``insert_values`` - as if all landings had been merged at once.
+    Applying the same updates twice, or applying batches out of order, gives
+    the same table - which makes a stream of merges safe to replay.
+    """
+    keys = list(keys)
+    insert_values = insert_values or {}
+    t = target.withColumn("_in_t", F.lit(True)).withColumn("_t_order", F.struct(*[F.col(c) for c in order]))
+    u_cols = [c for c in updates.columns if c not in keys]
+    u = updates.select(*keys, *[F.col(c).alias(f"_u_{c}") for c in u_cols],
+                       *[v.alias(f"_i_{c}") for c, v in insert_values.items()],
+                       F.struct(*[F.col(c) for c in order]).alias("_u_order"), F.lit(True).alias("_in_u"))
+    joined = join_keys(t, u, keys, "full")
+    in_t = F.coalesce(F.col("_in_t"), F.lit(False))
+    in_u = F.coalesce(F.col("_in_u"), F.lit(False))
+    stored_unordered = F.col(f"{order[0]}").isNull()
+    apply = in_u & (~in_t | stored_unordered | (F.col("_u_order") > F.col("_t_order")))
+    out = []
+    for c in target.columns:
+        if c in keys:
+            out.append(F.col(c))
+        elif c in keep_from_target:
+            new_val = F.col(f"_i_{c}") if c in insert_values else F.lit(None)
+            from_base = F.coalesce(F.col(base_flag), F.lit(False)) if base_flag in target.columns else F.lit(False)
+            out.append(F.when(in_t & from_base, F.col(c)).when(apply, new_val).otherwise(F.col(c))
+                       .cast(target.schema[c].dataType).alias(c))
+        elif c == base_flag:
+            out.append(F.coalesce(F.col(c), F.lit(False)).alias(c))
+        elif c in u_cols:
+            out.append(F.when(apply, F.col(f"_u_{c}")).otherwise(F.col(c)).cast(target.schema[c].dataType).alias(c))
+        else:
+            out.append(F.col(c))
+    return joined.select(*out)
