@@ -14,5 +14,5 @@ UNION ALL SELECT 'cve_store', 'null_column', 'cve_id', CAST((SELECT count(*) FRO
 UNION ALL SELECT 'cve_store', 'null_column', 'updated_at', CAST((SELECT count(*) FROM cve_store WHERE updated_at IS NULL) AS BIGINT)
 UNION ALL SELECT 'breach_batches', 'duplicate_key', 'batch_id,event_id',
        CAST((SELECT count(*) FROM (SELECT 1 FROM bb GROUP BY batch_id, event_id HAVING count(*) > 1)) AS BIGINT)
-UNION ALL SELECT 'breach_batches', 'null_column', 'event_id', CAST((SELECT count(*) FROM bb WHERE (event_id IS NULL OR regexp_replace(event_id, '^\s+|\s+$', '', 'g') = '')) AS BIGINT)
-UNION ALL SELECT 'breach_batches', 'null_column', 'event_date', CAST((SELECT count(*) FROM bb WHERE (CASE WHEN regexp_matches(regexp_replace(event_date, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}$') THEN CAST(try_strptime(regexp_replace(event_date, '^\s+|\s+$', '', 'g'), '%m/%d/%Y') AS DATE) WHEN regexp_matches(regexp_replace(event_date, '^\s+|\s+$', '', 'g'), '^\d{4}-\d{2}-\d{2}([T ].*)?$') THEN CAST(try_strptime(substr(regexp_replace(event_date, '^\s+|\s+$', '', 'g'), 1, 10), '%Y-%m-%d') AS DATE) END) IS NULL) AS BIGINT)
+UNION ALL SELECT 'breach_batches', 'null_column', 'event_id', CAST((SELECT count(*) FROM bb WHERE (event_id IS NULL OR regexp_replace(event_id, '^[\s\x{000B}\x{0085}\p{Z}]+|[\s\x{000B}\x{0085}\p{Z}]+$', '', 'g') = '')) AS BIGINT)
+UNION ALL SELECT 'breach_batches', 'null_column', 'event_date', CAST((SELECT count(*) FROM bb WHERE (CASE WHEN regexp_matches(regexp_replace(event_date, '^[\s\x{000B}\x{0085}\p{Z}]+|[\s\x{000B}\x{0085}\p{Z}]+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}$') THEN CAST(try_strptime(regexp_replace(event_date, '^[\s\x{000B}\x{0085}\p{Z}]+|[\s\x{000B}\x{0085}\p{Z}]+$', '', 'g'), '%m/%d/%Y') AS DATE) WHEN regexp_matches(regexp_replace(event_date, '^[\s\x{000B}\x{0085}\p{Z}]+|[\s\x{000B}\x{0085}\p{Z}]+$', '', 'g'), '^\d{4}-\d{2}-\d{2}([T ].*)?$') THEN CAST(try_strptime(substr(regexp_replace(event_date, '^[\s\x{000B}\x{0085}\p{Z}]+|[\s\x{000B}\x{0085}\p{Z}]+$', '', 'g'), 1, 10), '%Y-%m-%d') AS DATE) END) IS NULL) AS BIGINT)
