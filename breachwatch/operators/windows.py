@@ -64,7 +64,7 @@ def suffix_duplicates(df: DataFrame, id_col: str, scope: Sequence[str], order: S
     repeated = tagged.where(F.col("_copies") > 1).withColumn(
         id_col, F.concat(F.col(id_col), F.lit("-dup"), F.row_number().over(w).cast("string")))
     single = tagged.where(F.col("_copies") <= 1)
-    return single.unionByName(repeated).drop("_copies")
+    return single.unionByName(repeated).select(*df.columns)
 
 
 def top_k(df: DataFrame, k: int | None, order: Sequence[Column], rank_col: str | None = "rank") -> DataFrame:
