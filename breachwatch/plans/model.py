@@ -82,14 +82,15 @@ def _hash_key(seed: int) -> F.Column:
 
 
 def stratified_split(training: DataFrame, test_size: float = TEST_SIZE, seed: int = SEED) -> DataFrame:
-    """``event_id``, label and ``in_test`` for every training row."""
+    """Every training row with ``in_test`` added (the 25% test part is true)."""
     counts = {bool(r[0]): int(r[1]) for r in training.groupBy(LABEL).count().collect() if r[0] is not None}
     for c in (False, True):
         counts.setdefault(c, 0)
     quota = class_quotas(counts, test_size)
     quotas = training.sparkSession.createDataFrame([(c, q) for c, q in quota.items()],
                                                    f"{LABEL} boolean, _quota long")
-    keyed = training.select("event_id", LABEL, _hash_key(seed).alias("_h")).withColumn(
+    cols = training.columns
+    keyed = training.withColumn("_h", _hash_key(seed)).withColumn(
         "_b", F.conv(F.substring("_h", 1, _HASH_BUCKET_HEX), 16, 10).cast("int"))
     hist = keyed.groupBy(LABEL, "_b").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy(LABEL).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -103,9 +104,9 @@ def stratified_split(training: DataFrame, test_size: float = TEST_SIZE, seed: in
     in_edge = rows.where(F.col("_b") == F.col("_edge_b"))
     ranked = in_edge.withColumn("_r", F.row_number().over(
         Window.partitionBy(LABEL, "_b").orderBy("_h", "event_id")))
-    edge = ranked.select("event_id", LABEL, (F.col("_r") <= F.col("_need")).alias("in_test"))
+    edge = ranked.select(*cols, (F.col("_r") <= F.col("_need")).alias("in_test"))
     rest = rows.where(F.col("_b") != F.col("_edge_b")).select(
-        "event_id", LABEL, (F.col("_b") < F.col("_edge_b")).alias("in_test"))
+        *cols, (F.col("_b") < F.col("_edge_b")).alias("in_test"))
     return rest.unionByName(edge)
 
 
@@ -230,27 +231,27 @@ def _newton_pass(compact: DataFrame, w: list[float]) -> tuple[float, "object", "
         F.transform("_nz", lambda a: F.struct(a["i"].alias("i"), F.lit(-1).alias("j"), (g * a["v"]).alias("x"))),
         F.flatten(F.transform("_nz", lambda a: F.transform(
             "_nz", lambda b: F.struct(a["i"].alias("i"), b["i"].alias("j"), (h * a["v"] * b["v"]).alias("x"))))))
-    sums = (rows.select(F.inline(entries)).groupBy("i", "j").agg(F.sum("x").alias("x")).collect())
+    sums = rows.select(F.inline(entries)).groupBy("i", "j").agg(F.sum("x").alias("x")).toPandas()
     dim = len(w)
-    grad, hess, total = np.zeros(dim), np.zeros((dim, dim)), 0.0
-    for r in sums:
-        if r.i < 0:
-            total = r.x
-        elif r.j < 0:
-            grad[r.i] = r.x
-        else:
-            hess[r.i, r.j] = r.x
+    grad, hess = np.zeros(dim), np.zeros((dim, dim))
+    i, j, x = sums["i"].to_numpy(), sums["j"].to_numpy(), sums["x"].to_numpy()
+    total = float(x[(i < 0)].sum())
+    g = (i >= 0) & (j < 0)
+    grad[i[g]] = x[g]
+    h = (i >= 0) & (j >= 0)
+    hess[i[h], j[h]] = x[h]
     return total, grad, hess
 
 
-def fit_classifier(train: DataFrame, max_iter: int = 100, tol: float = 1e-12) -> FittedClassifier:
+def fit_classifier(train: DataFrame, max_iter: int = 100, tol: float = 1e-6) -> FittedClassifier:
     """Fill, encode and fit ``min 0.5|w|^2 + C * sum(log(1 + exp(-s (w.x + b))))``, ``C = 1``.
 
     The intercept is not penalised and the features are not scaled.  The fit
     is Newton's method: every pass is one Spark aggregation of the loss,
     gradient and Hessian, solved on the driver (a square matrix of side
     "number of slots"), with step halving whenever the objective would rise.
-    Convergence is quadratic, so a handful of passes reach the exact optimum.
+    Convergence is quadratic: once a step is below ``tol`` (relative) the
+    remaining error is of the order of its square, far inside 1e-4.
 
     The features take few distinct values (a handful of categories and one
     pressure row per spine month), so the passes run over the distinct
@@ -269,7 +270,8 @@ def fit_classifier(train: DataFrame, max_iter: int = 100, tol: float = 1e-12) ->
                           *[F.struct(F.lit(k + 1).alias("i"), F.col(c).alias("v")) for k, c in enumerate(cols)]),
                   lambda e: e["v"] != 0)
     compact = materialize(encoded.select(nz.alias("_nz"), "_label", "_weight"), "compact")
-    totals = compact.agg(F.sum("_weight").alias("n"), F.count_distinct("_label").alias("classes")).first()
+    totals = compact.agg(F.sum("_weight").alias("n"), F.count_distinct("_label").alias("classes"),
+                         F.sum(F.col("_weight") * F.col("_label")).alias("positives")).first()
     n = int(totals["n"] or 0)
     if n == 0:
         raise ValueError("the training part is empty")
@@ -280,11 +282,16 @@ def fit_classifier(train: DataFrame, max_iter: int = 100, tol: float = 1e-12) ->
     ridge = np.eye(dim)
     ridge[0, 0] = 0.0
     w = np.zeros(dim)
+    share = totals["positives"] / n
+    w[0] = math.log(share / (1.0 - share))  # the intercept-only optimum
     loss, grad, hess = _newton_pass(compact, list(w))
     objective = loss + 0.5 * w @ ridge @ w
     iterations = 0
     for iterations in range(1, max_iter + 1):
         step = np.linalg.solve(hess + ridge, grad + ridge @ w)
+        if np.max(np.abs(step)) <= tol * max(1.0, np.max(np.abs(w))):
+            w = w - step  # quadratic convergence: the remaining error is of the order of step**2
+            break
         scale = 1.0
         while True:
             cand = w - scale * step
@@ -294,8 +301,8 @@ def fit_classifier(train: DataFrame, max_iter: int = 100, tol: float = 1e-12) ->
                 break
             scale /= 2
         w, loss, grad, hess, objective = cand, c_loss, c_grad, c_hess, c_obj
-        if np.max(np.abs(scale * step)) <= tol * max(1.0, np.max(np.abs(w))):
-            break
+        log.debug("Newton pass %d: step %.3g, scale %.3g, objective %.12g", iterations,
+                  float(np.max(np.abs(scale * step))), scale, objective)
     model = Pipeline(stages=[SQLTransformer(statement=statement),
                              SQLTransformer(statement=scoring_statement(w[0], list(w[1:]), cols))]).fit(grouped)
     log.info("logistic fit: %d Newton passes, objective %.6f", iterations, objective)
@@ -382,11 +389,11 @@ def train_high_impact(training: DataFrame, model_path: str | None = None, test_s
                       seed: int = SEED, threshold: float = THRESHOLD) -> TrainingRun:
     """Split, fit on the training part, evaluate on the test part and save that same fit."""
     split = stratified_split(training, test_size, seed)
-    flagged = materialize(training.join(split.select("event_id", "in_test"), "event_id"), "split")
+    flagged = materialize(split, "split")
     train = flagged.where(~F.col("in_test")).drop("in_test")
     test = flagged.where(F.col("in_test")).drop("in_test")
     fitted = fit_classifier(train)
-    test_scores = score(fitted.model, test, threshold)
+    test_scores = materialize(score(fitted.model, test, threshold), "test_scores")
     auc = exact_auc(test_scores).first()
     report = classification_report(test_scores).collect()
     accuracy = next(r.f1 for r in report if r.label == "accuracy")
@@ -443,14 +450,13 @@ def default_model_path(spark: SparkSession, tables_dir: str, as_of: dt.date) ->
 
 def _split_rows(spark, tables_dir, as_of):
     training = _training(spark, tables_dir, as_of)
-    split = stratified_split(training)
-    flagged = materialize(training.join(split.select("event_id", "in_test"), "event_id"), "split")
+    flagged = materialize(stratified_split(training), "split")
     return flagged.where(~F.col("in_test")).drop("in_test"), flagged.where(F.col("in_test")).drop("in_test")
 
 
 def stratified_split_query(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """75/25 split of the training set with class proportions kept."""
-    return stratified_split(_training(spark, tables_dir, as_of))
+    return stratified_split(_training(spark, tables_dir, as_of)).select("event_id", LABEL, "in_test")
 
 
 def imputation_values(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
