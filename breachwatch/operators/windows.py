@@ -54,17 +54,47 @@ def suffix_duplicates(df: DataFrame, id_col: str, scope: Sequence[str], order: S
 
     Copies get ``-dup1``, ``-dup2``, ... in ``order``; unique ids stay as
     they are and no row is dropped.  The copy count comes from a grouped
-    count (partial aggregation), and only repeated ids go through the
-    numbering window.
+    count (partial aggregation), and only repeated ids are numbered, with
+    :func:`grouped_rank`, so even one id repeated across a third of the rows
+    is numbered by many tasks.
     """
     parts = [*scope, id_col]
     counts = df.groupBy(*parts).agg(F.count(F.lit(1)).alias("_copies"))
     tagged = df.join(counts, parts, "left")
-    w = Window.partitionBy(*parts).orderBy(*order)
-    repeated = tagged.where(F.col("_copies") > 1).withColumn(
-        id_col, F.concat(F.col(id_col), F.lit("-dup"), F.row_number().over(w).cast("string")))
-    single = tagged.where(F.col("_copies") <= 1)
-    return single.unionByName(repeated).select(*df.columns)
+    single = tagged.where(F.col("_copies") <= 1).select(*df.columns)
+    repeated = grouped_rank(tagged.where(F.col("_copies") > 1).drop("_copies"), parts,
+                            [F.col(c) for c in order], "_dup")
+    numbered = repeated.withColumn(id_col, F.concat(F.col(id_col), F.lit("-dup"), F.col("_dup").cast("string")))
+    return single.unionByName(numbered.select(*df.columns))
+
+
+def grouped_rank(df: DataFrame, groups: Sequence[str], order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """1-based position of each row within its group, in ``order``, without a per-group window.
+
+    The rows are range-partitioned on (group, order), so a large group spans
+    many partitions and is sorted by many tasks.  A row's position inside its
+    partition comes from ``monotonically_increasing_id``; its group's rows in
+    earlier partitions are counted from a table with one row per
+    (group, partition) - bounded by the partitions a group spans, not by its
+    size.  The sorted rows are written once so both passes see the same
+    partitions.
+    """
+    from breachwatch.sources.tables import materialize
+
+    groups = list(groups)
+    sorted_df = materialize(df.repartitionByRange(*[F.col(g) for g in groups], *order)
+                            .sortWithinPartitions(*[F.col(g) for g in groups], *order)
+                            .withColumn("_pid", F.spark_partition_id())
+                            .withColumn("_mid", F.monotonically_increasing_id()), "grouped-rank")
+    pieces = sorted_df.groupBy(*groups, "_pid").agg(F.count(F.lit(1)).alias("_size"), F.min("_mid").alias("_first"))
+    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select(*groups, "_pid", "_first",
+                            F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    from breachwatch.operators.joins import join_keys
+
+    ranked = join_keys(sorted_df, offsets, [*groups, "_pid"])
+    return (ranked.withColumn(rank_col, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("long"))
+            .drop("_pid", "_mid", "_first", "_offset"))
 
 
 def top_k(df: DataFrame, k: int | None, order: Sequence[Column], rank_col: str | None = "rank") -> DataFrame:

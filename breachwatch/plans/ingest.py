@@ -200,9 +200,9 @@ def snapshot_changes(entries: DataFrame) -> DataFrame:
     links = (snaps.withColumn("prev_id", F.lag("snapshot_id").over(order))
              .where(F.col("prev_id").isNotNull()).select("snapshot_id", "prev_id"))
     previous = (content.withColumnRenamed("snapshot_id", "prev_id")
-                .join(F.broadcast(links), "prev_id")
+                .join(links, "prev_id")
                 .select("snapshot_id", "cveID", F.col("content").alias("prev_content")))
-    current = content.join(F.broadcast(links), "snapshot_id", "left_semi")
+    current = content.join(links, "snapshot_id", "left_semi")
     both = current.join(previous, ["snapshot_id", "cveID"], "full")
     now_ = F.col("content").isNotNull()
     before = F.col("prev_content").isNotNull()

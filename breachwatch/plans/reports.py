@@ -11,11 +11,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breachwatch.functions.columns import month_start, ransomware_flag, safe_share
-from breachwatch.operators.windows import month_spine, top_k
+from breachwatch.operators.windows import global_rank, month_spine, top_k
 from breachwatch.plans.marts import (industry_metrics, monthly_breach_counts, pressure_table,
                                      training_rows)
 from breachwatch.plans.staging import stage_breaches, stage_kev
@@ -80,11 +80,11 @@ def mega_breach_leaders(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
 def list_industries(metrics: DataFrame, n: int = 5) -> DataFrame:
     """Distinct industries in binary order with the first ``n`` marked as default.
 
-    The window runs over distinct industry texts only (a short list).
+    Positions come from a distributed ranking (range partitioning plus
+    per-partition offsets), not a one-partition window.
     """
     distinct = metrics.select("industry").distinct()
-    w = Window.orderBy("industry")
-    ranked = distinct.withColumn("position", F.row_number().over(w).cast("int"))
+    ranked = global_rank(distinct, [F.asc("industry")], "position")
     return ranked.select("industry", "position", (F.col("position") <= n).alias("default_selected"))
 
 

@@ -3,16 +3,19 @@
 Duplicate suffixes depend on the whole export, so an export is converted only
 when its file has landed whole: the landing folder receives one file per
 export (or several whole exports per file), and each micro-batch converts the
-exports it contains.  The canonical CSV folder is partitioned by export, and
-each micro-batch overwrites only the partitions of its own exports, so an
-export delivered again replaces its earlier rows instead of adding to them.
+exports it contains.  Each micro-batch appends its rows to the canonical CSV
+folder under its own ``landing=`` partition and never rewrites earlier ones;
+readers keep, per export, only the rows of its newest landing, so an export
+delivered again replaces its earlier rows instead of adding to them.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from breachwatch.plans.portal import CANONICAL_COLUMNS, PORTAL_URL, convert_exports, report_unusable
@@ -21,18 +24,19 @@ from breachwatch.streaming.merges import run_file_stream
 log = logging.getLogger(__name__)
 
 CANONICAL_SCHEMA = T.StructType([
-    T.StructField("line_no", T.LongType()), T.StructField("event_id", T.StringType()),
-    T.StructField("event_date", T.DateType()), T.StructField("industry", T.StringType()),
-    T.StructField("breach_type", T.StringType()), T.StructField("records_affected", T.LongType()),
-    T.StructField("location", T.StringType()), T.StructField("source_url", T.StringType()),
-    T.StructField("export_id", T.StringType()),
+    T.StructField("export_id", T.StringType()), T.StructField("line_no", T.LongType()),
+    T.StructField("event_id", T.StringType()), T.StructField("event_date", T.DateType()),
+    T.StructField("industry", T.StringType()), T.StructField("breach_type", T.StringType()),
+    T.StructField("records_affected", T.LongType()), T.StructField("location", T.StringType()),
+    T.StructField("source_url", T.StringType()), T.StructField("landing", T.StringType()),
 ])
 
 
 def read_canonical(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """The canonical CSV folder written by :func:`stream_portal_exports`."""
-    return (spark.read.csv(csv_dir, schema=CANONICAL_SCHEMA, header=True, escape='"', multiLine=True)
-            .select(*CANONICAL_COLUMNS))
+    """The canonical rows of :func:`stream_portal_exports`: each export's newest landing only."""
+    rows = spark.read.csv(csv_dir, schema=CANONICAL_SCHEMA, header=True, escape='"', multiLine=True)
+    newest = rows.groupBy("export_id").agg(F.max("landing").alias("landing"))
+    return rows.join(newest, ["export_id", "landing"], "left_semi").select(*CANONICAL_COLUMNS)
 
 
 def stream_portal_exports(spark: SparkSession, landing: str, schema: T.StructType, csv_dir: str,
@@ -41,9 +45,9 @@ def stream_portal_exports(spark: SparkSession, landing: str, schema: T.StructTyp
 
     def handle(batch: DataFrame, epoch: int) -> None:
         failed = report_unusable(batch)
-        rows = convert_exports(batch, portal_url)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("export_id").csv(csv_dir, header=True, escape='"'))
+        landing = f"{epoch:012d}-{uuid.uuid4().hex}"
+        rows = convert_exports(batch, portal_url).withColumn("landing", F.lit(landing))
+        rows.write.mode("append").partitionBy("landing").csv(csv_dir, header=True, escape='"')
         log.info("portal stream epoch %d: %d exports lack required roles", epoch, len(failed))
 
     run_file_stream(spark, landing, schema, checkpoint, handle)

@@ -98,3 +98,14 @@ def test_top_k_and_global_rank(spark):
     assert top == [(expected[i][0], i + 1) for i in range(5)]
     ranks = {r.id: r.rank for r in global_rank(df.repartition(5), order).collect()}
     assert ranks == {idv: i + 1 for i, (idv, _) in enumerate(expected)}
+
+
+def test_grouped_rank_with_a_hot_group(spark):
+    from breachwatch.operators.windows import grouped_rank
+
+    rows = [("hot", i) for i in range(3000)] + [("cold", i) for i in range(5)] + [(None, 7), (None, 3)]
+    df = spark.createDataFrame(rows, "g string, o long").repartition(6)
+    got = {(r.g, r.o): r.rank for r in grouped_rank(df, ["g"], [F.col("o")]).collect()}
+    assert got[("hot", 0)] == 1 and got[("hot", 2999)] == 3000 and got[("cold", 4)] == 5
+    assert got[(None, 3)] == 1 and got[(None, 7)] == 2
+    assert len(got) == len(rows)
