@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from breachwatch.functions.columns import is_plain_decimal, nonblank, parse_count, parse_date
 from breachwatch.operators.merge import latest_per_key, merge_into
-from breachwatch.session import DEFAULT_NOW, job_workspace
+from breachwatch.session import job_workspace
 from breachwatch.sources.tables import TableStore, load
 
 log = logging.getLogger(__name__)
@@ -85,6 +85,7 @@ def run_breach_ingest(store: TableStore, stored: DataFrame, batches: DataFrame)
     counts = batches.agg(
         F.count_if(~nonblank("event_id")).alias("set_aside"),
         F.count_if(nonblank("event_id")).alias("merged")).first()
+    gate_stored_tables(stored_table_rules(stored, "breach_store"))
     table = store.publish(merge_breaches(stored, batches), "breach_store")
     report = {"set_aside": int(counts["set_aside"]), "merged": int(counts["merged"])}
     log.info("breach ingest: %s", report)
@@ -146,6 +147,7 @@ def run_kev_ingest(store: TableStore, stored: DataFrame, entries: DataFrame,
     rows = catalog_rows(entries, feed_url)
     usable = nonblank("cve_id") & F.col("date_added").isNotNull()
     counts = rows.agg(F.count_if(~usable).alias("set_aside"), F.count_if(usable).alias("merged")).first()
+    gate_stored_tables(stored_table_rules(stored, "kev_store"))
     table = store.publish(merge_catalog(stored, entries, feed_url), "kev_store")
     report = {"set_aside": int(counts["set_aside"]), "merged": int(counts["merged"])}
     log.info("catalog ingest: %s", report)
@@ -270,7 +272,7 @@ def breach_batch_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- write gates ---------------------------------------------------------------------------
 
 
-def _rules(table: str, grouped: DataFrame, key_label: str, null_cols: list[str], blank_key: bool = False) -> DataFrame:
+def _rules(table: str, grouped: DataFrame, key_label: str, null_cols: list[str]) -> DataFrame:
     """One row per rule from a per-key aggregate with ``_c`` and ``_null_<col>`` columns."""
     totals = grouped.agg(F.count_if(F.col("_c") > 1).alias("_dup"),
                          *[F.sum(f"_null_{c}").alias(f"_null_{c}") for c in null_cols])
@@ -282,23 +284,35 @@ def _rules(table: str, grouped: DataFrame, key_label: str, null_cols: list[str],
     return totals.select(F.lit(table).alias("table_name"), F.inline(F.array(*pairs)))
 
 
+#: Key and not-null rules of the stored tables.
+STORED_RULES = {
+    "breach_store": (["event_id"], ["event_id", "ingested_at"]),
+    "kev_store": (["cve_id", "date_added"], ["cve_id", "date_added", "ingested_at"]),
+    "cve_store": (["cve_id"], ["cve_id", "updated_at"]),
+}
+
+
+def _nulls(cols):
+    return [F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in cols]
+
+
+def stored_table_rules(df: DataFrame, table: str) -> DataFrame:
+    """Violation counts of one stored table's rules, in one aggregation pass."""
+    keys, not_null = STORED_RULES[table]
+    grouped = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"), *_nulls(not_null))
+    return _rules(table, grouped, ",".join(keys), not_null)
+
+
 def constraint_report(breaches: DataFrame, kev: DataFrame, cves: DataFrame, batches: DataFrame) -> DataFrame:
     """Violation counts of the key and not-null rules, one aggregation pass per table."""
-    def nulls(cols):
-        return [F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in cols]
-
-    b = breaches.groupBy("event_id").agg(F.count(F.lit(1)).alias("_c"), *nulls(["event_id", "ingested_at"]))
-    k = kev.groupBy("cve_id", "date_added").agg(F.count(F.lit(1)).alias("_c"),
-                                                 *nulls(["cve_id", "date_added", "ingested_at"]))
-    c = cves.groupBy("cve_id").agg(F.count(F.lit(1)).alias("_c"), *nulls(["cve_id", "updated_at"]))
     lines = batches.dropDuplicates(["batch_id", "line_no"])
     bb = lines.groupBy("batch_id", "event_id").agg(
         F.count(F.lit(1)).alias("_c"),
         F.count_if(~nonblank("event_id")).alias("_null_event_id"),
         F.count_if(parse_date("event_date").isNull()).alias("_null_event_date"))
-    return (_rules("breach_store", b, "event_id", ["event_id", "ingested_at"])
-            .unionByName(_rules("kev_store", k, "cve_id,date_added", ["cve_id", "date_added", "ingested_at"]))
-            .unionByName(_rules("cve_store", c, "cve_id", ["cve_id", "updated_at"]))
+    return (stored_table_rules(breaches, "breach_store")
+            .unionByName(stored_table_rules(kev, "kev_store"))
+            .unionByName(stored_table_rules(cves, "cve_store"))
             .unionByName(_rules("breach_batches", bb, "batch_id,event_id", ["event_id", "event_date"])))
 
 
@@ -309,7 +323,7 @@ def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gate_stored_tables(report: DataFrame) -> None:
-    """Raise before a dependent write when a stored table breaks a rule."""
+    """Raise before a dependent write when a stored table breaks a rule (batch rules only report)."""
     bad = (report.where((F.col("table_name") != "breach_batches") & (F.col("violations") > 0))
            .collect())
     if bad:

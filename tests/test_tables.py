@@ -21,3 +21,28 @@ def test_csv_round_trip(spark, workspace):
     df = spark.createDataFrame([("a,b", 'say "hi"', 1), ("line\nbreak", None, 2)], "s string, t string, n long")
     back = store.publish(df, "canon", fmt="csv")
     assert sorted(map(tuple, back.collect()), key=lambda r: r[2]) == sorted(map(tuple, df.collect()), key=lambda r: r[2])
+
+
+def test_conform_casts_and_defaults(spark):
+    import datetime as dt
+
+    from breachwatch.sources.schemas import conform
+
+    now = dt.datetime(2024, 1, 1)
+    df = spark.createDataFrame([("E1", "5", "extra")], "event_id string, records_affected string, junk string")
+    row = conform(df, "breach_staging", now).first()
+    assert row.records_affected == 5 and row.ransomware_flag is False and row.mega_breach is False
+    assert row.updated_at == now and row.industry is None and "junk" not in row.asDict()
+
+
+def test_gate_refuses_duplicate_keys(spark):
+    import datetime as dt
+
+    from breachwatch.plans.ingest import gate_stored_tables, stored_table_rules
+
+    t = dt.datetime(2024, 1, 1)
+    df = spark.createDataFrame([("a", t), ("a", t), ("b", None)], "cve_id string, updated_at timestamp")
+    counts = {(r.rule, r.column_name): r.violations for r in stored_table_rules(df, "cve_store").collect()}
+    assert counts == {("duplicate_key", "cve_id"): 1, ("null_column", "cve_id"): 0, ("null_column", "updated_at"): 1}
+    with pytest.raises(ValueError):
+        gate_stored_tables(stored_table_rules(df, "cve_store"))
