@@ -49,22 +49,33 @@ def forward_window_counts(daily: DataFrame, spine: DataFrame, horizons: dict[str
                                       for n in horizons]))
 
 
-def suffix_duplicates(df: DataFrame, id_col: str, scope: Sequence[str], order: Sequence[str]) -> DataFrame:
+#: Copies of one id above which its numbering is spread over many tasks.
+HOT_GROUP_ROWS = 1_000_000
+
+
+def suffix_duplicates(df: DataFrame, id_col: str, scope: Sequence[str], order: Sequence[str],
+                      hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Suffix every copy of an id that repeats within ``scope``.
 
     Copies get ``-dup1``, ``-dup2``, ... in ``order``; unique ids stay as
     they are and no row is dropped.  The copy count comes from a grouped
-    count (partial aggregation), and only repeated ids are numbered, with
-    :func:`grouped_rank`, so even one id repeated across a third of the rows
-    is numbered by many tasks.
+    count (partial aggregation) and only repeated ids are numbered: ids with
+    at most ``hot_rows`` copies by a window (each window partition is bounded
+    by ``hot_rows``), hotter ids by :func:`grouped_rank`, which spreads one id
+    over many tasks.  The hot path runs only when such an id exists.
     """
     parts = [*scope, id_col]
     counts = df.groupBy(*parts).agg(F.count(F.lit(1)).alias("_copies"))
     tagged = df.join(counts, parts, "left")
     single = tagged.where(F.col("_copies") <= 1).select(*df.columns)
-    repeated = grouped_rank(tagged.where(F.col("_copies") > 1).drop("_copies"), parts,
-                            [F.col(c) for c in order], "_dup")
-    numbered = repeated.withColumn(id_col, F.concat(F.col(id_col), F.lit("-dup"), F.col("_dup").cast("string")))
+    order_cols = [F.col(c) for c in order]
+    warm = tagged.where((F.col("_copies") > 1) & (F.col("_copies") <= hot_rows)).withColumn(
+        "_dup", F.row_number().over(Window.partitionBy(*parts).orderBy(*order_cols)))
+    numbered = warm.drop("_copies")
+    if counts.where(F.col("_copies") > hot_rows).limit(1).count() > 0:
+        hot = grouped_rank(tagged.where(F.col("_copies") > hot_rows).drop("_copies"), parts, order_cols, "_dup")
+        numbered = numbered.unionByName(hot)
+    numbered = numbered.withColumn(id_col, F.concat(F.col(id_col), F.lit("-dup"), F.col("_dup").cast("string")))
     return single.unionByName(numbered.select(*df.columns))
 
 

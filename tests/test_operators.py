@@ -109,3 +109,12 @@ def test_grouped_rank_with_a_hot_group(spark):
     assert got[("hot", 0)] == 1 and got[("hot", 2999)] == 3000 and got[("cold", 4)] == 5
     assert got[(None, 3)] == 1 and got[(None, 7)] == 2
     assert len(got) == len(rows)
+
+
+def test_suffix_duplicates_hot_path_matches_window(spark):
+    rows = [("e1", i, "x" if i % 3 else "y") for i in range(40)]
+    df = spark.createDataFrame(rows, "scope string, line int, id string")
+    cold = sorted(map(tuple, suffix_duplicates(df, "id", ["scope"], ["line"]).collect()))
+    hot = sorted(map(tuple, suffix_duplicates(df, "id", ["scope"], ["line"], hot_rows=5).collect()))
+    assert cold == hot
+    assert ("e1", 38, "x-dup26") in cold and ("e1", 39, "y-dup14") in cold
