@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from breachwatch.operators.joins import join_keys
+from breachwatch.sources.tables import materialize
 
 _LOW_BITS = 16
 _LOW_MASK = (1 << _LOW_BITS) - 1
@@ -71,3 +72,56 @@ def grouped_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "m
 def round_half_away(c: Column) -> Column:
     """Round a decimal to a whole number, halves away from zero, as a long."""
     return F.round(c, 0).cast("long")
+
+
+def grouped_sums_and_median(df: DataFrame, keys: Sequence[str], value: str, sums: dict[str, Column],
+                            out: str = "median") -> DataFrame:
+    """Per-group sums and the exact median of ``value``, with two scans of ``df``.
+
+    The (group, high digit) histogram is written to the checkpoint folder
+    when the plan is built, so this function runs one Spark job eagerly.
+
+    ``sums`` maps output names to expressions whose per-group total is wanted
+    (counts are sums of 0/1).  The totals ride along the first radix pass -
+    its histogram is keyed by (group, high digit) with NULL values in a NULL
+    digit - so the group table, the sums and the rank targets all come from
+    one aggregation.  Every group appears, with ``_rows`` (its row count) and
+    a NULL median when all its values are NULL.
+    """
+    keys = list(keys)
+    v = F.col(value).cast("long")
+    rows = df.select(*keys, F.shiftright(v, _LOW_BITS).alias("_hi"),
+                     v.bitwiseAND(F.lit(_LOW_MASK).cast("long")).alias("_lo"),
+                     *[expr.alias(f"_s_{name}") for name, expr in sums.items()])
+    # The histogram feeds both the group table and the rank targets; writing it
+    # once keeps the raw rows to two scans (this one and the low-digit pass).
+    hist = materialize(rows.groupBy(*keys, "_hi").agg(
+        F.count(F.lit(1)).alias("_all"), F.count("_lo").alias("_c"),
+        *[F.sum(f"_s_{name}").alias(f"_s_{name}") for name in sums]), "median-histogram")
+    by_group = Window.partitionBy(*keys)
+    running = by_group.orderBy("_hi").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    walked = (hist.withColumn("_cum", F.sum("_c").over(running))
+              .withColumn("_first", F.row_number().over(by_group.orderBy("_hi")))
+              .withColumn("_n", F.sum("_c").over(by_group))
+              .withColumn("_rows", F.sum("_all").over(by_group))
+              .select("*", *[F.sum(f"_s_{name}").over(by_group).alias(name) for name in sums]))
+    groups = walked.where(F.col("_first") == 1).select(*keys, "_rows", *sums.keys())
+    before = F.col("_cum") - F.col("_c")
+    lower_rank = F.floor((F.col("_n") + 1) / 2).cast("long")
+    upper_rank = (F.floor(F.col("_n") / 2) + 1).cast("long")
+    targets = walked.where(F.col("_c") > 0).select(*keys, "_hi", F.inline(F.filter(
+        F.array(F.struct(F.lit(0).alias("_t"), (lower_rank - before).alias("_k")),
+                F.struct(F.lit(1).alias("_t"), (upper_rank - before).alias("_k"))),
+        lambda t: (t["_k"] >= 1) & (t["_k"] <= F.col("_c")))))
+    low = (join_keys(rows.where(F.col("_lo").isNotNull()).select(*keys, "_hi", "_lo"), targets, [*keys, "_hi"])
+           .groupBy(*keys, "_t", "_k", "_hi", "_lo").agg(F.count(F.lit(1)).alias("_c")))
+    running_low = Window.partitionBy(*keys, "_t").orderBy("_lo").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    picked = (low.withColumn("_cum", F.sum("_c").over(running_low))
+              .where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k")))
+              .select(*keys, "_t", F.shiftleft(F.col("_hi"), _LOW_BITS).bitwiseOR(F.col("_lo")).alias("_v")))
+    lo = F.min(F.when(F.col("_t") == 0, F.col("_v")))
+    hi = F.min(F.when(F.col("_t") == 1, F.col("_v")))
+    medians = (picked.groupBy(*keys)
+               .agg(((lo.cast("decimal(20,0)") + hi.cast("decimal(20,0)")) / F.lit(2)).alias(out)))
+    return join_keys(groups, medians, keys, "left")

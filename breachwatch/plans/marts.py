@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breachwatch.functions.columns import month_start, safe_share
-from breachwatch.operators.joins import join_keys
-from breachwatch.operators.median import grouped_median, round_half_away
+from breachwatch.operators.median import grouped_sums_and_median, round_half_away
 from breachwatch.operators.windows import forward_window_counts, month_spine
 from breachwatch.plans.staging import stage_breaches, stage_kev
 from breachwatch.session import DEFAULT_AS_OF, DEFAULT_NOW, job_workspace
@@ -34,18 +33,21 @@ METRIC_COLUMNS = ("breach_count", "ransomware_count", "ransomware_share", "media
 def monthly_breach_metrics(staged: DataFrame, group_col: str) -> DataFrame:
     """Metrics per (month, group) over staged breaches; empty groups are absent.
 
-    ``group_col`` is compared exactly and a NULL group is its own group.
+    ``group_col`` is compared exactly and a NULL group is its own group.  The
+    counts ride along the median's first histogram pass, so the staged rows
+    are scanned twice in all.
     """
     keys = ["period_start", group_col]
     base = staged.select(month_start("event_date").alias("period_start"), group_col,
                          "ransomware_flag", "mega_breach", "records_affected")
-    counts = monthly_breach_counts(staged, group_col)
-    medians = grouped_median(base, keys, "records_affected", "_median")
-    return (join_keys(counts, medians, keys, "left")
-            .select(*keys, "breach_count", "ransomware_count",
-                    safe_share("ransomware_count", "breach_count").alias("ransomware_share"),
-                    round_half_away(F.col("_median")).alias("median_records"),
-                    "mega_breach_rate"))
+    sums = {"ransomware_count": F.col("ransomware_flag").cast("long"),
+            "_mega": F.col("mega_breach").cast("long")}
+    table = grouped_sums_and_median(base, keys, "records_affected", sums, "_median")
+    return table.select(*keys, F.col("_rows").alias("breach_count"),
+                        F.col("ransomware_count").cast("long").alias("ransomware_count"),
+                        safe_share("ransomware_count", "_rows").alias("ransomware_share"),
+                        round_half_away(F.col("_median")).alias("median_records"),
+                        (F.col("_mega") / F.col("_rows")).cast("double").alias("mega_breach_rate"))
 
 
 def monthly_breach_counts(staged: DataFrame, group_col: str) -> DataFrame:
