@@ -58,23 +58,29 @@ def suffix_duplicates(df: DataFrame, id_col: str, scope: Sequence[str], order: S
     """Suffix every copy of an id that repeats within ``scope``.
 
     Copies get ``-dup1``, ``-dup2``, ... in ``order``; unique ids stay as
-    they are and no row is dropped.  The copy count comes from a grouped
-    count (partial aggregation) and only repeated ids are numbered: ids with
-    at most ``hot_rows`` copies by a window (each window partition is bounded
-    by ``hot_rows``), hotter ids by :func:`grouped_rank`, which spreads one id
-    over many tasks.  The hot path runs only when such an id exists.
+    they are and no row is dropped.  A grouped count (partial aggregation)
+    first checks for ids with more than ``hot_rows`` copies.  Without one,
+    a single window pass counts and numbers the copies (every window
+    partition is bounded by ``hot_rows``).  With one, hot ids are numbered by
+    :func:`grouped_rank`, which spreads one id over many tasks, and the rest
+    by the window.
     """
     parts = [*scope, id_col]
+    order_cols = [F.col(c) for c in order]
     counts = df.groupBy(*parts).agg(F.count(F.lit(1)).alias("_copies"))
+    if counts.where(F.col("_copies") > hot_rows).limit(1).count() == 0:
+        # No hot id: one window pass both counts and numbers the copies.
+        group = Window.partitionBy(*parts)
+        numbered = (df.withColumn("_copies", F.count(F.lit(1)).over(group))
+                    .withColumn("_dup", F.row_number().over(group.orderBy(*order_cols))))
+        suffixed = F.when(F.col("_copies") > 1, F.concat(F.col(id_col), F.lit("-dup"), F.col("_dup").cast("string")))
+        return numbered.withColumn(id_col, F.coalesce(suffixed, F.col(id_col))).select(*df.columns)
     tagged = df.join(counts, parts, "left")
     single = tagged.where(F.col("_copies") <= 1).select(*df.columns)
-    order_cols = [F.col(c) for c in order]
     warm = tagged.where((F.col("_copies") > 1) & (F.col("_copies") <= hot_rows)).withColumn(
         "_dup", F.row_number().over(Window.partitionBy(*parts).orderBy(*order_cols)))
-    numbered = warm.drop("_copies")
-    if counts.where(F.col("_copies") > hot_rows).limit(1).count() > 0:
-        hot = grouped_rank(tagged.where(F.col("_copies") > hot_rows).drop("_copies"), parts, order_cols, "_dup")
-        numbered = numbered.unionByName(hot)
+    hot = grouped_rank(tagged.where(F.col("_copies") > hot_rows).drop("_copies"), parts, order_cols, "_dup")
+    numbered = warm.drop("_copies").unionByName(hot)
     numbered = numbered.withColumn(id_col, F.concat(F.col(id_col), F.lit("-dup"), F.col("_dup").cast("string")))
     return single.unionByName(numbered.select(*df.columns))
 
