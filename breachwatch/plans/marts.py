@@ -15,6 +15,7 @@ activity from after the breach.  That is the intended definition.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -168,17 +169,26 @@ def build_marts(spark: SparkSession, store: TableStore, breaches: DataFrame, kev
 
     Each table is written as a new version and read back, so later steps read
     files instead of recomputing the lineage, and a failure part-way leaves
-    every earlier version readable.
+    every earlier version readable.  Independent tables are written by
+    concurrent Spark jobs: the two staged tables together, then the three
+    marts, which each read only the staged tables.
     """
     spine = month_spine(spark, as_of)
     out: dict[str, DataFrame] = {}
-    out["kev_staging"] = store.publish(stage_kev(kev, now), "kev_staging")
-    out["breach_staging"] = store.publish(stage_breaches(breaches, now), "breach_staging")
-    out["industry_time_metrics"] = store.publish(industry_metrics(out["breach_staging"]),
-                                                 "industry_time_metrics")
-    out["kev_pressure"] = store.publish(pressure_table(out["kev_staging"], enriched, spine), "kev_pressure")
-    out["training_set"] = store.publish(
-        training_rows(out["breach_staging"], out["kev_staging"], enriched, spine), "training_set")
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        staged = {"kev_staging": pool.submit(store.publish, stage_kev(kev, now), "kev_staging"),
+                  "breach_staging": pool.submit(store.publish, stage_breaches(breaches, now), "breach_staging")}
+        out.update({name: job.result() for name, job in staged.items()})
+        marts = {
+            "industry_time_metrics": pool.submit(
+                lambda: store.publish(industry_metrics(out["breach_staging"]), "industry_time_metrics")),
+            "kev_pressure": pool.submit(
+                lambda: store.publish(pressure_table(out["kev_staging"], enriched, spine), "kev_pressure")),
+            "training_set": pool.submit(
+                lambda: store.publish(training_rows(out["breach_staging"], out["kev_staging"], enriched, spine),
+                                      "training_set")),
+        }
+        out.update({name: job.result() for name, job in marts.items()})
     return out
 
 
