@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,12 +54,22 @@ def kev_to_pressure(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAU
 def refresh_all(spark: SparkSession, store: TableStore, tables_dir: str, as_of: dt.date, now: dt.datetime,
                 limit: int | None = WORKLIST_LIMIT, n: int = 2000, k: int = 25) -> tuple[DataFrame, dict]:
     """The whole refresh; returns the top risks and the training metrics."""
-    breaches = run_breach_ingest(store, load(spark, tables_dir, "breach_store"),
+    def breach_side() -> DataFrame:
+        return run_breach_ingest(store, load(spark, tables_dir, "breach_store"),
                                  load(spark, tables_dir, "breach_batches")).table
-    catalog = run_kev_ingest(store, load(spark, tables_dir, "kev_store"), load(spark, tables_dir, "kev_entries")).table
-    staged_kev = store.publish(stage_kev(catalog, now), "kev_staging")
-    enriched = run_cve_enrichment(store, staged_kev, load(spark, tables_dir, "nvd_responses"),
-                                  load(spark, tables_dir, "cve_store"), now, limit).table
+
+    def catalog_side() -> tuple[DataFrame, DataFrame]:
+        catalog = run_kev_ingest(store, load(spark, tables_dir, "kev_store"),
+                                 load(spark, tables_dir, "kev_entries")).table
+        staged_kev = store.publish(stage_kev(catalog, now), "kev_staging")
+        enriched = run_cve_enrichment(store, staged_kev, load(spark, tables_dir, "nvd_responses"),
+                                      load(spark, tables_dir, "cve_store"), now, limit).table
+        return catalog, enriched
+
+    # The breach merge and the catalog chain share no table: run them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        breach_job, catalog_job = pool.submit(breach_side), pool.submit(catalog_side)
+        breaches, (catalog, enriched) = breach_job.result(), catalog_job.result()
     marts = build_marts(spark, store, breaches, catalog, enriched, as_of, now)
     model_path = f"{store.root}/model/high_impact"
     run = train_high_impact(marts["training_set"], model_path)
