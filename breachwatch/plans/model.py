@@ -96,11 +96,17 @@ def stratified_split(training: DataFrame, test_size: float = TEST_SIZE, seed: in
     running = Window.partitionBy(LABEL).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     walked = (hist.withColumn("_cum", F.sum("_n").over(running))
               .join(F.broadcast(quotas), LABEL))
-    boundary = (walked.where(F.col("_cum") >= F.col("_quota"))
-                .groupBy(LABEL).agg(F.min_by(F.struct("_b", (F.col("_quota") - F.col("_cum") + F.col("_n")).alias("_need")),
-                                             F.col("_b")).alias("_edge"))
-                .select(LABEL, F.col("_edge._b").alias("_edge_b"), F.col("_edge._need").alias("_need")))
-    rows = keyed.join(F.broadcast(boundary), LABEL)
+    # Per class: the bucket holding the quota's last row and how many of its rows are needed.
+    edges = {bool(r[LABEL]): (r["_edge"]["_b"], r["_edge"]["_need"]) for r in
+             walked.where(F.col("_cum") >= F.col("_quota")).groupBy(LABEL).agg(
+                 F.min_by(F.struct("_b", (F.col("_quota") - F.col("_cum") + F.col("_n")).alias("_need")),
+                          F.col("_b")).alias("_edge")).collect()}
+    edge_b = F.lit(None).cast("int")
+    need = F.lit(None).cast("long")
+    for cls, (b, k) in edges.items():
+        edge_b = F.when(F.col(LABEL) == F.lit(cls), F.lit(b)).otherwise(edge_b)
+        need = F.when(F.col(LABEL) == F.lit(cls), F.lit(k)).otherwise(need)
+    rows = keyed.withColumn("_edge_b", edge_b).withColumn("_need", need)
     in_edge = rows.where(F.col("_b") == F.col("_edge_b"))
     ranked = in_edge.withColumn("_r", F.row_number().over(
         Window.partitionBy(LABEL, "_b").orderBy("_h", "event_id")))
