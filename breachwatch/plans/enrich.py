@@ -18,7 +18,7 @@ from breachwatch.functions.nvd import is_json, object_member_count, parse_respon
 from breachwatch.operators.merge import latest_per_key, merge_into
 from breachwatch.operators.windows import top_k
 from breachwatch.plans.ingest import MergeResult, gate_stored_tables, stored_table_rules
-from breachwatch.session import DEFAULT_NOW, job_workspace
+from breachwatch.session import DEFAULT_NOW, concurrently, job_workspace
 from breachwatch.sources.tables import TableStore, load
 
 log = logging.getLogger(__name__)
@@ -114,8 +114,9 @@ def enrichment_updates(kev_store: DataFrame, responses: DataFrame, limit: int |
 def run_cve_enrichment(store: TableStore, kev_store: DataFrame, responses: DataFrame, stored: DataFrame,
                        now: dt.datetime, limit: int | None = WORKLIST_LIMIT) -> MergeResult:
     """Triage, parse and merge the response log; publish the enrichment table."""
-    gate_stored_tables(stored_table_rules(stored, "cve_store"))
-    unusable = malformed_bodies(responses).agg(F.sum("responses")).first()[0] or 0
+    _, unusable = concurrently(
+        lambda: gate_stored_tables(stored_table_rules(stored, "cve_store")),
+        lambda: malformed_bodies(responses).agg(F.sum("responses")).first()[0] or 0)
     updates = store.publish(enrichment_updates(kev_store, responses, limit), "cve_updates")
     table = store.publish(merge_enrichment(stored, updates, now), "cve_store")
     report = {"merged": int(updates.count()), "unusable_ok_bodies": int(unusable)}

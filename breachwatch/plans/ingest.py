@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from breachwatch.functions.columns import is_plain_decimal, nonblank, parse_count, parse_date
 from breachwatch.operators.merge import latest_per_key, merge_into
-from breachwatch.session import job_workspace
+from breachwatch.session import concurrently, job_workspace
 from breachwatch.sources.tables import TableStore, load
 
 log = logging.getLogger(__name__)
@@ -82,10 +82,10 @@ def merge_breaches(stored: DataFrame, batches: DataFrame, order=("batch_id", "li
 
 def run_breach_ingest(store: TableStore, stored: DataFrame, batches: DataFrame) -> MergeResult:
     """Merge batches into the breach table and publish it as a new version."""
-    counts = batches.agg(
-        F.count_if(~nonblank("event_id")).alias("set_aside"),
-        F.count_if(nonblank("event_id")).alias("merged")).first()
-    gate_stored_tables(stored_table_rules(stored, "breach_store"))
+    counts, _ = concurrently(
+        lambda: batches.agg(F.count_if(~nonblank("event_id")).alias("set_aside"),
+                            F.count_if(nonblank("event_id")).alias("merged")).first(),
+        lambda: gate_stored_tables(stored_table_rules(stored, "breach_store")))
     table = store.publish(merge_breaches(stored, batches), "breach_store")
     report = {"set_aside": int(counts["set_aside"]), "merged": int(counts["merged"])}
     log.info("breach ingest: %s", report)
@@ -146,8 +146,9 @@ def run_kev_ingest(store: TableStore, stored: DataFrame, entries: DataFrame,
     """Merge snapshot entries into the catalog and publish it as a new version."""
     rows = catalog_rows(entries, feed_url)
     usable = nonblank("cve_id") & F.col("date_added").isNotNull()
-    counts = rows.agg(F.count_if(~usable).alias("set_aside"), F.count_if(usable).alias("merged")).first()
-    gate_stored_tables(stored_table_rules(stored, "kev_store"))
+    counts, _ = concurrently(
+        lambda: rows.agg(F.count_if(~usable).alias("set_aside"), F.count_if(usable).alias("merged")).first(),
+        lambda: gate_stored_tables(stored_table_rules(stored, "kev_store")))
     table = store.publish(merge_catalog(stored, entries, feed_url), "kev_store")
     report = {"set_aside": int(counts["set_aside"]), "merged": int(counts["merged"])}
     log.info("catalog ingest: %s", report)

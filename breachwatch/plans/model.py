@@ -38,7 +38,7 @@ from breachwatch.operators.windows import month_spine, top_k
 from breachwatch.plans.marts import training_rows
 from breachwatch.plans.reports import newest_rows
 from breachwatch.plans.staging import stage_breaches, stage_kev
-from breachwatch.session import DEFAULT_AS_OF, DEFAULT_NOW, checkpoint_root
+from breachwatch.session import DEFAULT_AS_OF, DEFAULT_NOW, checkpoint_root, concurrently
 from breachwatch.sources.tables import load, materialize
 
 log = logging.getLogger(__name__)
@@ -400,8 +400,9 @@ def train_high_impact(training: DataFrame, model_path: str | None = None, test_s
     test = flagged.where(F.col("in_test")).drop("in_test")
     fitted = fit_classifier(train)
     test_scores = materialize(score(fitted.model, test, threshold), "test_scores")
-    auc = exact_auc(test_scores).first()
-    report = classification_report(test_scores).collect()
+    auc, report, _ = concurrently(lambda: exact_auc(test_scores).first(),
+                                  lambda: classification_report(test_scores).collect(),
+                                  lambda: save_classifier(fitted, model_path) if model_path else None)
     accuracy = next(r.f1 for r in report if r.label == "accuracy")
     metrics = {"n_train": fitted.n_train, "n_test": int(auc.positives + auc.negatives),
                "auc": float(auc.auc) if auc.auc is not None else None, "accuracy": float(accuracy),
@@ -409,15 +410,13 @@ def train_high_impact(training: DataFrame, model_path: str | None = None, test_s
     log.info("holdout AUC %.4f, accuracy %.4f", metrics["auc"] or float("nan"), metrics["accuracy"])
     for r in report:
         log.info("%-12s precision=%s recall=%s f1=%.4f support=%d", r.label, r.precision, r.recall, r.f1, r.support)
-    if model_path:
-        save_classifier(fitted, model_path)
     return TrainingRun(fitted, split, test_scores, metrics)
 
 
 def save_classifier(fitted: FittedClassifier, path: str) -> None:
     """Save preprocessing and model as one ``PipelineModel`` (plus its slot names)."""
     fitted.model.write().overwrite().save(f"{path}/pipeline")
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     names = spark.createDataFrame([(i, s) for i, s in enumerate(fitted.prep.slot_names())],
                                   "position int, slot string")
     names.coalesce(1).write.mode("overwrite").parquet(f"{path}/slots")

@@ -70,3 +70,17 @@ def job_workspace(spark: SparkSession, job: str, run_id: str | None = None) -> s
 def utc_now() -> dt.datetime:
     """Current UTC time, read once per job and passed into transforms."""
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+
+
+def concurrently(*jobs):
+    """Run independent Spark actions from threads and return their results in order.
+
+    Spark schedules jobs submitted from different threads side by side, so
+    small independent actions (checks, counts, writes of unrelated tables)
+    overlap instead of queueing behind one another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        futures = [pool.submit(job) for job in jobs]
+        return [f.result() for f in futures]
