@@ -152,15 +152,16 @@ def fit_preprocessing(train: DataFrame) -> Preprocessing:
     categories: dict[str, list[str]] = {}
     values = train.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), _as_text(c).alias("v")) for c in CATEGORICAL])).alias("x"))
-    counts = (values.where(F.col("x.v").isNotNull())
-              .groupBy(F.col("x.feature").alias("feature"), F.col("x.v").alias("v"))
-              .agg(F.count(F.lit(1)).alias("n")).collect())
+    counts, row = concurrently(
+        lambda: (values.where(F.col("x.v").isNotNull())
+                 .groupBy(F.col("x.feature").alias("feature"), F.col("x.v").alias("v"))
+                 .agg(F.count(F.lit(1)).alias("n")).collect()),
+        lambda: train.agg(*[F.median(c).alias(c) for c in NUMERIC]).first())
     for c in CATEGORICAL:
         mine = [(r["v"], r["n"]) for r in counts if r["feature"] == c]
         categories[c] = sorted((v for v, _ in mine), key=lambda s: s.encode("utf-8"))
         best = min(mine, key=lambda vn: (-vn[1], vn[0].encode("utf-8")), default=None)
         modes[c] = best[0] if best else None
-    row = train.agg(*[F.median(c).alias(c) for c in NUMERIC]).first()
     medians = {c: float(row[c]) for c in NUMERIC if row[c] is not None}
     return Preprocessing(modes, medians, categories)
 
@@ -267,10 +268,11 @@ def fit_classifier(train: DataFrame, max_iter: int = 100, tol: float = 1e-6) ->
     import numpy as np
 
     raw = [*CATEGORICAL, *NUMERIC, LABEL]
-    prep = fit_preprocessing(train)
+    prep, grouped = concurrently(
+        lambda: fit_preprocessing(train),
+        lambda: materialize(train.groupBy(*raw).agg(F.count(F.lit(1)).cast("double").alias("_weight"))
+                            .withColumn("_label", F.col(LABEL).cast("double")), "weighted-rows"))
     statement, cols = preprocessing_statement(prep)
-    grouped = (train.groupBy(*raw).agg(F.count(F.lit(1)).cast("double").alias("_weight"))
-               .withColumn("_label", F.col(LABEL).cast("double")))
     encoded = SQLTransformer(statement=statement).transform(grouped)
     nz = F.filter(F.array(F.struct(F.lit(0).alias("i"), F.lit(1.0).alias("v")),
                           *[F.struct(F.lit(k + 1).alias("i"), F.col(c).alias("v")) for k, c in enumerate(cols)]),
