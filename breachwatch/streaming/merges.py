@@ -80,26 +80,62 @@ def merge_breach_batch(state: DataFrame, batch: DataFrame) -> DataFrame:
 
 def stream_breach_batches(spark: SparkSession, landing: str, schema: T.StructType, base: DataFrame,
                           store: TableStore, checkpoint: str,
-                          on_merged: Callable[[DataFrame, DataFrame, DataFrame], None] | None = None) -> DataFrame:
+                          on_merged: Callable[[DataFrame, DataFrame, DataFrame, int], None] | None = None) -> DataFrame:
     """Merge landed breach batches into the stored table as they arrive; returns the final table.
 
-    ``on_merged(before, after, batch)`` runs after each published merge, for
-    marts kept current from the same stream.
+    ``on_merged(before, after, batch, epoch)`` runs after each published
+    merge, for marts kept current from the same stream.
     """
     _breach_state(store, base)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         before = store.read("breach_state")
-        set_aside = batch.where(~nonblank("event_id")).count()
-        after = store.publish(merge_breach_batch(before, batch), "breach_state")
-        log.info("breach stream epoch %d: %d rows set aside", epoch, set_aside)
+        fresh = _applied_epoch(store, "breach_state") < epoch
+        if fresh:
+            set_aside = batch.where(~nonblank("event_id")).count()
+            after = store.publish(merge_breach_batch(before, batch), "breach_state")
+            _mark_applied(store, "breach_state", epoch)
+            log.info("breach stream epoch %d: %d rows set aside", epoch, set_aside)
+        else:
+            after = before
         if on_merged is not None:
-            on_merged(before, after, batch)
+            on_merged(before, after, batch, epoch if fresh else None)
 
     run_file_stream(spark, landing, schema, checkpoint, handle)
     return store.read("breach_state").select(*BREACH_COLUMNS)
 
 
+def _applied_epoch(store: TableStore, table: str) -> int:
+    """Last micro-batch applied to a stream's state or mart (-1 before any)."""
+    marker = f"{table}_epoch"
+    return store.read(marker).first()["epoch"] if store.exists(marker) else -1
+
+
+def _mark_applied(store: TableStore, table: str, epoch: int) -> None:
+    store.publish(store.spark.createDataFrame([(epoch,)], "epoch long"), f"{table}_epoch")
+
+
+def _keep_current(store: TableStore, mart: str, epoch: int | None, state: str,
+                  incremental: Callable[[], None], rebuild: Callable[[], None]) -> None:
+    """Apply one micro-batch to a mart exactly once.
+
+    ``epoch`` is the micro-batch just merged into the state, or ``None`` when
+    a restart replayed a micro-batch the state already holds.  The mart is
+    updated incrementally only from a fresh merge that directly follows the
+    mart's last update; otherwise the state before the merge is unknown and
+    the mart is rebuilt from the merged state.
+    """
+    current = _applied_epoch(store, state)
+    last = _applied_epoch(store, mart)
+    if last >= current:
+        return
+    if epoch is not None and last == epoch - 1:
+        incremental()
+    else:
+        rebuild()
+    _mark_applied(store, mart, current)
+
+
 def _touched_groups(rows: DataFrame, ids: DataFrame) -> DataFrame:
     staged = stage_breaches(rows.join(ids, "event_id", "left_semi"), DEFAULT_NOW)
     return staged.select(month_start("event_date").alias("period_start"), "industry")
@@ -128,8 +164,14 @@ def stream_breach_metrics(spark: SparkSession, landing: str, schema: T.StructTyp
     """Keep the industry metrics current while breach batches stream in."""
     if not store.exists("industry_time_metrics"):
         store.publish(industry_metrics(stage_breaches(base, DEFAULT_NOW)), "industry_time_metrics")
-    stream_breach_batches(spark, landing, schema, base, store, checkpoint,
-                          on_merged=lambda before, after, batch: refresh_industry_metrics(store, before, after, batch))
+
+    def on_merged(before, after, batch, epoch):
+        _keep_current(store, "industry_time_metrics", epoch, "breach_state",
+                      lambda: refresh_industry_metrics(store, before, after, batch),
+                      lambda: store.publish(industry_metrics(stage_breaches(after.select(*BREACH_COLUMNS),
+                                                                            DEFAULT_NOW)), "industry_time_metrics"))
+
+    stream_breach_batches(spark, landing, schema, base, store, checkpoint, on_merged=on_merged)
     return store.read("industry_time_metrics")
 
 
@@ -146,7 +188,7 @@ def catalog_updates(entries: DataFrame, feed_url: str = KEV_FEED_URL) -> DataFra
 
 def stream_catalog(spark: SparkSession, landing: str, schema: T.StructType, base: DataFrame, store: TableStore,
                    checkpoint: str, feed_url: str = KEV_FEED_URL,
-                   on_merged: Callable[[DataFrame, DataFrame, DataFrame], None] | None = None) -> DataFrame:
+                   on_merged: Callable[[DataFrame, DataFrame, DataFrame, int], None] | None = None) -> DataFrame:
     """Merge landed catalog snapshots into the stored catalog as they arrive."""
     if not store.exists("kev_state"):
         store.publish(base.select(*KEV_COLUMNS, F.lit(None).cast("timestamp").alias("_fetched_at"),
@@ -156,12 +198,18 @@ def stream_catalog(spark: SparkSession, landing: str, schema: T.StructType, base
 
     def handle(batch: DataFrame, epoch: int) -> None:
         before = store.read("kev_state")
-        updates = catalog_updates(batch, feed_url)
-        merged = merge_newer(before, updates.drop("fetched_at"), ["cve_id", "date_added"], list(KEV_ORDER),
-                             keep_from_target=["ingested_at"], insert_values={"ingested_at": F.col("_fetched_at")})
-        after = store.publish(merged, "kev_state")
+        fresh = _applied_epoch(store, "kev_state") < epoch
+        if fresh:
+            updates = catalog_updates(batch, feed_url)
+            merged = merge_newer(before, updates.drop("fetched_at"), ["cve_id", "date_added"], list(KEV_ORDER),
+                                 keep_from_target=["ingested_at"],
+                                 insert_values={"ingested_at": F.col("_fetched_at")})
+            after = store.publish(merged, "kev_state")
+            _mark_applied(store, "kev_state", epoch)
+        else:
+            after = before
         if on_merged is not None:
-            on_merged(before, after, batch)
+            on_merged(before, after, batch, epoch if fresh else None)
 
     run_file_stream(spark, landing, schema, checkpoint, handle)
     return store.read("kev_state").select(*KEV_COLUMNS)
@@ -200,8 +248,14 @@ def stream_kev_additions(spark: SparkSession, landing: str, schema: T.StructType
     """Keep monthly catalog additions current as snapshots land."""
     if not store.exists("kev_monthly_additions"):
         store.publish(kev_monthly_counts(stage_kev(base, DEFAULT_NOW)), "kev_monthly_additions")
-    stream_catalog(spark, landing, schema, base, store, checkpoint, feed_url,
-                   on_merged=lambda before, after, batch: refresh_monthly_additions(store, before, after, batch))
+
+    def on_merged(before, after, batch, epoch):
+        _keep_current(store, "kev_monthly_additions", epoch, "kev_state",
+                      lambda: refresh_monthly_additions(store, before, after, batch),
+                      lambda: store.publish(kev_monthly_counts(stage_kev(after.select(*KEV_COLUMNS), DEFAULT_NOW)),
+                                            "kev_monthly_additions"))
+
+    stream_catalog(spark, landing, schema, base, store, checkpoint, feed_url, on_merged=on_merged)
     return store.read("kev_monthly_additions")
 
 

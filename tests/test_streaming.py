@@ -38,3 +38,41 @@ def test_stream_equals_batch_merge_with_replays(spark, workspace):
     # A restart with the same progress folder reapplies nothing.
     again = stream_breach_batches(spark, f"{landing}/*", schema, base, store, f"{workspace}/progress")
     assert sorted_rows(again) == sorted_rows(expected)
+
+
+def test_metrics_stream_survives_a_stop_between_state_and_mart(spark, workspace, monkeypatch):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    from breachwatch.plans.marts import industry_metrics
+    from breachwatch.plans.staging import stage_breaches
+    from breachwatch.session import DEFAULT_NOW
+    from breachwatch.streaming import merges
+
+    base = spark.createDataFrame([("E1", dt.date(2020, 1, 1), "o", "energy", "t", 5, "l", "d", "u", T0)], STORE_SCHEMA)
+    # Batch 2 moves E1 to another month and industry: its old group must empty out.
+    landed = [batch(1, [("E2", "2021-01-01", "energy", "10")]),
+              batch(2, [("E1", "2022-02-02", "finance", "7")]),
+              batch(3, [("E3", "2023-03-03", "retail", "1")])]
+    landing = f"{workspace}/landing"
+    for i, rows in enumerate(landed):
+        spark.createDataFrame(rows, BATCH_SCHEMA).coalesce(1).write.parquet(f"{landing}/part-{i}")
+    store = TableStore(spark, f"{workspace}/tables")
+    schema = spark.createDataFrame([], BATCH_SCHEMA).schema
+    real = merges.refresh_industry_metrics
+    calls = {"n": 0}
+
+    def stop_on_second(*args):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("stopped after the state was published")  # simulated stop for the test
+        return real(*args)
+
+    monkeypatch.setattr(merges, "refresh_industry_metrics", stop_on_second)
+    with pytest.raises((StreamingQueryException, RuntimeError)):
+        merges.stream_breach_metrics(spark, f"{landing}/*", schema, base, store, f"{workspace}/progress")
+    monkeypatch.setattr(merges, "refresh_industry_metrics", real)
+    got = merges.stream_breach_metrics(spark, f"{landing}/*", schema, base, store, f"{workspace}/progress")
+    all_rows = spark.createDataFrame([r for rows in landed for r in rows], BATCH_SCHEMA)
+    expected = industry_metrics(stage_breaches(merge_breaches(base, all_rows), DEFAULT_NOW))
+    assert sorted_rows(got) == sorted_rows(expected)
