@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from breachwatch.operators.joins import join_keys
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -40,30 +39,42 @@ def merge_into(target: DataFrame, updates: DataFrame, keys: Sequence[str],
     ``coalesce``.  Columns in ``keep_from_target`` (audit columns) keep the
     stored value on a match and take ``insert_values[col]`` (a Column over the
     update row) for new keys.  Target columns the updates do not supply keep
-    their value, and are NULL for new keys.  Keys compare as exact values.
+    their value, and are NULL for new keys.  Keys compare as exact values and
+    are never NULL (the write gates refuse NULL keys).
+
+    The plan never shuffles the stored rows for a small batch: stored rows
+    are left-joined to the updates, which adaptive execution broadcasts when
+    their measured size is small, and new keys are found by an anti join
+    against the stored key column only.
     """
     keys = list(keys)
     insert_values = insert_values or {}
-    t = target.withColumn("_in_t", F.lit(True))
     u_cols = [c for c in updates.columns if c not in keys]
     u = updates.select(*keys, *[F.col(c).alias(f"_u_{c}") for c in u_cols],
                        *[v.alias(f"_i_{c}") for c, v in insert_values.items()],
                        F.lit(True).alias("_in_u"))
-    joined = join_keys(t, u, keys, "full")
-    in_t = F.coalesce(F.col("_in_t"), F.lit(False))
-    in_u = F.coalesce(F.col("_in_u"), F.lit(False))
-    out = []
+    matched = F.coalesce(F.col("_in_u"), F.lit(False))
+    kept = []
+    for c in target.columns:
+        if c in u_cols and c not in keys and c not in keep_from_target:
+            kept.append(F.when(matched, F.col(f"_u_{c}")).otherwise(F.col(c)).cast(target.schema[c].dataType).alias(c))
+        else:
+            kept.append(F.col(c))
+    stored = target.join(u, keys, "left").select(*kept)
+    fresh = u.join(target.select(*keys), keys, "left_anti")
+    inserted = []
     for c in target.columns:
+        dtype = target.schema[c].dataType
         if c in keys:
-            out.append(F.col(c))
+            inserted.append(F.col(c))
         elif c in keep_from_target:
-            new_val = F.col(f"_i_{c}") if c in insert_values else F.lit(None)
-            out.append(F.when(in_t, F.col(c)).otherwise(new_val).cast(target.schema[c].dataType).alias(c))
+            value = F.col(f"_i_{c}") if c in insert_values else F.lit(None)
+            inserted.append(value.cast(dtype).alias(c))
         elif c in u_cols:
-            out.append(F.when(in_u, F.col(f"_u_{c}")).otherwise(F.col(c)).cast(target.schema[c].dataType).alias(c))
+            inserted.append(F.col(f"_u_{c}").cast(dtype).alias(c))
         else:
-            out.append(F.col(c))
-    return joined.select(*out)
+            inserted.append(F.lit(None).cast(dtype).alias(c))
+    return stored.unionByName(fresh.select(*inserted))
 
 
 def merge_newer(target: DataFrame, updates: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -82,29 +93,42 @@ def merge_newer(target: DataFrame, updates: DataFrame, keys: Sequence[str], orde
     """
     keys = list(keys)
     insert_values = insert_values or {}
-    t = target.withColumn("_in_t", F.lit(True)).withColumn("_t_order", F.struct(*[F.col(c) for c in order]))
     u_cols = [c for c in updates.columns if c not in keys]
     u = updates.select(*keys, *[F.col(c).alias(f"_u_{c}") for c in u_cols],
                        *[v.alias(f"_i_{c}") for c, v in insert_values.items()],
                        F.struct(*[F.col(c) for c in order]).alias("_u_order"), F.lit(True).alias("_in_u"))
-    joined = join_keys(t, u, keys, "full")
-    in_t = F.coalesce(F.col("_in_t"), F.lit(False))
-    in_u = F.coalesce(F.col("_in_u"), F.lit(False))
-    stored_unordered = F.col(f"{order[0]}").isNull()
-    apply = in_u & (~in_t | stored_unordered | (F.col("_u_order") > F.col("_t_order")))
-    out = []
+    matched = F.coalesce(F.col("_in_u"), F.lit(False))
+    t_order = F.struct(*[F.col(c) for c in order])
+    apply = matched & (F.col(order[0]).isNull() | (F.col("_u_order") > t_order))
+    from_base = F.coalesce(F.col(base_flag), F.lit(False)) if base_flag in target.columns else F.lit(False)
+    kept = []
     for c in target.columns:
-        if c in keys:
-            out.append(F.col(c))
+        dtype = target.schema[c].dataType
+        if c in keys or c == base_flag:
+            kept.append(F.col(c))
         elif c in keep_from_target:
             new_val = F.col(f"_i_{c}") if c in insert_values else F.lit(None)
-            from_base = F.coalesce(F.col(base_flag), F.lit(False)) if base_flag in target.columns else F.lit(False)
-            out.append(F.when(in_t & from_base, F.col(c)).when(apply, new_val).otherwise(F.col(c))
-                       .cast(target.schema[c].dataType).alias(c))
+            kept.append(F.when(from_base, F.col(c)).when(apply, new_val).otherwise(F.col(c)).cast(dtype).alias(c))
+        elif c in u_cols:
+            kept.append(F.when(apply, F.col(f"_u_{c}")).otherwise(F.col(c)).cast(dtype).alias(c))
+        else:
+            kept.append(F.col(c))
+    # Stored rows meet the (small) updates in a left join that adaptive execution
+    # can broadcast; new keys come from an anti join against the stored keys only.
+    stored = target.join(u, keys, "left").select(*kept)
+    fresh = u.join(target.select(*keys), keys, "left_anti")
+    inserted = []
+    for c in target.columns:
+        dtype = target.schema[c].dataType
+        if c in keys:
+            inserted.append(F.col(c))
         elif c == base_flag:
-            out.append(F.coalesce(F.col(c), F.lit(False)).alias(c))
+            inserted.append(F.lit(False).alias(c))
+        elif c in keep_from_target:
+            value = F.col(f"_i_{c}") if c in insert_values else F.lit(None)
+            inserted.append(value.cast(dtype).alias(c))
         elif c in u_cols:
-            out.append(F.when(apply, F.col(f"_u_{c}")).otherwise(F.col(c)).cast(target.schema[c].dataType).alias(c))
+            inserted.append(F.col(f"_u_{c}").cast(dtype).alias(c))
         else:
-            out.append(F.col(c))
-    return joined.select(*out)
+            inserted.append(F.lit(None).cast(dtype).alias(c))
+    return stored.unionByName(fresh.select(*inserted))
