@@ -78,3 +78,19 @@ def industry_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def breach_batch_lag(spark: SparkSession, tables_dir: str, late_days: int = LATE_DAYS) -> DataFrame:
     """How old the events of each landed breach batch are when they arrive."""
     return batch_lag(load(spark, tables_dir, "breach_batches"), late_days)
+
+
+def industry_family_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly breach metrics per industry family: labels that differ only in spelling are one group.
+
+    The same measures as the industry metrics, grouped by the comparison key
+    of :func:`label_key` (``unknown`` for missing industries), so spelling
+    variants no longer split a month's counts and medians.
+    """
+    from breachwatch.plans.marts import monthly_breach_metrics
+    from breachwatch.plans.staging import stage_breaches
+    from breachwatch.session import DEFAULT_NOW
+
+    staged = stage_breaches(load(spark, tables_dir, "breach_store"), DEFAULT_NOW)
+    families = staged.withColumn("industry_family", label_key(F.col("industry")))
+    return monthly_breach_metrics(families, "industry_family")

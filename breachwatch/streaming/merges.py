@@ -14,8 +14,16 @@ Streaming's file source and handles every micro-batch in ``foreachBatch``:
 * the merged table is published as a new version, so a crash mid-write
   leaves the previous version readable.
 
+There is no watermark: rows about old events and late corrections must be
+applied whatever their event date, and a watermark would drop them.  State is
+the merged table itself (a versioned Parquet table keyed like the stored one),
+not an in-memory state store, so it grows with the data without limit on
+executor memory.
+
 Progress lives in the query's checkpoint folder, so a restarted job neither
-skips nor reapplies input.  ``trigger(availableNow=True)`` processes what has
+skips nor reapplies input.  Marts kept current from a stream record the last
+micro-batch they applied; a micro-batch replayed after a stop between the
+state write and the mart update makes the mart rebuild from the merged state.  ``trigger(availableNow=True)`` processes what has
 landed and stops; a long-running deployment uses a processing-time trigger
 instead.  When the stream is done the published state equals the batch job
 over all landed input.
