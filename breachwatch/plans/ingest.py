@@ -190,14 +190,18 @@ def snapshot_changes(entries: DataFrame) -> DataFrame:
     """Added, removed, changed and unchanged CVEs between consecutive snapshots.
 
     A CVE's content in a snapshot is the sorted set of its distinct feed-field
-    tuples.  The snapshot order is a window over the snapshot list only (one
+    tuples, compared by SHA-256 digest.  The snapshot order is a window over the snapshot list only (one
     row per snapshot); the comparison is a keyed full outer join of each
     snapshot with its predecessor re-keyed onto it.
     """
     fields = [*KEV_FEED_FIELDS, "cwes"]
     rows = entries.where(F.col("cveID").isNotNull()).dropDuplicates(["snapshot_id", "entry_no"])
+    # Each CVE's sorted content set is reduced to its SHA-256 digest before the
+    # comparison join, so the shuffle carries 64 characters per CVE and
+    # snapshot instead of every description.
     content = (rows.groupBy("snapshot_id", "cveID")
-               .agg(F.array_sort(F.collect_set(F.struct(*[F.col(c) for c in fields]))).alias("content")))
+               .agg(F.sha2(F.to_json(F.array_sort(F.collect_set(F.struct(*[F.col(c) for c in fields])))),
+                           256).alias("content")))
     snaps = entries.groupBy("snapshot_id").agg(F.min("fetched_at").alias("fetched_at"))
     order = Window.orderBy("fetched_at", "snapshot_id")
     links = (snaps.withColumn("prev_id", F.lag("snapshot_id").over(order))
