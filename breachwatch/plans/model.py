@@ -221,7 +221,8 @@ def _newton_pass(compact: DataFrame, w: list[float]) -> tuple[float, "object", "
 
     Each row carries its non-zero features ``_nz`` (index 0 is the intercept),
     so it emits one gradient entry per non-zero and one Hessian entry per
-    pair of non-zeros; the entries are summed by (i, j).
+    pair of non-zeros with ``i <= j`` (the Hessian is symmetric); the entries
+    are summed by (i, j).
     """
     import numpy as np
 
@@ -237,7 +238,8 @@ def _newton_pass(compact: DataFrame, w: list[float]) -> tuple[float, "object", "
         F.array(F.struct(F.lit(-1).alias("i"), F.lit(-1).alias("j"), loss.alias("x"))),
         F.transform("_nz", lambda a: F.struct(a["i"].alias("i"), F.lit(-1).alias("j"), (g * a["v"]).alias("x"))),
         F.flatten(F.transform("_nz", lambda a: F.transform(
-            "_nz", lambda b: F.struct(a["i"].alias("i"), b["i"].alias("j"), (h * a["v"] * b["v"]).alias("x"))))))
+            F.filter("_nz", lambda b: b["i"] >= a["i"]),
+            lambda b: F.struct(a["i"].alias("i"), b["i"].alias("j"), (h * a["v"] * b["v"]).alias("x"))))))
     sums = rows.select(F.inline(entries)).groupBy("i", "j").agg(F.sum("x").alias("x")).toPandas()
     dim = len(w)
     grad, hess = np.zeros(dim), np.zeros((dim, dim))
@@ -247,6 +249,7 @@ def _newton_pass(compact: DataFrame, w: list[float]) -> tuple[float, "object", "
     grad[i[g]] = x[g]
     h = (i >= 0) & (j >= 0)
     hess[i[h], j[h]] = x[h]
+    hess[j[h], i[h]] = x[h]  # only the upper triangle is summed; the Hessian is symmetric
     return total, grad, hess
 
 
