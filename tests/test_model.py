@@ -121,3 +121,30 @@ def test_saved_model_scores_the_same(spark, workspace):
     after = {r.event_id: r.p_high_impact for r in score(load_classifier(spark, path), df).collect()}
     assert before == after
     assert CATEGORICAL[0] == "industry"
+
+
+def test_holdout_queries_agree_with_coefficients_and_pairs(spark):
+    from breachwatch.plans import model as queries
+    from conftest import data_dir
+
+    d = data_dir("sf0.001")
+    terms = {r.term: r.coefficient for r in queries.logistic_fit(spark, d).collect()}
+    names = [t for t in terms if t != "intercept"]
+    features = {r.event_id: r.features for r in queries.feature_encoding(spark, d).collect()}
+    split = {r.event_id: r.in_test for r in queries.stratified_split_query(spark, d).collect()}
+    scores = queries.holdout_scores(spark, d).collect()
+    assert {r.event_id for r in scores} == {e for e, t in split.items() if t}
+    w = np.array([terms[n] for n in names])
+    for r in scores:
+        z = terms["intercept"] + float(np.dot(w, features[r.event_id]))
+        assert r.p_high_impact == pytest.approx(1 / (1 + np.exp(-z)), abs=1e-12)
+        assert r.predicted == int(r.p_high_impact >= 0.5)
+    pos = [r.p_high_impact for r in scores if r.target_high_impact]
+    neg = [r.p_high_impact for r in scores if not r.target_high_impact]
+    wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
+    auc = queries.holdout_auc(spark, d).first()
+    assert (auc.positives, auc.negatives) == (len(pos), len(neg))
+    assert auc.auc == pytest.approx(wins / (len(pos) * len(neg)), abs=1e-12)
+    report = {r.label: r for r in queries.holdout_report(spark, d).collect()}
+    correct = sum(r.predicted == int(r.target_high_impact) for r in scores)
+    assert report["accuracy"].f1 == pytest.approx(correct / len(scores))
