@@ -148,3 +148,15 @@ def test_holdout_queries_agree_with_coefficients_and_pairs(spark):
     report = {r.label: r for r in queries.holdout_report(spark, d).collect()}
     correct = sum(r.predicted == int(r.target_high_impact) for r in scores)
     assert report["accuracy"].f1 == pytest.approx(correct / len(scores))
+
+
+def test_top_risks_are_the_best_scored_rows(spark):
+    from breachwatch.plans import model as queries
+    from conftest import data_dir
+
+    d = data_dir("sf0.001")
+    scored = sorted(((r.p_high_impact, r.event_id) for r in queries.batch_risk_scoring(spark, d).collect()),
+                    key=lambda t: (-t[0], t[1]))
+    top = sorted(queries.top_risks(spark, d).collect(), key=lambda r: r.rank)
+    assert [r.rank for r in top] == list(range(1, 26))
+    assert [(r.p_high_impact, r.event_id) for r in top] == scored[:25]
