@@ -174,3 +174,11 @@ def test_pressure_and_training_features(spark):
             training["delta-labs-20240229"].avg_cvss_recent) == (1, 2, None)
     fir = training["fir-hospital-20190601"]
     assert (fir.kev_added_30d, fir.kev_added_90d, fir.avg_cvss_recent, fir.target_high_impact) == (0, 0, None, True)
+
+
+def test_pressure_with_an_empty_catalog(spark):
+    empty_kev = kev_store(spark).limit(0)
+    empty_cves = parse_bodies(last_attempts(responses(spark))).limit(0)
+    pressure = pressure_table(stage_kev(empty_kev, NOW), empty_cves, month_spine(spark, dt.date(2024, 3, 15))).collect()
+    assert len(pressure) == 37
+    assert all((r.kev_added_count, r.kev_added_30d, r.avg_cvss_recent) == (0, 0, None) for r in pressure)
