@@ -76,3 +76,42 @@ def test_metrics_stream_survives_a_stop_between_state_and_mart(spark, workspace,
     all_rows = spark.createDataFrame([r for rows in landed for r in rows], BATCH_SCHEMA)
     expected = industry_metrics(stage_breaches(merge_breaches(base, all_rows), DEFAULT_NOW))
     assert sorted_rows(got) == sorted_rows(expected)
+
+
+KEV_SCHEMA = ("snapshot_id long, fetched_at timestamp, catalog_version string, entry_no long, cveID string, "
+              "vendorProject string, product string, vulnerabilityName string, dateAdded string, "
+              "shortDescription string, requiredAction string, dueDate string, knownRansomwareCampaignUse string, "
+              "notes string, cwes array<string>")
+KEV_STORE_SCHEMA = ("cve_id string, date_added date, vendor_project string, product string, vulnerability_name string, "
+                    "short_description string, required_action string, due_date date, "
+                    "known_ransomware_campaign_use string, notes string, source_url string, ingested_at timestamp")
+
+
+def snapshot(sid, rows):
+    return [(sid, T0 + dt.timedelta(days=sid), f"v{sid}", i, cve, "vendor", "p", "n", added, "s", "r", None, use,
+             None, ["CWE-1"]) for i, (cve, added, use) in enumerate(rows)]
+
+
+def test_catalog_stream_equals_batch_merge(spark, workspace):
+    from breachwatch.plans.ingest import merge_catalog
+    from breachwatch.plans.marts import kev_monthly_counts
+    from breachwatch.plans.staging import stage_kev
+    from breachwatch.session import DEFAULT_NOW
+    from breachwatch.streaming.merges import stream_kev_additions
+
+    base = spark.createDataFrame([("C1", dt.date(2020, 1, 5), "v", "p", "n", "s", "r", None, "No", None, "u", T0)],
+                                 KEV_STORE_SCHEMA)
+    snaps = [snapshot(1, [("C1", "2020-01-05", "Known"), ("C2", "2021-02-01", "Yes")]),
+             snapshot(2, [("C1", "2020-01-05", "Yes"), ("C2", "2021-03-09", "Yes"), (None, "2021-01-01", None)]),
+             snapshot(3, [("C2", "3/9/2021", "TRUE"), ("C3", "TBD", "Yes"), ("C4", "2022-07-07", None)])]
+    landing = f"{workspace}/landing"
+    # Newest snapshot lands first and snapshot 2 lands twice.
+    for i, rows in enumerate([snaps[2], snaps[0], snaps[1], snaps[1]]):
+        spark.createDataFrame(rows, KEV_SCHEMA).coalesce(1).write.parquet(f"{landing}/part-{i}")
+    schema = spark.createDataFrame([], KEV_SCHEMA).schema
+    store = TableStore(spark, f"{workspace}/tables")
+    got = stream_kev_additions(spark, f"{landing}/*", schema, base, store, f"{workspace}/progress")
+    entries = spark.createDataFrame([r for rows in snaps for r in rows], KEV_SCHEMA)
+    merged = merge_catalog(base, entries)
+    assert sorted_rows(got) == sorted_rows(kev_monthly_counts(stage_kev(merged, DEFAULT_NOW)))
+    assert sorted_rows(store.read("kev_state").select(*base.columns)) == sorted_rows(merged)
