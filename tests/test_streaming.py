@@ -115,3 +115,33 @@ def test_catalog_stream_equals_batch_merge(spark, workspace):
     merged = merge_catalog(base, entries)
     assert sorted_rows(got) == sorted_rows(kev_monthly_counts(stage_kev(merged, DEFAULT_NOW)))
     assert sorted_rows(store.read("kev_state").select(*base.columns)) == sorted_rows(merged)
+
+
+def test_enrichment_stream_equals_batch_merge(spark, workspace):
+    from breachwatch.plans.enrich import enrichment_updates, merge_enrichment
+    from breachwatch.session import DEFAULT_NOW
+    from breachwatch.streaming.merges import stream_enrichment
+    from test_jobs import kev_store, nvd_body
+
+    catalog = kev_store(spark)
+    base = spark.createDataFrame([("A", None, None, 1.0, "LOW", "LOCAL", None, T0),
+                                  ("Z", None, None, 2.0, "LOW", "LOCAL", None, T0)],
+                                 "cve_id string, published_date timestamp, last_modified timestamp, cvss_base_score double, "
+                                 "cvss_severity string, attack_vector string, cwe_id string, updated_at timestamp")
+    schema = "cve_id string, attempt int, status int, body string, fetched_at timestamp"
+    ok_a = nvd_body("2024-01-10T00:00:00.000", [(9.8, "CRITICAL", "NETWORK")])
+    ok_b = nvd_body("2024-01-20T00:00:00.000", [(7.0, "HIGH", "LOCAL")])
+    # Invented lookup log: B's retry is answered later; A's ok is superseded by a skip; Q is outside the catalog.
+    chunks = [[("B", 2, 200, ok_b, T0), ("A", 2, 404, "{}", T0)],
+              [("B", 1, 503, None, T0), ("A", 1, 200, ok_a, T0), ("Q", 1, 200, ok_a, T0)],
+              [("C", 1, 429, None, T0)]]
+    landing = f"{workspace}/landing"
+    for i, rows in enumerate(chunks):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{landing}/part-{i}")
+    log = spark.createDataFrame([r for rows in chunks for r in rows], schema)
+    got = stream_enrichment(spark, f"{landing}/*", spark.createDataFrame([], schema).schema, catalog, base,
+                            TableStore(spark, f"{workspace}/tables"), f"{workspace}/progress")
+    expected = merge_enrichment(base, enrichment_updates(catalog, log, None), DEFAULT_NOW)
+    assert sorted_rows(got) == sorted_rows(expected)
+    rows = {r.cve_id: r for r in got.collect()}
+    assert rows["A"].cvss_base_score == 1.0 and rows["B"].cvss_base_score == 7.0 and "Q" not in rows
