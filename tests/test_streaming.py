@@ -145,3 +145,22 @@ def test_enrichment_stream_equals_batch_merge(spark, workspace):
     assert sorted_rows(got) == sorted_rows(expected)
     rows = {r.cve_id: r for r in got.collect()}
     assert rows["A"].cvss_base_score == 1.0 and rows["B"].cvss_base_score == 7.0 and "Q" not in rows
+
+
+def test_portal_stream_replaces_a_redelivered_export(spark, workspace):
+    from breachwatch.plans.portal import convert_exports
+    from breachwatch.streaming.portal import stream_portal_exports
+
+    header = "Name of Covered Entity,State,Individuals Affected,Breach Submission Date,Type of Breach"
+    first = [(0, header), (1, "Acme,CA,5,01/15/2024,Loss"), (2, "Acme,CA,6,01/15/2024,Theft")]
+    second = [(0, header), (1, "Bay,NY,7,02/01/2024,Loss")]
+    other = [(0, header), (1, "Cedar,TX,8,03/01/2024,Loss")]
+    schema = "export_id string, line_no long, line string"
+    landing = f"{workspace}/landing"
+    for i, rows in enumerate([[("e1", n, t) for n, t in first] + [("e2", n, t) for n, t in other],
+                              [("e1", n, t) for n, t in second]]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{landing}/part-{i}")
+    got = stream_portal_exports(spark, f"{landing}/*", spark.createDataFrame([], schema).schema,
+                                f"{workspace}/canonical", f"{workspace}/progress")
+    latest = spark.createDataFrame([("e1", n, t) for n, t in second] + [("e2", n, t) for n, t in other], schema)
+    assert sorted_rows(got) == sorted_rows(convert_exports(latest))
