@@ -160,3 +160,16 @@ def test_top_risks_are_the_best_scored_rows(spark):
     top = sorted(queries.top_risks(spark, d).collect(), key=lambda r: r.rank)
     assert [r.rank for r in top] == list(range(1, 26))
     assert [(r.p_high_impact, r.event_id) for r in top] == scored[:25]
+
+
+def test_recent_risks_come_from_the_newest_events(spark):
+    from breachwatch.plans import model as queries
+    from breachwatch.plans import reports
+    from conftest import data_dir
+
+    d = data_dir("sf0.001")
+    newest = {r.event_id for r in reports.recent_events(spark, d, n=200).collect()}
+    scores = {r.event_id: r.p_high_impact for r in queries.batch_risk_scoring(spark, d).collect()}
+    expected = sorted(((scores[e], e) for e in newest), key=lambda t: (-t[0], t[1]))[:10]
+    got = queries.recent_risk_scoring(spark, d, n=200, k=10).collect()
+    assert sorted(((r.p_high_impact, r.event_id) for r in got), key=lambda t: (-t[0], t[1])) == expected
