@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from breachwatch.functions.columns import event_slug, nonblank, parse_count, parse_date
 from breachwatch.functions.csvtext import csv_cells
 from breachwatch.operators.windows import suffix_duplicates
-from breachwatch.plans.ingest import BREACH_COLUMNS, MergeResult
+from breachwatch.plans.ingest import BREACH_COLUMNS, MergeResult, gate_stored_tables, stored_table_rules
 from breachwatch.plans.marts import industry_metrics
 from breachwatch.plans.staging import stage_breaches
 from breachwatch.operators.merge import latest_per_key, merge_into
@@ -173,6 +173,7 @@ def run_portal_to_metrics(store: TableStore, lines: DataFrame, stored: DataFrame
                           portal_url: str = PORTAL_URL) -> DataFrame:
     """Convert, merge, stage and aggregate; each step is published before the next."""
     converted = run_portal_conversion(store, lines, portal_url).table
+    gate_stored_tables(stored_table_rules(stored, "breach_store"))
     merged = store.publish(merge_converted(stored, converted, now), "breach_store")
     staged = store.publish(stage_breaches(merged, now), "breach_staging")
     return store.publish(industry_metrics(staged), "industry_time_metrics")
