@@ -182,3 +182,13 @@ def test_pressure_with_an_empty_catalog(spark):
     pressure = pressure_table(stage_kev(empty_kev, NOW), empty_cves, month_spine(spark, dt.date(2024, 3, 15))).collect()
     assert len(pressure) == 37
     assert all((r.kev_added_count, r.kev_added_30d, r.avg_cvss_recent) == (0, 0, None) for r in pressure)
+
+
+def test_export_without_required_roles_is_reported_and_skipped(spark):
+    from breachwatch.plans.portal import report_unusable
+
+    # Invented export whose header has no breach type or affected-count column.
+    bad = portal_lines(spark, ["Name of Covered Entity,State,Breach Submission Date", "Acme,CA,01/15/2024"], "bad")
+    lines = bad.unionByName(portal_lines(spark))
+    assert report_unusable(lines) == [("bad", ["affected", "breach_type"])]
+    assert {r.export_id for r in convert_exports(lines).collect()} == {"exp-1"}
