@@ -46,3 +46,23 @@ def test_gate_refuses_duplicate_keys(spark):
     assert counts == {("duplicate_key", "cve_id"): 1, ("null_column", "cve_id"): 0, ("null_column", "updated_at"): 1}
     with pytest.raises(ValueError):
         gate_stored_tables(stored_table_rules(df, "cve_store"))
+
+
+def test_merge_job_refuses_a_store_with_duplicate_keys(spark, workspace):
+    import datetime as dt
+
+    from breachwatch.plans.ingest import run_breach_ingest
+
+    t = dt.datetime(2024, 1, 1)
+    cols = ("event_id string, event_date date, organization string, industry string, breach_type string, "
+            "records_affected long, location string, description string, source_url string, ingested_at timestamp")
+    stored = spark.createDataFrame([("E1", None, None, None, None, 1, None, None, None, t)] * 2, cols)
+    batches = spark.createDataFrame(
+        [(1, 1, t, "E2", "2024-01-01", None, None, None, "5", None, None, None)],
+        "batch_id long, line_no long, loaded_at timestamp, event_id string, event_date string, organization string, "
+        "industry string, breach_type string, records_affected string, location string, description string, "
+        "source_url string")
+    store = TableStore(spark, workspace)
+    with pytest.raises(ValueError):
+        run_breach_ingest(store, stored, batches)
+    assert not store.exists("breach_store")
