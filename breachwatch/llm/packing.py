@@ -14,6 +14,7 @@ runs, whose number depends on the capacity and not on the data.
 
 from __future__ import annotations
 
+import base64
 import os
 import zlib
 from collections import defaultdict, deque
@@ -25,12 +26,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from breachwatch.llm.text_blocks import SegmentCache, TextBlock, gather_runs, lists_from_values, text_blocks
+from breachwatch.llm.text_blocks import (
+    GrowingArray, SegmentCache, TextBlock, gather_runs, lists_from_values, text_blocks)
 from breachwatch.sources.tables import load, materialize
 
 CAPACITY = 2048
 #: Id that closes every document.
 END_ID = 0
+#: How the byte-level vocabulary splits text before merging bytes.
+SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
 class SegmentTokenizer:
@@ -42,34 +46,37 @@ class SegmentTokenizer:
     encoded whole.
     """
 
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+    def __init__(self, rank_lines: bytes):
+        from tiktoken import Encoding
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
+        self.encode = Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.token_bytes[list(ranks.values())] = [len(token) for token in ranks]
         self.cache = SegmentCache()
         self.forget()
 
     def forget(self) -> None:
         self.cache.reset()
-        self.ids = np.zeros(1 << 16, np.uint32)
-        self.used = 0
-        self.starts = self.lengths = np.zeros(0, np.int64)
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.ids = GrowingArray(np.uint32)
+        self.starts, self.lengths = GrowingArray(np.int64), GrowingArray(np.int64)
 
     def _learn(self, segments: list[bytes]) -> None:
-        found = self.encode([s.decode() for s in segments])
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for one in found for i in one), np.uint32, int(lengths.sum()))
-        if self.used + len(ids) > len(self.ids):
-            self.ids = np.concatenate((self.ids, np.zeros(max(len(ids), len(self.ids)), np.uint32)))
-        self.ids[self.used:self.used + len(ids)] = ids
-        self.starts = np.concatenate((self.starts, self.used + np.cumsum(lengths) - lengths))
-        self.lengths = np.concatenate((self.lengths, lengths))
-        self.used += len(ids)
+        # Segments that begin with white space and end without it stay apart when encoded in one go.
+        apart = np.array([s[0] in b" \t\n\v\f\r" and s[-1] not in b" \t\n\v\f\r" for s in segments])
+        together = np.array(self.encode(b"".join(s for s, a in zip(segments, apart) if a).decode()), np.int64)
+        ends = np.cumsum([len(s) for s, a in zip(segments, apart) if a])
+        ends = np.searchsorted(np.cumsum(self.token_bytes[together]), ends) + 1 if len(ends) else ends
+        singles = [self.encode(s.decode()) for s, a in zip(segments, apart) if not a]
+        lengths, starts = np.zeros(len(segments), np.int64), np.zeros(len(segments), np.int64)
+        lengths[apart] = np.diff(ends, prepend=0)
+        starts[apart] = ends - lengths[apart]
+        lengths[~apart] = [len(ids) for ids in singles]
+        starts[~apart] = len(together) + np.cumsum(lengths[~apart]) - lengths[~apart]
+        self.starts.extend(len(self.ids) + starts)
+        self.lengths.extend(lengths)
+        self.ids.extend(together)
+        self.ids.extend([i for ids in singles for i in ids])
 
     def block_ids(self, block: TextBlock) -> Iterator[np.ndarray]:
         """The ids of each text, without a closing id."""
@@ -84,7 +91,7 @@ class SegmentTokenizer:
         for text in range(len(block)):
             if text in odd:
                 whole = block.data[block.offsets[text]:block.offsets[text + 1]].tobytes().decode()
-                yield np.array(self.encode([whole])[0], np.uint32)
+                yield np.array(self.encode(whole), np.uint32)
             else:
                 yield ids[bounds[text]:bounds[text + 1]]
 
@@ -103,11 +110,11 @@ def wide_spaces(data: np.ndarray) -> np.ndarray:
 _tokenizers: dict[int, SegmentTokenizer] = {}
 
 
-def tokenizer_for(definition: str) -> SegmentTokenizer:
-    """This worker's tokenizer for a definition; it keeps its cache from task to task."""
-    key = zlib.crc32(definition.encode())
+def tokenizer_for(rank_lines: bytes) -> SegmentTokenizer:
+    """This worker's tokenizer for a rank file; it keeps its cache from task to task."""
+    key = zlib.crc32(rank_lines)
     if key not in _tokenizers:
-        _tokenizers[key] = SegmentTokenizer(definition)
+        _tokenizers[key] = SegmentTokenizer(rank_lines)
     return _tokenizers[key]
 
 
@@ -120,12 +127,12 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACI
     ``nth`` number the pieces of one length within a task.  The driver reads
     the tokenizer's file and sends its content to the workers.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        definition = file.read()
+    with open(tokenizer_file, "rb") as file:
+        rank_lines = file.read()
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part = tokenizer_for(definition), TaskContext.get().partitionId()
+        tokenizer, part = tokenizer_for(rank_lines), TaskContext.get().partitionId()
         met = np.zeros(capacity + 1, np.int64)
         for batch in batches:
             row = 0
@@ -215,8 +222,8 @@ def packed_sequences(docs: DataFrame, tokenizer_file: str, capacity: int = CAPAC
 
 
 def default_tokenizer() -> str:
-    """The byte-level BPE definition in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    """The ranks of the byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -139,6 +139,26 @@ class TextBlock:
         return starts, nexts - (self.data[nexts - 1] == 10), nexts
 
 
+class GrowingArray:
+    """An array that is appended to; its room doubles when it runs out."""
+
+    def __init__(self, dtype):
+        self.held, self.size = np.zeros(1 << 12, dtype), 0
+
+    def __len__(self) -> int:
+        return self.size
+
+    def extend(self, values) -> None:
+        end = self.size + len(values)
+        if end > len(self.held):
+            self.held = np.concatenate((self.held, np.zeros(max(end, len(self.held)), self.held.dtype)))
+        self.held[self.size:end] = values
+        self.size = end
+
+    def __getitem__(self, index):
+        return self.held[index]
+
+
 class SegmentCache:
     """Remembers what was worked out for distinct segments, between blocks and tasks of one worker.
 
@@ -223,17 +243,34 @@ def lists_from_values(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
-def per_block(work: Callable[[TextBlock], dict], schema: str):
-    """An Arrow function of a text column: ``work`` gives one value per text for each field of ``schema``."""
+def per_block(work: Callable[..., dict], schema: str, seeded: bool = False):
+    """An Arrow function of a text column: ``work`` gives one value per text for each field of ``schema``.
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    With ``seeded``, the function takes a column of long seeds as well and
+    ``work`` gets the seeds of its texts.
+    """
+    empty = TextBlock(np.zeros(0, np.uint8), np.zeros(1, np.int64))
+
+    def answer(texts: pa.Array, seeds: np.ndarray | None) -> pa.Array:
+        parts, row = [], 0
+        for block in text_blocks(texts) if len(texts) else [empty]:
+            own = () if seeds is None else (seeds[row:row + len(block)],)
+            parts.append(work(block, *own))
+            row += len(block)
+        return pa.StructArray.from_arrays(
+            [pa.concat_arrays([as_array(part[name]) for part in parts]) for name in parts[0]], list(parts[0]))
+
+    def plain(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            parts = [work(block) for block in text_blocks(texts)] or [work(TextBlock(
-                np.zeros(0, np.uint8), np.zeros(1, np.int64)))]
-            yield pa.StructArray.from_arrays(
-                [pa.concat_arrays([as_array(part[name]) for part in parts]) for name in parts[0]], list(parts[0]))
+            yield answer(texts, None)
+
+    def with_seeds(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, seeds in batches:
+            yield answer(texts, seeds.to_numpy(zero_copy_only=False).view(np.uint64))
 
-    run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    run = with_seeds if seeded else plain
+    taken = tuple[pa.Array, pa.Array] if seeded else pa.Array
+    run.__annotations__ = {"batches": Iterator[taken], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, schema)
 
 
