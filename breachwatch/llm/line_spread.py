@@ -63,7 +63,8 @@ def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFram
     boilerplate.  A text that was all boilerplate becomes empty.
     """
     found = boilerplate_lines(docs, min_sites).alias("found")
-    joined = docs.alias("doc").join(found, F.col("doc.doc_id") == F.col("found.doc_id"), "left")
+    # A merge join at every size: the list of affected documents has no bound, so it is never broadcast.
+    joined = docs.alias("doc").join(found.hint("merge"), F.col("doc.doc_id") == F.col("found.doc_id"), "left")
     lines = F.split("doc.text", "\n")
     kept = F.filter(lines, lambda line: ~F.array_contains("found.keys", line_key(line)) | (F.length(line) < MIN_CHARS))
     text = F.when(F.col("found.keys").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
