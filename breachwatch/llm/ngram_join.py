@@ -105,15 +105,15 @@ def slot_of(shingles: np.ndarray) -> np.ndarray:
 
 
 def frequent_rank(load_of: np.ndarray) -> np.ndarray:
-    """Order of the slots: 0 for rare shingles, then rising with the load of the frequent ones.
+    """Order of the slots by load, shifted so that frequent ones are above 0.
 
-    A slot is frequent when its load is far above what rare shingles alone put there.
+    A slot is frequent when its load is far above what rare shingles alone put
+    there.  Below that, the load still tells a shingle of a few dozen documents
+    from one of a single document more often than not, which keeps prefixes
+    free of shared shingles.
     """
     usual = float(np.median(load_of))
-    frequent = load_of > usual + 6 * usual ** 0.5 + 20
-    rank = np.zeros(len(load_of), np.int32)
-    rank[frequent] = 1 + np.argsort(np.argsort(load_of[frequent], kind="stable"), kind="stable")
-    return rank
+    return (load_of - int(usual + 6 * usual ** 0.5 + 20)).clip(-2**31, 2**31 - 1).astype(np.int32)
 
 
 def combined_signatures(shingles: np.ndarray, rank: np.ndarray, band: int, rule: JoinRule
@@ -221,18 +221,20 @@ def similar_documents(docs: DataFrame, rule: JoinRule = JoinRule()) -> DataFrame
     signed = materialize(docs.select("doc_id", sign("text").alias("s")).select("doc_id", "s.*"), "signatures")
     same = ["size", "set_a", "set_b"]
     classes = signed.where("size > 0").groupBy(*same).agg(F.min("doc_id").alias("id"))
-    first = signed.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    entries = first.select(F.col("doc_id").alias("id"), "size",
-                           F.explode(F.arrays_zip("keys", "reach")).alias("e")).select("id", "size", "e.keys", "e.reach")
+    entries = signed.select(F.col("doc_id").alias("id"), "size", F.explode(F.arrays_zip("keys", "reach")).alias("e")
+                            ).select("id", "size", "e.keys", "e.reach")
+    # Most signatures occur once and go before anything else is done; then one document stands for each class.
+    repeated = entries.groupBy("keys").agg(F.min("id").alias("l"), F.max("id").alias("h")).where("l <> h").select("keys")
+    shared = materialize(entries.join(repeated, "keys", "left_semi").join(classes.select("id"), "id", "left_semi"), "shared")
     # The central document of a signature has the fewest unmatched shingles before it.
-    shared = (entries.groupBy("keys")
-              .agg(F.min("id").alias("low"), F.max("id").alias("high"), F.min("size").alias("least"),
-                   F.max("reach").alias("furthest"),
-                   F.max(F.struct((F.col("reach") / F.col("size")).alias("part"), (-F.col("id")).alias("minus"),
-                                  "size", "reach")).alias("centre"))
-              .where("low <> high"))
+    centres = (shared.groupBy("keys")
+               .agg(F.min("id").alias("low"), F.max("id").alias("high"), F.min("size").alias("least"),
+                    F.max("reach").alias("furthest"),
+                    F.max(F.struct((F.col("reach") / F.col("size")).alias("part"), (-F.col("id")).alias("minus"),
+                                   "size", "reach")).alias("centre"))
+               .where("low <> high"))
     members = materialize(
-        entries.join(shared, "keys").where((F.col("reach") >= F.col("least")) & (F.col("size") <= F.col("furthest")))
+        shared.join(centres, "keys").where((F.col("reach") >= F.col("least")) & (F.col("size") <= F.col("furthest")))
         .select("keys", "id", "size", "reach", (-F.col("centre.minus")).alias("centre"),
                 F.col("centre.size").alias("centre_size"), F.col("centre.reach").alias("centre_reach")), "members")
     to_centre = materialize(
@@ -240,7 +242,7 @@ def similar_documents(docs: DataFrame, rule: JoinRule = JoinRule()) -> DataFrame
                       & (F.col("centre_size") <= F.col("reach")))
         .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct(), "pairs")
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
-    sets = materialize(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = materialize(docs.join(wanted.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
                        .select(F.col("doc_id").alias("id"), shingles_of("text", rule.width).alias("shingles")), "sets")
     links = materialize(verified(to_centre, sets, rule), "links")
     labels = connected_components(links)
