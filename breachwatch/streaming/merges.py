@@ -98,11 +98,11 @@ def stream_breach_batches(spark: SparkSession, landing: str, schema: T.StructTyp
 
     def handle(batch: DataFrame, epoch: int) -> None:
         before = store.read("breach_state")
-        fresh = _applied_epoch(store, "breach_state") < epoch
+        fresh = _applied_epoch(store, "breach_state", checkpoint) < epoch
         if fresh:
             set_aside = batch.where(~nonblank("event_id")).count()
             after = store.publish(merge_breach_batch(before, batch), "breach_state")
-            _mark_applied(store, "breach_state", epoch)
+            _mark_applied(store, "breach_state", epoch, checkpoint)
             log.info("breach stream epoch %d: %d rows set aside", epoch, set_aside)
         else:
             after = before
@@ -113,14 +113,24 @@ def stream_breach_batches(spark: SparkSession, landing: str, schema: T.StructTyp
     return store.read("breach_state").select(*BREACH_COLUMNS)
 
 
-def _applied_epoch(store: TableStore, table: str) -> int:
-    """Last micro-batch applied to a stream's state or mart (-1 before any)."""
-    marker = f"{table}_epoch"
-    return store.read(marker).first()["epoch"] if store.exists(marker) else -1
+def _applied_epoch(store: TableStore, table: str, progress: str) -> int:
+    """Last micro-batch applied to a stream's state or mart (-1 before any).
+
+    Micro-batches are numbered per progress folder, so numbers from another
+    folder say nothing; merging rows again that another run merged changes nothing.
+    """
+    epoch, of = _last_applied(store, table)
+    return epoch if of == progress else -1
+
+
+def _last_applied(store: TableStore, table: str) -> tuple[int, str]:
+    """Number and progress folder of the last micro-batch applied."""
+    marker = f"{table}_applied"
+    return tuple(store.read(marker).select("epoch", "progress").first()) if store.exists(marker) else (-1, "")
 
 
-def _mark_applied(store: TableStore, table: str, epoch: int) -> None:
-    store.publish(store.spark.createDataFrame([(epoch,)], "epoch long"), f"{table}_epoch")
+def _mark_applied(store: TableStore, table: str, epoch: int, progress: str) -> None:
+    store.publish(store.spark.createDataFrame([(epoch, progress)], "epoch long, progress string"), f"{table}_applied")
 
 
 def _keep_current(store: TableStore, mart: str, epoch: int | None, state: str,
@@ -133,15 +143,15 @@ def _keep_current(store: TableStore, mart: str, epoch: int | None, state: str,
     mart's last update; otherwise the state before the merge is unknown and
     the mart is rebuilt from the merged state.
     """
-    current = _applied_epoch(store, state)
-    last = _applied_epoch(store, mart)
+    current, progress = _last_applied(store, state)
+    last = _applied_epoch(store, mart, progress)
     if last >= current:
         return
     if epoch is not None and last == epoch - 1:
         incremental()
     else:
         rebuild()
-    _mark_applied(store, mart, current)
+    _mark_applied(store, mart, current, progress)
 
 
 def _touched_groups(rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -206,14 +216,14 @@ def stream_catalog(spark: SparkSession, landing: str, schema: T.StructType, base
 
     def handle(batch: DataFrame, epoch: int) -> None:
         before = store.read("kev_state")
-        fresh = _applied_epoch(store, "kev_state") < epoch
+        fresh = _applied_epoch(store, "kev_state", checkpoint) < epoch
         if fresh:
             updates = catalog_updates(batch, feed_url)
             merged = merge_newer(before, updates.drop("fetched_at"), ["cve_id", "date_added"], list(KEV_ORDER),
                                  keep_from_target=["ingested_at"],
                                  insert_values={"ingested_at": F.col("_fetched_at")})
             after = store.publish(merged, "kev_state")
-            _mark_applied(store, "kev_state", epoch)
+            _mark_applied(store, "kev_state", epoch, checkpoint)
         else:
             after = before
         if on_merged is not None:

@@ -47,7 +47,8 @@ def stream_portal_exports(spark: SparkSession, landing: str, schema: T.StructTyp
         failed = report_unusable(batch)
         landing = f"{epoch:012d}-{uuid.uuid4().hex}"
         rows = convert_exports(batch, portal_url).withColumn("landing", F.lit(landing))
-        rows.write.mode("append").partitionBy("landing").csv(csv_dir, header=True, escape='"')
+        rows.write.mode("append").partitionBy("landing").csv(
+            csv_dir, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         log.info("portal stream epoch %d: %d exports lack required roles", epoch, len(failed))
 
     run_file_stream(spark, landing, schema, checkpoint, handle)
