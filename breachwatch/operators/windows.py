@@ -49,45 +49,24 @@ def forward_window_counts(daily: DataFrame, spine: DataFrame, horizons: dict[str
                                       for n in horizons]))
 
 
-#: Copies of one id above which its numbering is spread over many tasks.
-HOT_GROUP_ROWS = 1_000_000
-
-
-def suffix_duplicates(df: DataFrame, id_col: str, scope: Sequence[str], order: Sequence[str],
-                      hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def suffix_duplicates(df: DataFrame, id_col: str, scope: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Suffix every copy of an id that repeats within ``scope``.
 
     Copies get ``-dup1``, ``-dup2``, ... in ``order``; unique ids stay as
-    they are and no row is dropped.  A grouped count (partial aggregation)
-    first checks for ids with more than ``hot_rows`` copies.  Without one,
-    a single window pass counts and numbers the copies (every window
-    partition is bounded by ``hot_rows``).  With one, hot ids are numbered by
-    :func:`grouped_rank`, which spreads one id over many tasks, and the rest
-    by the window.
+    they are and no row is dropped.  The rows are numbered by
+    :func:`grouped_rank`, which spreads an id with many copies over many tasks.
     """
-    parts = [*scope, id_col]
-    order_cols = [F.col(c) for c in order]
-    counts = df.groupBy(*parts).agg(F.count(F.lit(1)).alias("_copies"))
-    if counts.where(F.col("_copies") > hot_rows).limit(1).count() == 0:
-        # No hot id: one window pass both counts and numbers the copies.
-        group = Window.partitionBy(*parts)
-        numbered = (df.withColumn("_copies", F.count(F.lit(1)).over(group))
-                    .withColumn("_dup", F.row_number().over(group.orderBy(*order_cols))))
-        suffixed = F.when(F.col("_copies") > 1, F.concat(F.col(id_col), F.lit("-dup"), F.col("_dup").cast("string")))
-        return numbered.withColumn(id_col, F.coalesce(suffixed, F.col(id_col))).select(*df.columns)
-    tagged = df.join(counts, parts, "left")
-    single = tagged.where(F.col("_copies") <= 1).select(*df.columns)
-    warm = tagged.where((F.col("_copies") > 1) & (F.col("_copies") <= hot_rows)).withColumn(
-        "_dup", F.row_number().over(Window.partitionBy(*parts).orderBy(*order_cols)))
-    hot = grouped_rank(tagged.where(F.col("_copies") > hot_rows).drop("_copies"), parts, order_cols, "_dup")
-    numbered = warm.drop("_copies").unionByName(hot)
-    numbered = numbered.withColumn(id_col, F.concat(F.col(id_col), F.lit("-dup"), F.col("_dup").cast("string")))
-    return single.unionByName(numbered.select(*df.columns))
-
-
-def grouped_rank(df: DataFrame, groups: Sequence[str], order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    numbered = grouped_rank(df, [*scope, id_col], [F.col(c) for c in order], "_dup", "_copies")
+    suffixed = F.concat(F.col(id_col), F.lit("-dup"), F.col("_dup").cast("string"))
+    return numbered.withColumn(id_col, F.when(F.col("_copies") > 1, suffixed).otherwise(F.col(id_col))).select(*df.columns)
+
+
+def grouped_rank(df: DataFrame, groups: Sequence[str], order: Sequence[Column], rank_col: str = "rank",
+                 size_col: str | None = None) -> DataFrame:
     """1-based position of each row within its group, in ``order``, without a per-group window.
 
+    ``size_col`` names a further column for the number of rows in the group.
+
     The rows are range-partitioned on (group, order), so a large group spans
     many partitions and is sorted by many tasks.  A row's position inside its
     partition comes from ``monotonically_increasing_id``; its group's rows in
@@ -105,8 +84,9 @@ def grouped_rank(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
                             .withColumn("_mid", F.monotonically_increasing_id()), "grouped-rank")
     pieces = sorted_df.groupBy(*groups, "_pid").agg(F.count(F.lit(1)).alias("_size"), F.min("_mid").alias("_first"))
     before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    total = [F.sum("_size").over(Window.partitionBy(*groups)).alias(size_col)] if size_col else []
     offsets = pieces.select(*groups, "_pid", "_first",
-                            F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+                            F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"), *total)
     from breachwatch.operators.joins import join_keys
 
     ranked = join_keys(sorted_df, offsets, [*groups, "_pid"])

@@ -111,10 +111,8 @@ def test_grouped_rank_with_a_hot_group(spark):
     assert len(got) == len(rows)
 
 
-def test_suffix_duplicates_hot_path_matches_window(spark):
+def test_suffix_duplicates_numbers_many_copies_in_order(spark):
     rows = [("e1", i, "x" if i % 3 else "y") for i in range(40)]
     df = spark.createDataFrame(rows, "scope string, line int, id string")
-    cold = sorted(map(tuple, suffix_duplicates(df, "id", ["scope"], ["line"]).collect()))
-    hot = sorted(map(tuple, suffix_duplicates(df, "id", ["scope"], ["line"], hot_rows=5).collect()))
-    assert cold == hot
-    assert ("e1", 38, "x-dup26") in cold and ("e1", 39, "y-dup14") in cold
+    got = sorted(map(tuple, suffix_duplicates(df, "id", ["scope"], ["line"]).collect()))
+    assert len(got) == 40 and ("e1", 38, "x-dup26") in got and ("e1", 39, "y-dup14") in got
