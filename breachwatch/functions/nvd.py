@@ -47,8 +47,9 @@ def object_member_count(body: Column | str) -> Column:
 
 
 def is_json(body: Column | str) -> Column:
-    """True when the text is a JSON document of any kind."""
-    return F.try_parse_json(col_(body)).isNotNull() | F.json_object_keys(col_(body)).isNotNull()
+    """True when the text is exactly one JSON document of any kind: nothing behind it, no single quotes."""
+    wrapped = F.from_json(F.concat(F.lit("["), col_(body), F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.size(wrapped) == 1, F.lit(False))
 
 
 def parse_response(body: Column | str) -> Column:

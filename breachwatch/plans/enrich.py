@@ -27,18 +27,18 @@ log = logging.getLogger(__name__)
 RETRY_STATUSES = (429, 500, 502, 503, 504)
 #: Attempt number at which a retryable lookup counts as failed.
 MAX_ATTEMPTS = 5
-#: Default number of catalog ids looked up per run.
+#: Catalog ids that the scheduled lookup run takes at a time; the transforms themselves have no limit.
 WORKLIST_LIMIT = 2000
 
 CVE_COLUMNS = ("cve_id", "published_date", "last_modified", "cvss_base_score", "cvss_severity",
                "attack_vector", "cwe_id", "updated_at")
 
 
-def worklist(kev_store: DataFrame, limit: int | None = WORKLIST_LIMIT) -> DataFrame:
+def worklist(kev_store: DataFrame, limit: int | None = None) -> DataFrame:
     """The ``limit`` smallest staged CVE ids in binary order, ranked from 1.
 
-    Ids are taken whether or not they are already enriched.  ``None`` lifts
-    the limit.
+    Ids are taken whether or not they are already enriched.  Without a
+    ``limit`` all are listed.
     """
     ids = kev_store.select("cve_id").distinct()
     return top_k(ids, limit, [F.asc("cve_id")]).select("cve_id", "rank")
@@ -49,7 +49,7 @@ def response_label(status: F.Column, attempt: F.Column, body: F.Column) -> F.Col
     retryable = status.isNull() | status.isin(list(RETRY_STATUSES))
     return (F.when(retryable, F.when(attempt >= MAX_ATTEMPTS, F.lit("failed")).otherwise(F.lit("retry")))
             .when(status >= 400, F.lit("skip"))
-            .when(F.coalesce(object_member_count(body) >= 1, F.lit(False)), F.lit("ok"))
+            .when(is_json(body) & F.coalesce(object_member_count(body) >= 1, F.lit(False)), F.lit("ok"))
             .otherwise(F.lit("skip")))
 
 
@@ -69,6 +69,11 @@ def triage(responses: DataFrame) -> DataFrame:
         F.col("status").cast("int").alias("last_status"), "outcome")
 
 
+def _dated_time(text: F.Column) -> F.Column:
+    """A time that names its day; a bare time of day is unreadable, not today's."""
+    return F.when(text.rlike(r"^\s*\d{4}-\d{2}-\d{2}"), F.try_to_timestamp(text))
+
+
 def parse_bodies(last: DataFrame) -> DataFrame:
     """Parsed severity rows from the ok last attempts with a non-empty ``vulnerabilities``."""
     doc = parse_response("body")
@@ -77,8 +82,8 @@ def parse_bodies(last: DataFrame) -> DataFrame:
     score, severity, vector = select_cvss(cve["metrics"])
     return (ok.where(F.size("_v") > 0)
             .select("cve_id",
-                    F.try_to_timestamp(cve["published"]).alias("published_date"),
-                    F.try_to_timestamp(cve["lastModified"]).alias("last_modified"),
+                    _dated_time(cve["published"]).alias("published_date"),
+                    _dated_time(cve["lastModified"]).alias("last_modified"),
                     score.cast("double").alias("cvss_base_score"),
                     severity.alias("cvss_severity"),
                     vector.alias("attack_vector"),
@@ -112,7 +117,7 @@ def enrichment_updates(kev_store: DataFrame, responses: DataFrame, limit: int |
 
 
 def run_cve_enrichment(store: TableStore, kev_store: DataFrame, responses: DataFrame, stored: DataFrame,
-                       now: dt.datetime, limit: int | None = WORKLIST_LIMIT) -> MergeResult:
+                       now: dt.datetime, limit: int | None = None) -> MergeResult:
     """Triage, parse and merge the response log; publish the enrichment table."""
     _, unusable = concurrently(
         lambda: gate_stored_tables(stored_table_rules(stored, "cve_store")),
@@ -156,7 +161,7 @@ def cve_enrichment(spark: SparkSession, tables_dir: str, limit: int | None = WOR
                               now or DEFAULT_NOW, limit).table
 
 
-def retry_list(kev_store: DataFrame, responses: DataFrame, limit: int | None = WORKLIST_LIMIT) -> DataFrame:
+def retry_list(kev_store: DataFrame, responses: DataFrame, limit: int | None = None) -> DataFrame:
     """Worklist ids still needing a lookup: retry, failed or never logged."""
     outcomes = triage(responses).select("cve_id", "outcome", "last_attempt")
     rows = worklist(kev_store, limit).select("cve_id").join(outcomes, "cve_id", "left")

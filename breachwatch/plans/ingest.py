@@ -80,11 +80,16 @@ def merge_breaches(stored: DataFrame, batches: DataFrame, order=("batch_id", "li
                       insert_values={"ingested_at": F.col("loaded_at")}).select(*BREACH_COLUMNS)
 
 
+def _landed_counts(rows: DataFrame):
+    """Rows set aside and merged; a row that landed twice counts once."""
+    return rows.distinct().agg(F.count_if(~F.col("usable")).alias("set_aside"),
+                               F.count_if("usable").alias("merged")).first()
+
+
 def run_breach_ingest(store: TableStore, stored: DataFrame, batches: DataFrame) -> MergeResult:
     """Merge batches into the breach table and publish it as a new version."""
     counts, _ = concurrently(
-        lambda: batches.agg(F.count_if(~nonblank("event_id")).alias("set_aside"),
-                            F.count_if(nonblank("event_id")).alias("merged")).first(),
+        lambda: _landed_counts(batches.select("batch_id", "line_no", nonblank("event_id").alias("usable"))),
         lambda: gate_stored_tables(stored_table_rules(stored, "breach_store")))
     table = store.publish(merge_breaches(stored, batches), "breach_store")
     report = {"set_aside": int(counts["set_aside"]), "merged": int(counts["merged"])}
@@ -147,7 +152,7 @@ def run_kev_ingest(store: TableStore, stored: DataFrame, entries: DataFrame,
     rows = catalog_rows(entries, feed_url)
     usable = nonblank("cve_id") & F.col("date_added").isNotNull()
     counts, _ = concurrently(
-        lambda: rows.agg(F.count_if(~usable).alias("set_aside"), F.count_if(usable).alias("merged")).first(),
+        lambda: _landed_counts(rows.select("snapshot_id", "entry_no", usable.alias("usable"))),
         lambda: gate_stored_tables(stored_table_rules(stored, "kev_store")))
     table = store.publish(merge_catalog(stored, entries, feed_url), "kev_store")
     report = {"set_aside": int(counts["set_aside"]), "merged": int(counts["merged"])}

@@ -25,7 +25,7 @@ from breachwatch.operators.median import grouped_sums_and_median, round_half_awa
 from breachwatch.operators.windows import forward_window_counts, month_spine
 from breachwatch.plans.staging import stage_breaches, stage_kev
 from breachwatch.session import DEFAULT_AS_OF, DEFAULT_NOW, job_workspace
-from breachwatch.sources.tables import TableStore, load
+from breachwatch.sources.tables import TableStore, load, published
 
 METRIC_COLUMNS = ("breach_count", "ransomware_count", "ransomware_share", "median_records",
                   "mega_breach_rate")
@@ -121,7 +121,8 @@ def training_rows(staged_breaches: DataFrame, staged_kev: DataFrame, cve_store:
 
 def industry_time_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly breach metrics per industry over all history."""
-    return industry_metrics(stage_breaches(load(spark, tables_dir, "breach_store"), DEFAULT_NOW))
+    return published(industry_metrics(stage_breaches(load(spark, tables_dir, "breach_store"), DEFAULT_NOW)),
+                     "industry_time_metrics")
 
 
 def location_time_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,15 +150,15 @@ def cvss_monthly_average(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kev_pressure(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The exploitation-pressure mart over the 37-month spine."""
     staged = stage_kev(load(spark, tables_dir, "kev_store"), DEFAULT_NOW)
-    return pressure_table(staged, load(spark, tables_dir, "cve_store"), month_spine(spark, as_of))
+    return published(pressure_table(staged, load(spark, tables_dir, "cve_store"), month_spine(spark, as_of)), "kev_pressure")
 
 
 def training_set(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The classifier's training table."""
     now = DEFAULT_NOW
-    return training_rows(stage_breaches(load(spark, tables_dir, "breach_store"), now),
-                         stage_kev(load(spark, tables_dir, "kev_store"), now),
-                         load(spark, tables_dir, "cve_store"), month_spine(spark, as_of))
+    return published(training_rows(stage_breaches(load(spark, tables_dir, "breach_store"), now),
+                                   stage_kev(load(spark, tables_dir, "kev_store"), now),
+                                   load(spark, tables_dir, "cve_store"), month_spine(spark, as_of)), "training_set")
 
 
 # --- the mart refresh job -------------------------------------------------------------------

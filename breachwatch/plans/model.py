@@ -308,12 +308,16 @@ def fit_classifier(train: DataFrame, max_iter: int = 100, tol: float = 1e-6) ->
             cand = w - scale * step
             c_loss, c_grad, c_hess = _newton_pass(compact, list(cand))
             c_obj = c_loss + 0.5 * cand @ ridge @ cand
-            if c_obj <= objective + 1e-12 * abs(objective) or scale < 1e-6:
+            if c_obj <= objective + 1e-10 * abs(objective):
                 break
             scale /= 2
+            if scale < 1e-6:
+                raise RuntimeError("the logistic fit found no step that lowers its objective")
         w, loss, grad, hess, objective = cand, c_loss, c_grad, c_hess, c_obj
         log.debug("Newton pass %d: step %.3g, scale %.3g, objective %.12g", iterations,
                   float(np.max(np.abs(scale * step))), scale, objective)
+    else:
+        raise RuntimeError(f"the logistic fit did not converge in {max_iter} passes")
     model = Pipeline(stages=[SQLTransformer(statement=statement),
                              SQLTransformer(statement=scoring_statement(w[0], list(w[1:]), cols))]).fit(grouped)
     log.info("logistic fit: %d Newton passes, objective %.6f", iterations, objective)

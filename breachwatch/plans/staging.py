@@ -17,7 +17,7 @@ from breachwatch.functions.columns import (MEGA_BREACH_THRESHOLD, TRUTHY_TOKENS,
                                            ransomware_flag, truthy_flag)
 from breachwatch.operators.merge import latest_per_key
 from breachwatch.session import DEFAULT_NOW
-from breachwatch.sources.tables import load
+from breachwatch.sources.tables import load, published
 
 BREACH_STAGING_COLUMNS = ("event_id", "event_date", "industry", "breach_type", "records_affected",
                           "location", "ransomware_flag", "mega_breach", "source_url", "updated_at")
@@ -53,9 +53,9 @@ def stage_kev(kev_store: DataFrame, now: dt.datetime, tokens=TRUTHY_TOKENS) -> D
 
 def breach_staging(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """Staged breach events from the stored breach table."""
-    return stage_breaches(load(spark, tables_dir, "breach_store"), now or DEFAULT_NOW)
+    return published(stage_breaches(load(spark, tables_dir, "breach_store"), now or DEFAULT_NOW), "staged_breaches")
 
 
 def kev_staging(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """Current catalog row per CVE from the stored catalog."""
-    return stage_kev(load(spark, tables_dir, "kev_store"), now or DEFAULT_NOW)
+    return published(stage_kev(load(spark, tables_dir, "kev_store"), now or DEFAULT_NOW), "staged_catalog")
