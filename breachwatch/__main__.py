@@ -29,7 +29,8 @@ def main(argv: list[str] | None = None) -> None:
     result = job(spark, args.tables_dir)
     writer = result.write.mode("errorifexists")
     if args.format == "csv":
-        writer.csv(args.output_dir, header=True, escape='"')
+        writer.csv(args.output_dir, header=True, escape='"',
+                   ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     else:
         writer.parquet(args.output_dir)
 

@@ -84,12 +84,20 @@ class TableStore:
         out = df.coalesce(partitions) if partitions else df
         writer = out.write.mode("errorifexists")
         if fmt == "csv":
-            writer.csv(path, header=True, escape='"')
+            writer.csv(path, header=True, escape='"',
+                       ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         else:
             writer.parquet(path)
         return self._reader(df.schema, fmt)(path)
 
 
+def published(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a complete version of the table ``name`` in a workspace of its own, and read it back."""
+    from breachwatch.session import job_workspace
+
+    return TableStore(df.sparkSession, job_workspace(df.sparkSession, name)).publish(df, name)
+
+
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet below the checkpoint root and read it back.
 

@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 import pytest
@@ -22,7 +21,3 @@ def workspace(spark):
     from breachwatch.session import job_workspace
 
     return job_workspace(spark, "tests")
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

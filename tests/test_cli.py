@@ -1,5 +1,5 @@
 from breachwatch.__main__ import main
-from conftest import data_dir
+from tests_support import data_dir
 
 
 def test_cli_writes_a_job_result(spark, workspace):

@@ -125,7 +125,7 @@ def test_saved_model_scores_the_same(spark, workspace):
 
 def test_holdout_queries_agree_with_coefficients_and_pairs(spark):
     from breachwatch.plans import model as queries
-    from conftest import data_dir
+    from tests_support import data_dir
 
     d = data_dir("sf0.001")
     terms = {r.term: r.coefficient for r in queries.logistic_fit(spark, d).collect()}
@@ -152,7 +152,7 @@ def test_holdout_queries_agree_with_coefficients_and_pairs(spark):
 
 def test_top_risks_are_the_best_scored_rows(spark):
     from breachwatch.plans import model as queries
-    from conftest import data_dir
+    from tests_support import data_dir
 
     d = data_dir("sf0.001")
     scored = sorted(((r.p_high_impact, r.event_id) for r in queries.batch_risk_scoring(spark, d).collect()),
@@ -165,7 +165,7 @@ def test_top_risks_are_the_best_scored_rows(spark):
 def test_recent_risks_come_from_the_newest_events(spark):
     from breachwatch.plans import model as queries
     from breachwatch.plans import reports
-    from conftest import data_dir
+    from tests_support import data_dir
 
     d = data_dir("sf0.001")
     newest = {r.event_id for r in reports.recent_events(spark, d, n=200).collect()}

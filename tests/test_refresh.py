@@ -10,7 +10,7 @@ from breachwatch.plans.reports import newest_rows
 from breachwatch.plans.staging import stage_breaches, stage_kev
 from breachwatch.session import DEFAULT_AS_OF, DEFAULT_NOW
 from breachwatch.sources.tables import TableStore, load
-from conftest import data_dir
+from tests_support import data_dir
 from tests_support import sorted_rows
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from breachwatch.plans import sketches
 from compare import duckdb_rows
-from conftest import data_dir
+from tests_support import data_dir
 
 STAGED = """WITH sb AS (SELECT event_date, coalesce(industry, 'unknown') AS industry, organization, records_affected
                   FROM breach_store WHERE event_date IS NOT NULL)"""

@@ -38,6 +38,11 @@ def test_stream_equals_batch_merge_with_replays(spark, workspace):
     # A restart with the same progress folder reapplies nothing.
     again = stream_breach_batches(spark, f"{landing}/*", schema, base, store, f"{workspace}/progress")
     assert sorted_rows(again) == sorted_rows(expected)
+    # A new progress folder numbers its micro-batches afresh; rows that landed since must not be missed.
+    late = batch(4, [("E9", "2024-04-04", "energy", "4")])
+    spark.createDataFrame(late, BATCH_SCHEMA).coalesce(1).write.parquet(f"{landing}/part-9")
+    renewed = stream_breach_batches(spark, f"{landing}/*", schema, base, store, f"{workspace}/new-progress")
+    assert sorted_rows(renewed) == sorted_rows(merge_breaches(base, all_rows.union(spark.createDataFrame(late, BATCH_SCHEMA))))
 
 
 def test_metrics_stream_survives_a_stop_between_state_and_mart(spark, workspace, monkeypatch):
