@@ -12,7 +12,8 @@ meet in a short prefix of that order, which is what gets indexed:
 
 Every signature also carries how many of the document's shingles come before
 it without a match, which bounds the size of a possible partner.  Documents
-that share a signature are candidates, and intersecting their sets decides.
+that share a signature are candidates.  Counts of their shingles per hash cell
+rule most of the chance ones out, and intersecting the sets decides the rest.
 
 Equal sets are merged first.  Candidates are first compared with one central
 document per signature, and only documents that this leaves in different
@@ -37,6 +38,8 @@ from breachwatch.sources.tables import load, materialize
 
 #: Counters of the frequency sketch; its size does not depend on the corpus.
 SLOTS = 1 << 18
+#: Cells over which a set's shingles are counted; two sets share at most the smaller count of every cell.
+CELLS = 128
 #: Sets below this size use single shingles only.
 SMALL_SET = 32
 
@@ -155,6 +158,7 @@ def signatures(block: TextBlock, rank_of: np.ndarray, rule: JoinRule) -> dict[st
     if len(full):
         identity[0, full] = np.add.reduceat(shingles, starts[full])
         identity[1, full] = np.add.reduceat(mix(shingles ^ np.uint64(0x5DEECE66D)), starts[full])
+    cells = np.bincount(owner * CELLS + (shingles % np.uint64(CELLS)).astype(np.int64), minlength=len(sizes) * CELLS)
     rank = rank_of[slot_of(shingles)]
     order = np.lexsort((shingles, rank, owner))
     shingles, rank = shingles[order], rank[order]
@@ -181,6 +185,7 @@ def signatures(block: TextBlock, rank_of: np.ndarray, rule: JoinRule) -> dict[st
     return {
         "size": sizes.astype(np.int64),
         "set_a": identity[0].view(np.int64), "set_b": identity[1].view(np.int64),
+        "cells": pa.array([row.tobytes() for row in cells.astype("<u4").reshape(-1, CELLS)], pa.binary()),
         "keys": lists_from_values(np.concatenate(keys)[order].view(np.int64), lengths),
         "reach": lists_from_values(np.concatenate(reach)[order].astype(np.int32), lengths),
     }
@@ -195,6 +200,22 @@ def shingles_of(text: Column | str, width: int) -> Column:
     return per_block(work, "shingles array<long>")(text)["shingles"]
 
 
+def most_common(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Upper bound of the shingles that two sets share, from their counts per cell."""
+    counts = [np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, CELLS) for column in (a, b)]
+    return pa.array(np.minimum(*counts).sum(1, dtype=np.int64))
+
+
+def possible(pairs: DataFrame, counted: DataFrame, rule: JoinRule) -> DataFrame:
+    """The pairs ``a`` - ``b`` that the counts per cell do not rule out."""
+    left = counted.select(F.col("doc_id").alias("a"), F.col("size").alias("size_a"), F.col("cells").alias("cells_a"))
+    right = counted.select(F.col("doc_id").alias("b"), F.col("size").alias("size_b"), F.col("cells").alias("cells_b"))
+    shared = F.arrow_udf(most_common, "long")("cells_a", "cells_b")
+    return (pairs.join(left, "a").join(right, "b").select("a", "b", "size_a", "size_b", shared.alias("shared"))
+            .where((100 + rule.percent) * F.col("shared") >= rule.percent * (F.col("size_a") + F.col("size_b")))
+            .select("a", "b"))
+
+
 def verified(pairs: DataFrame, sets: DataFrame, rule: JoinRule) -> DataFrame:
     """The pairs ``a`` - ``b`` whose sets are similar enough."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
@@ -217,7 +238,7 @@ def similar_documents(docs: DataFrame, rule: JoinRule = JoinRule()) -> DataFrame
     docs = docs.select("doc_id", "text")
     rank_of = frequent_rank(shingle_load(docs.select("text"), rule))
     sign = per_block(lambda block: signatures(block, rank_of, rule),
-                     "size long, set_a long, set_b long, keys array<long>, reach array<int>")
+                     "size long, set_a long, set_b long, cells binary, keys array<long>, reach array<int>")
     signed = materialize(docs.select("doc_id", sign("text").alias("s")).select("doc_id", "s.*"), "signatures")
     same = ["size", "set_a", "set_b"]
     classes = signed.where("size > 0").groupBy(*same).agg(F.min("doc_id").alias("id"))
@@ -241,10 +262,17 @@ def similar_documents(docs: DataFrame, rule: JoinRule = JoinRule()) -> DataFrame
         members.where((F.col("id") != F.col("centre")) & (F.col("size") <= F.col("centre_reach"))
                       & (F.col("centre_size") <= F.col("reach")))
         .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct(), "pairs")
-    wanted = members.select(F.col("id").alias("doc_id")).distinct()
+    counted = signed.select("doc_id", "size", "cells").join(
+        members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    counted = materialize(counted, "counted")
+    close = materialize(possible(to_centre, counted, rule), "pairs")
+    # Sets are needed for these pairs, and for documents that may still be compared beside their centre.
+    crowded = members.groupBy("keys").agg(F.count(F.lit(1)).alias("n")).where("n > 2").select("keys")
+    wanted = (close.select(F.col("a").alias("doc_id")).union(close.select("b"))
+              .union(members.join(crowded, "keys", "left_semi").select("id")).distinct())
     sets = materialize(docs.join(wanted.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
                        .select(F.col("doc_id").alias("id"), shingles_of("text", rule.width).alias("shingles")), "sets")
-    links = materialize(verified(to_centre, sets, rule), "links")
+    links = materialize(verified(close, sets, rule), "links")
     labels = connected_components(links)
     # Candidates that the central documents left apart are compared with each other.
     named = (members.select("keys", "id", "size", "reach").join(labels, F.col("id") == F.col("node"), "left")
@@ -257,7 +285,7 @@ def similar_documents(docs: DataFrame, rule: JoinRule = JoinRule()) -> DataFrame
                     & (F.col("y.size") <= F.col("x.reach")))
              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
              .join(to_centre, ["a", "b"], "left_anti"))
-    more = materialize(verified(apart, sets, rule), "links")
+    more = materialize(verified(possible(apart, counted, rule), sets, rule), "links")
     if not more.isEmpty():
         labels = connected_components(links.union(more))
     class_of = (classes.join(labels, F.col("id") == F.col("node"), "left")
