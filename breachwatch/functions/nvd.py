@@ -61,6 +61,12 @@ def _first(arr: Column) -> Column:
     return F.when(F.size(arr) > 0, F.get(arr, 0))
 
 
+def scored_by_v2(metrics: Column) -> Column:
+    """Whether :func:`select_cvss` takes the v2 entry: there is one, and the v3 choice has no score."""
+    v3 = F.coalesce(_first(metrics["cvssMetricV31"]), _first(metrics["cvssMetricV30"]))
+    return v3["cvssData"]["baseScore"].isNull() & _first(metrics["cvssMetricV2"]).isNotNull()
+
+
 def select_cvss(metrics: Column) -> tuple[Column, Column, Column]:
     """One CVSS (score, severity, vector) from a ``metrics`` struct.
 
@@ -72,7 +78,7 @@ def select_cvss(metrics: Column) -> tuple[Column, Column, Column]:
     """
     v3 = F.coalesce(_first(metrics["cvssMetricV31"]), _first(metrics["cvssMetricV30"]))
     v2 = _first(metrics["cvssMetricV2"])
-    use_v2 = v3["cvssData"]["baseScore"].isNull() & v2.isNotNull()
+    use_v2 = scored_by_v2(metrics)
     v2_severity = F.coalesce(F.nullif(v2["baseSeverity"], F.lit("")), v2["cvssData"]["baseSeverity"])
     score = F.when(use_v2, v2["cvssData"]["baseScore"]).otherwise(v3["cvssData"]["baseScore"])
     severity = F.when(use_v2, v2_severity).otherwise(v3["cvssData"]["baseSeverity"])

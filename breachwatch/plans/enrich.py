@@ -11,10 +11,12 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from breachwatch.functions.nvd import is_json, object_member_count, parse_response, primary_cwe, select_cvss
+from breachwatch.functions.columns import month_start
+from breachwatch.functions.nvd import (
+    is_json, object_member_count, parse_response, primary_cwe, scored_by_v2, select_cvss)
 from breachwatch.operators.merge import latest_per_key, merge_into
 from breachwatch.operators.windows import top_k
 from breachwatch.plans.ingest import MergeResult, gate_stored_tables, stored_table_rules
@@ -74,8 +76,11 @@ def _dated_time(text: F.Column) -> F.Column:
     return F.when(text.rlike(r"^\s*\d{4}-\d{2}-\d{2}"), F.try_to_timestamp(text))
 
 
-def parse_bodies(last: DataFrame) -> DataFrame:
-    """Parsed severity rows from the ok last attempts with a non-empty ``vulnerabilities``."""
+def parse_bodies(last: DataFrame, with_family: bool = False) -> DataFrame:
+    """Parsed severity rows from the ok last attempts with a non-empty ``vulnerabilities``.
+
+    ``with_family`` adds ``cvss_family``, the scale of the chosen score: ``v2`` or ``v3``.
+    """
     doc = parse_response("body")
     ok = last.where(F.col("outcome") == "ok").select("cve_id", doc["vulnerabilities"].alias("_v"))
     cve = F.get(F.col("_v"), 0)["cve"]
@@ -87,7 +92,19 @@ def parse_bodies(last: DataFrame) -> DataFrame:
                     score.cast("double").alias("cvss_base_score"),
                     severity.alias("cvss_severity"),
                     vector.alias("attack_vector"),
-                    primary_cwe(cve["weaknesses"]).alias("cwe_id")))
+                    primary_cwe(cve["weaknesses"]).alias("cwe_id"),
+                    F.when(scored_by_v2(cve["metrics"]), "v2").otherwise("v3").alias("cvss_family"))
+            .select(*CVE_COLUMNS[:-1], *["cvss_family"] * with_family))
+
+
+def severity_scales(responses: DataFrame) -> DataFrame:
+    """Scored CVEs per publication month and scale of their score, with the share and mean of each."""
+    scored = parse_bodies(last_attempts(responses), with_family=True).where(
+        F.col("published_date").isNotNull() & F.col("cvss_base_score").isNotNull())
+    groups = (scored.groupBy(month_start("published_date").alias("period_start"), F.col("cvss_family").alias("family"))
+              .agg(F.count(F.lit(1)).alias("cves"), F.avg("cvss_base_score").alias("avg_score")))
+    share = F.col("cves") / F.sum("cves").over(Window.partitionBy("period_start"))
+    return groups.select("period_start", "family", "cves", share.alias("share"), "avg_score")
 
 
 def malformed_bodies(responses: DataFrame) -> DataFrame:
@@ -173,3 +190,8 @@ def retry_list(kev_store: DataFrame, responses: DataFrame, limit: int | None = N
 def enrichment_retry_list(spark: SparkSession, tables_dir: str, limit: int | None = WORKLIST_LIMIT) -> DataFrame:
     """Worklist CVEs that still need a lookup, and why."""
     return retry_list(load(spark, tables_dir, "kev_store"), load(spark, tables_dir, "nvd_responses"), limit)
+
+
+def severity_scale_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each month's mean severity mixes the v2 and v3 scales."""
+    return severity_scales(load(spark, tables_dir, "nvd_responses"))

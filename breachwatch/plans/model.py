@@ -27,6 +27,7 @@ import datetime as dt
 import hashlib
 import logging
 import math
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -39,7 +40,7 @@ from breachwatch.plans.marts import training_rows
 from breachwatch.plans.reports import newest_rows
 from breachwatch.plans.staging import stage_breaches, stage_kev
 from breachwatch.session import DEFAULT_AS_OF, DEFAULT_NOW, checkpoint_root, concurrently
-from breachwatch.sources.tables import load, materialize
+from breachwatch.sources.tables import STORED_TABLES, TableStore, load, materialize
 
 log = logging.getLogger(__name__)
 
@@ -423,22 +424,26 @@ def train_high_impact(training: DataFrame, model_path: str | None = None, test_s
 
 
 def save_classifier(fitted: FittedClassifier, path: str) -> None:
-    """Save preprocessing and model as one ``PipelineModel`` (plus its slot names)."""
-    fitted.model.write().overwrite().save(f"{path}/pipeline")
+    """Save preprocessing and model as one ``PipelineModel`` below ``path``.
+
+    Every save has a folder of its own.  The table of slot names is published
+    last and names that folder, so a save that was cut short is never loaded
+    and leaves the one before it in use.
+    """
     spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
-    names = spark.createDataFrame([(i, s) for i, s in enumerate(fitted.prep.slot_names())],
-                                  "position int, slot string")
-    names.coalesce(1).write.mode("overwrite").parquet(f"{path}/slots")
+    pipeline = f"pipeline-{uuid.uuid4().hex}"
+    fitted.model.save(f"{path}/{pipeline}")
+    names = spark.createDataFrame([(pipeline, i, s) for i, s in enumerate(fitted.prep.slot_names())],
+                                  "pipeline string, position int, slot string")
+    TableStore(spark, path).publish(names, "slots", partitions=1)
 
 
 def load_classifier(spark: SparkSession, path: str) -> PipelineModel:
-    """The saved ``PipelineModel``; an error when none was saved at ``path``."""
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(f"{path}/pipeline/metadata")
-    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(target):
+    """The newest complete ``PipelineModel`` saved at ``path``; an error when there is none."""
+    saves = TableStore(spark, path)
+    if not saves.exists("slots"):
         raise FileNotFoundError(f"no saved classifier at {path}; run the training job first")
-    return PipelineModel.load(f"{path}/pipeline")
+    return PipelineModel.load(f"{path}/{saves.read('slots').first().pipeline}")
 
 
 def score_saved(spark: SparkSession, model_path: str, rows: DataFrame) -> DataFrame:
@@ -457,8 +462,16 @@ def _training(spark: SparkSession, tables_dir: str, as_of: dt.date) -> DataFrame
 
 
 def default_model_path(spark: SparkSession, tables_dir: str, as_of: dt.date) -> str:
-    """Where the model trained on ``tables_dir`` at ``as_of`` is kept, below the checkpoint root."""
-    tag = hashlib.sha1(f"{tables_dir.rstrip('/')}|{as_of.isoformat()}".encode()).hexdigest()[:16]
+    """Where the model trained on ``tables_dir`` at ``as_of`` is kept, below the checkpoint root.
+
+    The name changes with the tables' files, so new data never meets a model
+    of the old.  Only names, sizes and times of the files are read.
+    """
+    folder = tables_dir.rstrip("/")
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load([f"{folder}/{name}.parquet" for name in STORED_TABLES]))
+    state = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    tag = hashlib.sha1(f"{folder}|{as_of.isoformat()}|{state}".encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/breachwatch/models/high_impact-{tag}"
 
 
@@ -522,21 +535,19 @@ def high_impact_training(spark: SparkSession, tables_dir: str, as_of: dt.date =
                                  "n_train bigint, n_test bigint, auc double, accuracy double")
 
 
-def _saved_model(spark: SparkSession, tables_dir: str, as_of: dt.date, model_path: str | None) -> str:
-    path = model_path or default_model_path(spark, tables_dir, as_of)
-    try:
-        load_classifier(spark, path)
-    except FileNotFoundError:
-        if model_path:
-            raise
-        train_high_impact(_training(spark, tables_dir, as_of), path)
+def trained_model(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> str:
+    """Where the model of these tables is saved; runs the training job first if it has not run on them yet."""
+    path = default_model_path(spark, tables_dir, as_of)
+    if not TableStore(spark, path).exists("slots"):
+        log.info("no model of %s as of %s yet: training one", tables_dir, as_of)
+        high_impact_training(spark, tables_dir, as_of, path)
     return path
 
 
 def batch_risk_scoring(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF,
                        model_path: str | None = None) -> DataFrame:
     """Probability of high impact for every training row, from the saved classifier."""
-    path = _saved_model(spark, tables_dir, as_of, model_path)
+    path = model_path or trained_model(spark, tables_dir, as_of)
     return score_saved(spark, path, _training(spark, tables_dir, as_of)).select("event_id", "p_high_impact")
 
 
@@ -551,7 +562,7 @@ def rank_risks(scored: DataFrame, k: int | None = 25, rank_col: str | None = Non
 def recent_risk_scoring(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF,
                         n: int = 2000, k: int = 25, model_path: str | None = None) -> DataFrame:
     """The most likely high-impact events among the newest ``n``."""
-    path = _saved_model(spark, tables_dir, as_of, model_path)
+    path = model_path or trained_model(spark, tables_dir, as_of)
     recent = newest_rows(_training(spark, tables_dir, as_of), n)
     return rank_risks(score_saved(spark, path, recent), k)
 
@@ -559,6 +570,6 @@ def recent_risk_scoring(spark: SparkSession, tables_dir: str, as_of: dt.date = D
 def top_risks(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, k: int = 25,
               model_path: str | None = None) -> DataFrame:
     """The highest-probability events across the whole training set, ranked."""
-    path = _saved_model(spark, tables_dir, as_of, model_path)
+    path = model_path or trained_model(spark, tables_dir, as_of)
     scored = score_saved(spark, path, _training(spark, tables_dir, as_of))
     return rank_risks(scored, k, "rank")

@@ -35,11 +35,14 @@ def read_export_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
 
     Line numbers need a file's lines in order, so each file is read whole
     (``wholetext``) and split; files are read in parallel, one per task.  The
-    export id is the file name without its folder and extension.  A final
-    empty line after the last newline is not a record and is dropped.
+    export id is the file name without its folder and extension, or what a
+    folder named ``export_id=...`` says.  A final empty line after the last
+    newline is not a record and is dropped.
     """
+    path = F.col("_metadata.file_path")
     files = spark.read.text(paths, wholetext=True).select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+?)(\.[^./]*)?$", 1).alias("export_id"),
+        F.coalesce(F.nullif(F.regexp_extract(path, r"/export_id=([^/]+)/[^/]+$", 1), F.lit("")),
+                   F.regexp_extract(path, r"([^/]+?)(\.[^./]*)?$", 1)).alias("export_id"),
         F.regexp_replace(F.col("value"), r"\r?\n$", "").alias("_text"))
     return files.select("export_id", F.posexplode(F.split("_text", r"\r?\n")).alias("line_no", "line")).select(
         "export_id", F.col("line_no").cast("long"), "line")
@@ -51,9 +54,11 @@ def read_breach_csv(spark: SparkSession, paths: str | Sequence[str], loaded_at=N
     All cells are read as text (no type inference); ``event_id``, ``event_date``
     and ``records_affected`` must be present, the optional columns become NULL
     when absent.  Dates and counts follow the lenient rules; blank cells are
-    NULL.  ``multiLine`` keeps quoted cells with line breaks whole.
+    NULL.  ``multiLine`` keeps quoted cells with line breaks whole.  Files read
+    together need the same header.  ``file`` is the path of a row's file, split
+    at its slashes, which sorts like the files.
     """
-    raw = spark.read.csv(paths, header=True, escape='"', multiLine=True, inferSchema=False)
+    raw = spark.read.csv(paths, header=True, escape='"', multiLine=True, inferSchema=False, enforceSchema=False)
     missing = [c for c in CANONICAL_REQUIRED if c not in raw.columns]
     if missing:
         raise ValueError(f"breach CSV lacks required columns: {', '.join(missing)}")
@@ -62,20 +67,20 @@ def read_breach_csv(spark: SparkSession, paths: str | Sequence[str], loaded_at=N
         F.col("event_id").cast("string").alias("event_id"), parse_date("event_date").alias("event_date"),
         *optional[:3], parse_count("records_affected").alias("records_affected"), *optional[3:],
         F.lit(loaded_at).cast("timestamp").alias("loaded_at"), F.lit(batch_id).cast("long").alias("batch_id"),
-        F.monotonically_increasing_id().alias("line_no"))
+        F.monotonically_increasing_id().alias("line_no"), F.split("_metadata.file_path", "/").alias("file"))
 
 
 def read_kev_feed(spark: SparkSession, paths: str | Sequence[str], fetched_at=None) -> DataFrame:
     """Catalog feed documents as one row per ``vulnerabilities`` element.
 
-    Each file is one snapshot: ``snapshot_id`` is a hash of its path and
-    ``entry_no`` the element's position.  A feed without a ``dueDate`` field
+    Each file is one snapshot: ``snapshot_id`` is a hash of its path, ``file``
+    the path split at its slashes, and ``entry_no`` the element's position.  A feed without a ``dueDate`` field
     or with an empty array reads as NULL due dates or no rows, never an error.
     """
     docs = spark.read.schema(KEV_FEED_SCHEMA).option("multiLine", True).json(paths).select(
         F.xxhash64(F.col("_metadata.file_path")).alias("snapshot_id"),
         F.coalesce(F.lit(fetched_at).cast("timestamp"), F.col("_metadata.file_modification_time")).alias("fetched_at"),
-        F.col("catalogVersion").alias("catalog_version"), "vulnerabilities")
-    return docs.select("snapshot_id", "fetched_at", "catalog_version",
+        F.col("catalogVersion").alias("catalog_version"), F.split("_metadata.file_path", "/").alias("file"), "vulnerabilities")
+    return docs.select("snapshot_id", "fetched_at", "catalog_version", "file",
                        F.posexplode("vulnerabilities").alias("entry_no", "v")).select(
-        "snapshot_id", "fetched_at", "catalog_version", F.col("entry_no").cast("long"), "v.*")
+        "snapshot_id", "fetched_at", "catalog_version", "file", F.col("entry_no").cast("long"), "v.*")

@@ -3,16 +3,18 @@
 Duplicate suffixes depend on the whole export, so an export is converted only
 when its file has landed whole: the landing folder receives one file per
 export (or several whole exports per file), and each micro-batch converts the
-exports it contains.  Each micro-batch appends its rows to the canonical CSV
-folder under its own ``landing=`` partition and never rewrites earlier ones;
-readers keep, per export, only the rows of its newest landing, so an export
-delivered again replaces its earlier rows instead of adding to them.
+exports it contains.  Each attempt at a micro-batch appends its rows as CSV
+under its own ``landing=`` partition, never rewrites earlier ones, and then
+records which exports it delivered.  Readers keep, per export, only the rows of
+its newest recorded delivery.  So an export delivered again replaces its
+earlier rows, even when the new file has no usable ones, and rows of an attempt
+that was cut short are never read.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,24 +34,28 @@ CANONICAL_SCHEMA = T.StructType([
 ])
 
 
-def read_canonical(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """The canonical rows of :func:`stream_portal_exports`: each export's newest landing only."""
-    rows = spark.read.csv(csv_dir, schema=CANONICAL_SCHEMA, header=True, escape='"', multiLine=True)
-    newest = rows.groupBy("export_id").agg(F.max("landing").alias("landing"))
+def read_canonical(spark: SparkSession, folder: str) -> DataFrame:
+    """The canonical rows of :func:`stream_portal_exports`: those of each export's newest delivery."""
+    rows = spark.read.csv(f"{folder}/rows", schema=CANONICAL_SCHEMA, header=True, escape='"', multiLine=True)
+    newest = (spark.read.schema("export_id string, landing string").parquet(f"{folder}/deliveries")
+              .groupBy("export_id").agg(F.max("landing").alias("landing")))
     return rows.join(newest, ["export_id", "landing"], "left_semi").select(*CANONICAL_COLUMNS)
 
 
-def stream_portal_exports(spark: SparkSession, landing: str, schema: T.StructType, csv_dir: str,
+def stream_portal_exports(spark: SparkSession, landing: str, schema: T.StructType, folder: str,
                           checkpoint: str, portal_url: str = PORTAL_URL) -> DataFrame:
-    """Convert every landed export into canonical rows in ``csv_dir``; returns the folder's rows."""
+    """Convert every landed export into canonical CSV rows below ``folder``; returns the current rows."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
         failed = report_unusable(batch)
-        landing = f"{epoch:012d}-{uuid.uuid4().hex}"
-        rows = convert_exports(batch, portal_url).withColumn("landing", F.lit(landing))
+        # Micro-batches run one after another, so their start times order the deliveries of all runs.
+        attempt = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S.%f}-{epoch}"
+        rows = convert_exports(batch, portal_url).withColumn("landing", F.lit(attempt))
         rows.write.mode("append").partitionBy("landing").csv(
-            csv_dir, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+            f"{folder}/rows", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        (batch.select("export_id").distinct().withColumn("landing", F.lit(attempt))
+         .write.mode("append").parquet(f"{folder}/deliveries"))
         log.info("portal stream epoch %d: %d exports lack required roles", epoch, len(failed))
 
     run_file_stream(spark, landing, schema, checkpoint, handle)
-    return read_canonical(spark, csv_dir)
+    return read_canonical(spark, folder)

@@ -123,6 +123,37 @@ def test_saved_model_scores_the_same(spark, workspace):
     assert CATEGORICAL[0] == "industry"
 
 
+def test_a_save_cut_short_is_never_loaded(spark, workspace, monkeypatch):
+    path = f"{workspace}/model"
+    old, new = (fit_classifier(synthetic(spark, 200, seed=s)) for s in (5, 6))
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before the save was complete")  # simulated stop for the test
+
+    save_classifier(old, path)
+    with monkeypatch.context() as patched:
+        patched.setattr("breachwatch.plans.model.TableStore.publish", stop)
+        with pytest.raises(RuntimeError):
+            save_classifier(new, path)
+    rows = synthetic(spark, 50)
+    scores = lambda model: sorted(r.p_high_impact for r in score(model, rows).collect())
+    assert scores(load_classifier(spark, path)) == scores(old.model)
+    save_classifier(new, path)
+    assert scores(load_classifier(spark, path)) == scores(new.model)
+
+
+def test_new_data_has_a_model_of_its_own(spark, workspace):
+    from breachwatch.plans.model import default_model_path
+    from breachwatch.session import DEFAULT_AS_OF
+
+    for name in ("breach_store", "kev_store", "cve_store"):
+        spark.range(3).write.parquet(f"{workspace}/{name}.parquet")
+    first = default_model_path(spark, workspace, DEFAULT_AS_OF)
+    assert default_model_path(spark, workspace, DEFAULT_AS_OF) == first
+    spark.range(2).write.mode("append").parquet(f"{workspace}/kev_store.parquet")
+    assert default_model_path(spark, workspace, DEFAULT_AS_OF) != first
+
+
 def test_holdout_queries_agree_with_coefficients_and_pairs(spark):
     from breachwatch.plans import model as queries
     from tests_support import data_dir

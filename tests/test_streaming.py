@@ -169,3 +169,8 @@ def test_portal_stream_replaces_a_redelivered_export(spark, workspace):
                                 f"{workspace}/canonical", f"{workspace}/progress")
     latest = spark.createDataFrame([("e1", n, t) for n, t in second] + [("e2", n, t) for n, t in other], schema)
     assert sorted_rows(got) == sorted_rows(convert_exports(latest))
+    # Delivered once more without usable rows, and read by a run with new progress: nothing of e1 is left.
+    spark.createDataFrame([("e1", 0, "no such columns"), ("e1", 1, "x")], schema).coalesce(1).write.parquet(f"{landing}/part-9")
+    got = stream_portal_exports(spark, f"{landing}/part-9", spark.createDataFrame([], schema).schema,
+                                f"{workspace}/canonical", f"{workspace}/new-progress")
+    assert [r.export_id for r in got.collect()] == ["e2"]

@@ -1,10 +1,11 @@
 """Rules that tell usable input from input that only looks usable."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
-from breachwatch.plans.enrich import parse_bodies, response_label
+from breachwatch.plans.enrich import parse_bodies, response_label, severity_scales
 from breachwatch.plans.ingest import run_breach_ingest
 from breachwatch.session import job_workspace
 from breachwatch.sources.tables import TableStore
@@ -43,3 +44,17 @@ def test_a_row_that_landed_twice_counts_once(spark):
 def test_csv_cells_keep_their_outer_spaces(spark, workspace):
     df = spark.createDataFrame([("  Hacking/IT Incident ",)], "cell string")
     assert TableStore(spark, workspace).publish(df, "cells", fmt="csv").first().cell == "  Hacking/IT Incident "
+
+
+def test_severity_scales_follow_the_chosen_score(spark):
+    # Made-up responses: b has an unscored v3 entry, so its v2 score is taken; c has no date.
+    def body(published, **metrics):
+        return json.dumps({"vulnerabilities": [{"cve": {"published": published, "metrics": {
+            name: [{"cvssData": {} if x is None else {"baseScore": x}}] for name, x in metrics.items()}}}]})
+
+    rows = [("a", 1, 200, body("2024-05-06T00:00:00", cvssMetricV31=8.0, cvssMetricV2=5.0)),
+            ("b", 1, 200, body("2024-05-31T23:59:59", cvssMetricV30=None, cvssMetricV2=0.0)),
+            ("c", 1, 200, body(None, cvssMetricV2=4.0)), ("d", 1, 200, body("2024-05-07T00:00:00", cvssMetricV30=6.0))]
+    got = severity_scales(spark.createDataFrame(rows, "cve_id string, attempt int, status int, body string")).collect()
+    may = dt.date(2024, 5, 1)
+    assert sorted(map(tuple, got)) == [(may, "v2", 1, 1 / 3, 0.0), (may, "v3", 2, 2 / 3, 7.0)]
