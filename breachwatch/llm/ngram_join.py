@@ -40,6 +40,8 @@ from breachwatch.sources.tables import load, materialize
 SLOTS = 1 << 18
 #: Cells over which a set's shingles are counted; two sets share at most the smaller count of every cell.
 CELLS = 128
+#: Spark's setting that deletes a query's shuffle files when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Sets below this size use single shingles only.
 SMALL_SET = 32
 
@@ -191,6 +193,21 @@ def signatures(block: TextBlock, rank_of: np.ndarray, rule: JoinRule) -> dict[st
     }
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write a step's result, read it back and let Spark delete the shuffle files behind it at once.
+
+    Every later step starts from the written table, so nothing reads those
+    files again, and the join never holds the shuffles of all its steps.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(df, label)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
+
+
 def shingles_of(text: Column | str, width: int) -> Column:
     """The distinct shingle hashes of a text."""
     def work(block: TextBlock) -> dict[str, pa.Array]:
@@ -239,14 +256,14 @@ def similar_documents(docs: DataFrame, rule: JoinRule = JoinRule()) -> DataFrame
     rank_of = frequent_rank(shingle_load(docs.select("text"), rule))
     sign = per_block(lambda block: signatures(block, rank_of, rule),
                      "size long, set_a long, set_b long, cells binary, keys array<long>, reach array<int>")
-    signed = materialize(docs.select("doc_id", sign("text").alias("s")).select("doc_id", "s.*"), "signatures")
+    signed = staged(docs.select("doc_id", sign("text").alias("s")).select("doc_id", "s.*"), "signatures")
     same = ["size", "set_a", "set_b"]
     classes = signed.where("size > 0").groupBy(*same).agg(F.min("doc_id").alias("id"))
     entries = signed.select(F.col("doc_id").alias("id"), "size", F.explode(F.arrays_zip("keys", "reach")).alias("e")
                             ).select("id", "size", "e.keys", "e.reach")
     # Most signatures occur once and go before anything else is done; then one document stands for each class.
     repeated = entries.groupBy("keys").agg(F.min("id").alias("l"), F.max("id").alias("h")).where("l <> h").select("keys")
-    shared = materialize(entries.join(repeated, "keys", "left_semi").join(classes.select("id"), "id", "left_semi"), "shared")
+    shared = staged(entries.join(repeated, "keys", "left_semi").join(classes.select("id"), "id", "left_semi"), "shared")
     # The central document of a signature has the fewest unmatched shingles before it.
     centres = (shared.groupBy("keys")
                .agg(F.min("id").alias("low"), F.max("id").alias("high"), F.min("size").alias("least"),
@@ -254,43 +271,44 @@ def similar_documents(docs: DataFrame, rule: JoinRule = JoinRule()) -> DataFrame
                     F.max(F.struct((F.col("reach") / F.col("size")).alias("part"), (-F.col("id")).alias("minus"),
                                    "size", "reach")).alias("centre"))
                .where("low <> high"))
-    members = materialize(
+    members = staged(
         shared.join(centres, "keys").where((F.col("reach") >= F.col("least")) & (F.col("size") <= F.col("furthest")))
         .select("keys", "id", "size", "reach", (-F.col("centre.minus")).alias("centre"),
                 F.col("centre.size").alias("centre_size"), F.col("centre.reach").alias("centre_reach")), "members")
-    to_centre = materialize(
+    to_centre = staged(
         members.where((F.col("id") != F.col("centre")) & (F.col("size") <= F.col("centre_reach"))
                       & (F.col("centre_size") <= F.col("reach")))
         .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct(), "pairs")
     counted = signed.select("doc_id", "size", "cells").join(
         members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    counted = materialize(counted, "counted")
-    close = materialize(possible(to_centre, counted, rule), "pairs")
+    counted = staged(counted, "counted")
+    close = staged(possible(to_centre, counted, rule), "pairs")
     # Sets are needed for these pairs, and for documents that may still be compared beside their centre.
     crowded = members.groupBy("keys").agg(F.count(F.lit(1)).alias("n")).where("n > 2").select("keys")
     wanted = (close.select(F.col("a").alias("doc_id")).union(close.select("b"))
               .union(members.join(crowded, "keys", "left_semi").select("id")).distinct())
-    sets = materialize(docs.join(wanted.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = staged(docs.join(wanted.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
                        .select(F.col("doc_id").alias("id"), shingles_of("text", rule.width).alias("shingles")), "sets")
-    links = materialize(verified(close, sets, rule), "links")
+    links = staged(verified(close, sets, rule), "links")
     labels = connected_components(links)
     # Candidates that the central documents left apart are compared with each other.
     named = (members.select("keys", "id", "size", "reach").join(labels, F.col("id") == F.col("node"), "left")
              .select("keys", "id", "size", "reach", F.coalesce("label", "id").alias("label")))
     split = named.groupBy("keys").agg(F.min("label").alias("l"), F.max("label").alias("h")).where("l <> h").select("keys")
-    open_members = materialize(named.join(split, "keys", "left_semi"), "members")
+    open_members = staged(named.join(split, "keys", "left_semi"), "members")
     x, y = open_members.alias("x"), open_members.alias("y")
     apart = (x.join(y, (F.col("x.keys") == F.col("y.keys")) & (F.col("x.id") < F.col("y.id"))
                     & (F.col("x.label") != F.col("y.label")) & (F.col("x.size") <= F.col("y.reach"))
                     & (F.col("y.size") <= F.col("x.reach")))
              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
              .join(to_centre, ["a", "b"], "left_anti"))
-    more = materialize(verified(possible(apart, counted, rule), sets, rule), "links")
+    more = staged(verified(possible(apart, counted, rule), sets, rule), "links")
     if not more.isEmpty():
         labels = connected_components(links.union(more))
-    class_of = (classes.join(labels, F.col("id") == F.col("node"), "left")
-                .select(*same, F.col("id").alias("class_id"), F.coalesce("label", "id").alias("component")))
-    return (signed.select("doc_id", *same).join(class_of, same, "left")
+    class_of = staged(classes.join(labels, F.col("id") == F.col("node"), "left")
+                           .select(*same, F.col("id").alias("class_id"), F.coalesce("label", "id").alias("component")), "classes")
+    # Both sides of a merge join come fresh from a shuffle, so Spark can split the partition of a set with many copies.
+    return (signed.select("doc_id", *same).join(class_of.hint("merge"), same, "left")
             .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("class_id", "doc_id").alias("class_id"),
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id")))
 
