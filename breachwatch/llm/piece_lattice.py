@@ -136,7 +136,7 @@ class PieceSampler:
 
     def __init__(self, vocabulary: Vocabulary, sharpness: float):
         self.matches = vocabulary.matcher(sharpness)
-        self.cache = SegmentCache(limit=900_000)
+        self.cache = SegmentCache(limit=300_000)
         self.forget()
 
     def forget(self) -> None:
