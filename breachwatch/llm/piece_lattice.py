@@ -25,6 +25,8 @@ from breachwatch.sources.tables import load
 
 #: Log probability of a byte that stands for itself.
 BYTE_SCORE = -25.0
+#: Rows decoded at a time; each byte of their texts takes some 30 bytes of memory meanwhile.
+DECODED_ROWS = 256
 
 
 @dataclass
@@ -136,7 +138,7 @@ class PieceSampler:
 
     def __init__(self, vocabulary: Vocabulary, sharpness: float):
         self.matches = vocabulary.matcher(sharpness)
-        self.cache = SegmentCache(limit=300_000)
+        self.cache = SegmentCache(limit=600_000)
         self.forget()
 
     def forget(self) -> None:
@@ -240,33 +242,51 @@ def token_counts(text: Column | str, vocabulary: Vocabulary) -> Column:
                      "n_tokens long, n_segments long")(text)
 
 
+class PieceTexts:
+    """Turns piece ids back into the bytes that they stand for."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.lengths = np.array([len(p) for p in vocabulary.pieces])
+        self.held = np.frombuffer(b"".join(vocabulary.pieces), np.uint8)
+        self.begins = np.cumsum(self.lengths) - self.lengths
+
+    def decode(self, ids: np.ndarray, sizes: np.ndarray) -> TextBlock:
+        """Texts of ``sizes`` pieces each; every text but the empty ones was led by one space, which goes."""
+        lengths = self.lengths[ids]
+        data = self.held[gather_runs(self.begins[ids], lengths)]
+        ends = np.concatenate(([0], np.cumsum(lengths)))[np.concatenate(([0], np.cumsum(sizes)))]
+        full = np.diff(ends) > 0
+        return TextBlock(np.delete(data, ends[:-1][full]), ends - np.concatenate(([0], np.cumsum(full))))
+
+
 def sampled_pieces(key: Column | str, text: Column | str, vocabulary: Vocabulary, sharpness: float = 1.0) -> Column:
-    """Piece ids of a segmentation drawn for each row, the same one whenever key and text are the same.
+    """A segmentation drawn for each row, the same one whenever key and text are the same.
 
-    ``sharpness`` is the power applied to the probabilities: 0 draws all
-    segmentations alike, large values always take the most probable one.  A
-    NULL key seeds like any other key; NULL and empty texts have no pieces.
+    ``ids`` has its piece ids, and ``lossless`` says whether decoding them
+    gave back the exact text.  ``sharpness`` is the power applied to the
+    probabilities: 0 draws all segmentations alike, large values always take
+    the most probable one.  A NULL key seeds like any other key; NULL and empty
+    texts have no pieces.
     """
-    def work(block: TextBlock, seeds: np.ndarray) -> dict[str, pa.Array]:
-        return {"ids": lists_from_values(*per_worker(PieceSampler, vocabulary, sharpness).sample(block, seeds))}
+    def work(block: TextBlock, seeds: np.ndarray) -> dict[str, pa.Array | list[bool]]:
+        ids, sizes = per_worker(PieceSampler, vocabulary, sharpness).sample(block, seeds)
+        back = per_worker(PieceTexts, vocabulary).decode(ids, sizes)
+        return {"ids": lists_from_values(ids, sizes), "lossless": block.same_texts(back)}
 
-    return per_block(work, "ids array<int>", seeded=True)(text, F.xxhash64(key))["ids"]
+    return per_block(work, "ids array<int>, lossless boolean", seeded=True)(text, F.xxhash64(key))
 
 
 def decoded_text(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The exact text that piece ids stand for."""
-    lengths = np.array([len(p) for p in vocabulary.pieces])
-    held = np.frombuffer(b"".join(vocabulary.pieces), np.uint8)
-    begins = np.cumsum(lengths) - lengths
-
     def decode(lists: pa.Array) -> pa.Array:
-        flat = lists.flatten().to_numpy(zero_copy_only=False)
-        sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        data = held[gather_runs(begins[flat], lengths[flat])]
-        ends = np.concatenate(([0], np.cumsum(lengths[flat])))[np.concatenate(([0], np.cumsum(sizes)))]
-        # Every text but the empty ones was led by one space.
-        full = np.diff(ends) > 0
-        return texts_from_bytes(np.delete(data, ends[:-1][full]), ends - np.concatenate(([0], np.cumsum(full))))
+        texts = per_worker(PieceTexts, vocabulary)
+        parts = [pa.array([], pa.string())]
+        for first in range(0, len(lists), DECODED_ROWS):
+            part = lists.slice(first, DECODED_ROWS)
+            back = texts.decode(part.flatten().to_numpy(zero_copy_only=False),
+                                part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+            parts.append(texts_from_bytes(back.data, back.offsets))
+        return pa.concat_arrays(parts)
 
     decode.__annotations__ = {"lists": pa.Array, "return": pa.Array}
     return F.arrow_udf(decode, "string")(ids)
@@ -285,8 +305,7 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_pieces_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A sampled segmentation of every document, and whether decoding it gives the text back."""
-    vocabulary = read_vocabulary(default_model())
-    encoded = load(spark, tables_dir, "documents").select(
-        "doc_id", "text", sampled_pieces("doc_id", "text", vocabulary).alias("piece_ids"))
-    return encoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids",
-                          (decoded_text("piece_ids", vocabulary) == F.coalesce("text", F.lit(""))).alias("lossless"))
+    drawn = sampled_pieces("doc_id", "text", read_vocabulary(default_model()))
+    return (load(spark, tables_dir, "documents").select("doc_id", drawn.alias("s"))
+            .select("doc_id", F.size("s.ids").cast("long").alias("n_pieces"), F.col("s.ids").alias("piece_ids"),
+                    "s.lossless"))

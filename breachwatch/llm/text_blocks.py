@@ -86,6 +86,12 @@ class TextBlock:
         """The text that holds each byte position."""
         return np.searchsorted(self.offsets, positions, side="right") - 1
 
+    def same_texts(self, other: TextBlock) -> list[bool]:
+        """Whether each text equals the one at its place in another block."""
+        mine, theirs = self.data.tobytes(), other.data.tobytes()
+        a, b = self.offsets.tolist(), other.offsets.tolist()
+        return [mine[a[i]:a[i + 1]] == theirs[b[i]:b[i + 1]] for i in range(len(self))]
+
     def per_text(self, flags: np.ndarray) -> np.ndarray:
         """Number of set flags (one a byte) in each text."""
         return sums_between(flags, self.offsets[:-1], self.offsets[1:])

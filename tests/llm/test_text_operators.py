@@ -121,9 +121,11 @@ def test_sampled_pieces_are_reproducible_and_lossless(spark):
     vocabulary = piece_lattice.read_vocabulary(piece_lattice.default_model())
     docs = frame(spark, [*ODD, prose(1, 40), prose(1, 40)])
     sample = lambda parts: docs.repartition(parts).select(
-        "doc_id", "text", piece_lattice.sampled_pieces("doc_id", "text", vocabulary, 0.3).alias("ids"))
+        "doc_id", "text", piece_lattice.sampled_pieces("doc_id", "text", vocabulary, 0.3).alias("s")).select(
+        "doc_id", "text", "s.ids", "s.lossless")
     first, second = ({r.doc_id: r.ids for r in sample(n).collect()} for n in (1, 3))
     assert first == second and first[len(ODD)] != first[len(ODD) + 1]
+    assert all(r.lossless for r in sample(2).collect())
     back = sample(2).select("text", piece_lattice.decoded_text("ids", vocabulary).alias("back")).collect()
     assert all(r.back == (r.text or "") for r in back)
 
