@@ -8,7 +8,9 @@ meet in a short prefix of that order, which is what gets indexed:
 * frequent shingles, which single-handed would bring together everything that
   quotes the same passage, are dealt into small classes, and only pairs within
   a class are signatures.  The first shingle of a class yields no signature, so
-  the prefix is extended until enough signatures are covered.
+  the prefix is extended until enough signatures are covered.  Small sets are
+  too short for pairs and use single shingles only; sets just above that size
+  have both kinds, the single ones for small partners alone.
 
 Every signature also carries how many of the document's shingles come before
 it without a match, which bounds the size of a possible partner.  Documents
@@ -171,8 +173,11 @@ def signatures(block: TextBlock, rank_of: np.ndarray, rule: JoinRule) -> dict[st
     combined[owner[inside & (rank > 0)]] = True
     combined &= sizes >= SMALL_SET
     plain = inside & ~combined[owner]
-    owners, keys = [owner[plain]], [shingles[plain]]
-    reach = [rule.reach(size[plain], position[plain])]
+    # Small sets have no pairs, so larger sets that can be similar to one offer it their frequent shingles singly as well.
+    beside = inside & combined[owner] & (rank > 0) & (rule.least_size(size) < SMALL_SET)
+    owners, keys = [owner[plain], owner[beside]], [shingles[plain], shingles[beside]]
+    reach = [rule.reach(size[plain], position[plain]),
+             np.minimum(rule.reach(size[beside], position[beside]), SMALL_SET - 1)]
     for text in np.flatnonzero(combined):
         own = slice(starts[text], starts[text] + sizes[text])
         total = int(sizes[text])

@@ -64,6 +64,18 @@ def test_join_finds_every_link_among_many_near_copies(spark, width, percent):
     assert {r.doc_id: r.component_id for r in got} == dict(enumerate(brute_components(texts, width, percent)))
 
 
+@pytest.mark.parametrize("width,percent", [(4, 85), (5, 80)])
+def test_join_links_large_groups_on_both_sides_of_the_small_size(spark, width, percent):
+    small, texts = ngram_join.SMALL_SET, []
+    for seed, (low, high) in enumerate([(small - 1, small), (small - 4, small), (small - 1, small + 4), (small - 3, small + 2)]):
+        words = prose(40 + seed, 60).split()
+        for shingles in (low, high):
+            texts += [" ".join(words[:shingles + width - 1])] * 30
+    got = ngram_join.similar_documents(frame(spark, texts), ngram_join.JoinRule(width, percent)).collect()
+    expected = dict(enumerate(brute_components(texts, width, percent)))
+    assert {r.doc_id: r.component_id for r in got} == expected and len(set(expected.values())) == 4
+
+
 def test_winnowing_keeps_rightmost_minima_and_finds_shared_runs(spark):
     shared = prose(4, winnowing.GRAM + winnowing.WINDOW - 1)
     texts = [*ODD, f"{prose(5, 30)} {shared} {prose(6, 9)}", f"{prose(7, 12)} {shared} {prose(8, 30)}", "same " * 40]
