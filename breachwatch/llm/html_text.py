@@ -5,7 +5,8 @@ its ancestors, in full to the parent and halved at each further level.  A
 container's points are then discounted by its link density.  The best container
 is the article; its siblings stay when they score well themselves or read like
 text.  Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
-reader comments never take part.
+reader comments take no part, unless what looks like one of them turns out to
+hold the page's largest article or, on pages without articles, most of its text.
 """
 
 from __future__ import annotations
@@ -30,22 +31,29 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     ul""".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLES = frozenset(("article", "main"))
-#: Words in a class or id that mark page furniture.
+#: Whole class names and ids that mark page furniture.
 FURNITURE = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie
     cookies disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notices pager
     pagination popup promo recommended related replies search share sharing sidebar signup social sponsor sponsored
-    subscribe toolbar widget""".split())
+    subscribe toolbar widget ad-container comment-list comments-area cookie-banner cookie-notice main-nav main-navigation
+    page-footer page-header related-articles related-posts share-buttons site-footer site-header site-nav social-links
+    """.split())
+#: Furniture that can hold most of a page's text and is still not its main text.
+REMARKS = frozenset("comment comments comment-list comments-area disqus replies".split())
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu".split())
 
 
 class Node:
     """An element that can hold text, with the points and characters below it."""
 
-    __slots__ = ("tag", "parent", "points", "chars", "link_chars", "dropped")
+    __slots__ = ("tag", "parent", "start", "points", "chars", "link_chars", "plain", "dropped", "article", "remarks")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
-        self.points, self.chars, self.link_chars = 0.0, 0, 0
+    def __init__(self, tag: str, parent: Node | None, furniture: bool = False, remarks: bool = False):
+        self.tag, self.parent, self.start, self.remarks = tag, parent, 0, remarks
+        self.points, self.chars, self.link_chars, self.plain = 0.0, 0, 0, 0
+        #: The outermost furniture and the outermost article around the text, itself included.
+        self.dropped: Node | None = parent and parent.dropped or (self if furniture else None)
+        self.article: Node | None = parent and parent.article or (self if tag in ARTICLES else None)
 
     def lineage(self) -> Iterator[Node]:
         node = self
@@ -57,23 +65,68 @@ class Node:
         return self.points * (1 - self.link_chars / self.chars) if self.chars else 0.0
 
 
+def attributes_of(attributes: str) -> dict[str, str]:
+    return {(m[1] or m[5]).lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
+
+
+def names_of(values: dict[str, str]) -> set[str]:
+    """Class names and id, in lower case and with hyphens for underscores."""
+    return set(f"{values.get('class', '')} {values.get('id', '')}".lower().replace("_", "-").split())
+
+
 def is_furniture(tag: str, attributes: str, within_article: bool) -> bool:
     """Whether an element starts a part of the page that is not its main text."""
     if tag in ASIDE or (tag == "header" and not within_article):
         return True
     if not attributes.strip():
         return False
-    values = {(m[1] or m[5]).lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
-    names = set(re.split(r"[^a-z]+", f"{values.get('class', '')} {values.get('id', '')}".lower()))
-    return (bool(names & FURNITURE) and tag not in ("html", "body", *ARTICLES) or values.get("role", "").lower() in ROLES
+    values = attributes_of(attributes)
+    names = names_of(values) & FURNITURE
+    if within_article:
+        names -= {"header"}
+    return (bool(names) and tag not in ("html", "body", *ARTICLES) or values.get("role", "").lower() in ROLES
             or "hidden" in values or values.get("aria-hidden") == "true"
             or "display:none" in values.get("style", "").replace(" ", "").lower())
 
 
+def wrongly_dropped(articles: list[Node], dropped: list[Node], total: int) -> Node | None:
+    """The dropped element around the largest article, or one with most of that article's (else the page's) plain text."""
+    largest = max((a for a in articles if a.plain), key=lambda a: a.plain, default=None)
+    if largest and largest.dropped:
+        return largest.dropped
+    whole = largest.plain if largest else total
+    return next((d for d in dropped if d.article is largest and 2 * d.plain > whole and not d.remarks
+                 and (d.tag in ("form", "head") or d.tag not in ASIDE)), None)
+
+
 def text_blocks_of(html: str) -> list[tuple[Node, str, int]]:
     """The page's blocks of text in order: their element, text, and characters inside links."""
-    node = Node("html", None, False)
+    spared: set[int] = set()
+    while True:
+        blocks, wrong = read_page(html, spared)
+        if not wrong:
+            return blocks
+        spared.add(wrong.start)
+
+
+def read_page(html: str, spared: set[int]) -> tuple[list[tuple[Node, str, int]], Node | None]:
+    """The blocks outside furniture, and an element that was wrongly taken for furniture.
+
+    Elements that start at a ``spared`` position are never taken for it.
+    """
+    node = Node("html", None)
     blocks, pieces, linked, links, at, size = [], [], 0, 0, 0, len(html)
+    articles, dropped, total = [], [], 0
+
+    def inside(furniture: bool) -> Node:
+        remarks = furniture and bool(names_of(attributes_of(found[3])) & REMARKS)
+        new = Node(tag, node, furniture, remarks)
+        if new.article is new:
+            articles.append(new)
+        if new.dropped is new:
+            new.start = found.start()
+            dropped.append(new)
+        return new
 
     def flush() -> None:
         nonlocal linked
@@ -86,6 +139,11 @@ def text_blocks_of(html: str) -> list[tuple[Node, str, int]]:
     while at < size:
         found = MARKUP.search(html, at)
         text = html[at:found.start() if found else size]
+        if text and not links:
+            plain = len(text.strip())
+            total += plain
+            for whole in {node.article, node.dropped} - {None}:
+                whole.plain += plain
         if text and not node.dropped:
             pieces.append(text)
             linked += len(text) if links else 0
@@ -125,14 +183,14 @@ def text_blocks_of(html: str) -> list[tuple[Node, str, int]]:
                     open_tags = [n.tag for n in node.lineage()]
             if tag == "hr":
                 continue
-            article = any(n.tag in ARTICLES for n in node.lineage())
-            node = Node(tag, node, node.dropped or is_furniture(tag, found[3], article))
-        elif not node.dropped and is_furniture(tag, found[3], True):
-            node = Node(tag, node, True)
+            node = inside(not node.dropped and found.start() not in spared
+                          and is_furniture(tag, found[3], node.article is not None))
+        elif not node.dropped and found.start() not in spared and is_furniture(tag, found[3], True):
+            node = inside(True)
         elif node.dropped and tag == node.tag:
-            node = Node(tag, node, True)
+            node = inside(False)
     flush()
-    return blocks
+    return blocks, wrongly_dropped(articles, dropped, total)
 
 
 def main_text(html: str | None) -> str:

@@ -150,6 +150,16 @@ def test_html_keeps_the_article_only():
     assert html_text.main_text(None) == html_text.main_text("") == ""
 
 
+def test_html_keeps_articles_inside_what_looks_like_furniture():
+    story = "Seven boats carry salt, stone and light under the green morning river."
+    article = f'<article><div class="article-header"><h1>Salt</h1></div><p>{story}</p></article>'
+    remarks = f'<div id="comments"><article><p>Nice.</p></article><p>{"So long, so true. " * 30}</p></div>'
+    for name in ("content-sidebar-wrap", "has-sidebar", "sidebar", "widget"):
+        for inner in (article, article.replace("article>", "div>")):
+            page = f'<body><nav><a href="/">Home</a></nav><form class="x"><div class="{name}">{inner}</div></form>{remarks * (inner == article)}'
+            assert html_text.main_text(page) == f"Salt\n\n{story}", (name, page)
+
+
 def test_additive_model_learns_an_interaction():
     rng = np.random.default_rng(3)
     rows = rng.random((4000, 3))
