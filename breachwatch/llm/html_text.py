@@ -2,9 +2,10 @@
 
 Every paragraph earns points for its length and its commas and passes them to
 its ancestors, in full to the parent and halved at each further level.  A
-container's points are then discounted by its link density.  The best container
-is the article; its siblings stay when they score well themselves or read like
-text.  Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
+container's points are then discounted by its link density.  If the best one
+lies in an article element, that is the article.  Otherwise the innermost element
+with most of the page's text is, and every part beside or above it that is not
+mostly links stays, however short.  Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
 reader comments take no part, unless what looks like one of them turns out to
 hold the page's largest article or, on pages without articles, most of its text.
 """
@@ -12,6 +13,7 @@ hold the page's largest article or, on pages without articles, most of its text.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -31,6 +33,9 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     ul""".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLES = frozenset(("article", "main"))
+PROSE = HEADINGS | {"p"}
+#: Share of a part's characters in links up to which it is text and not a menu.
+MOST_LINKED = 0.25
 #: Whole class names and ids that mark page furniture.
 FURNITURE = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie
     cookies disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notices pager
@@ -210,17 +215,26 @@ def main_text(html: str | None) -> str:
         return "\n\n".join(text for _, text, _ in blocks)
     best = max(held, key=Node.score)
     best = next((above for above in best.lineage() if above.tag in ARTICLES), best)
-    least = max(10.0, best.score() / 5)
+    if best.tag in ARTICLES:
+        least = max(10.0, best.score() / 5)
+        return "\n\n".join(text for node, text, _ in blocks if any(
+            n is best or n.tag in ARTICLES and n.score() >= least for n in node.lineage()))
+    plain: dict[Node, float] = defaultdict(float)
+    for node, text, linked in blocks:
+        for above in node.lineage():
+            plain[above] += len(text) - linked
+    # Of the elements with most of the text, the innermost one has the longest lineage.
+    page = max(plain.values())
+    container = max((n for n in plain if 2 * plain[n] > page), key=lambda n: sum(1 for _ in n.lineage()), default=best)
+    around = set(container.lineage())
 
     def stays(node: Node, text: str, linked: int) -> bool:
         line = list(node.lineage())
-        if best in line:
+        if container in line or node.tag == "h1" or linked <= MOST_LINKED * len(text) and node.tag in PROSE:
             return True
-        if best.tag in ARTICLES or best.parent not in line:
-            return best.tag in ARTICLES and any(n.tag in ARTICLES and n.score() >= least for n in line)
-        sibling = line[line.index(best.parent) - 1] if line[0] is not best.parent else node
-        prose = sibling.tag in HEADINGS or sibling.tag == "p" and linked < len(text) / 4
-        return prose or sibling.score() >= least
+        branch = next((below for below, above in zip(line, line[1:]) if above in around and below not in around), None)
+        chars, link_chars = (branch.chars, branch.link_chars) if branch else (len(text), linked)
+        return link_chars <= MOST_LINKED * chars
 
     return "\n\n".join(text for node, text, linked in blocks if stays(node, text, linked))
 

@@ -160,6 +160,14 @@ def test_html_keeps_articles_inside_what_looks_like_furniture():
             assert html_text.main_text(page) == f"Salt\n\n{story}", (name, page)
 
 
+def test_html_keeps_short_sections_titles_and_introductions_without_article_element():
+    long, short = "Boats carry salt, stone, light and green glass. " * 12, "A short part of the story."
+    menu = "<div><ul>" + '<li><a href="/x">Somewhere else</a></li>' * 9 + "</ul></div>"
+    page = (f"<body>{menu}<div><h1>Salt</h1><div>{short}</div><div><section><p>{long}</p><p>{long}</p></section>"
+            f"<section><p>{short}</p></section><div><div>{short}</div></div></div></div>{menu}")
+    assert html_text.main_text(page).split("\n\n") == ["Salt", short, long.strip(), long.strip(), short, short]
+
+
 def test_additive_model_learns_an_interaction():
     rng = np.random.default_rng(3)
     rows = rng.random((4000, 3))
