@@ -15,10 +15,13 @@ runs, whose number depends on the capacity and not on the data.
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 import zlib
 from collections import defaultdict, deque
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -43,14 +46,18 @@ class SegmentTokenizer:
     The tokenizer never merges across the start of a run of white space, so a
     text's ids are those of its segments.  Texts with white space outside
     ASCII, which the tokenizer treats as such and the segments do not, are
-    encoded whole.
+    encoded whole.  So are texts that contain one of the ``added`` tokens, which
+    has an id of its own wherever it stands.
     """
 
-    def __init__(self, rank_lines: bytes):
+    def __init__(self, rank_lines: bytes, added: dict[str, int] | None = None):
         from tiktoken import Encoding
 
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
-        self.encode = Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        encoding = Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added or {})
+        self.encode = encoding.encode_ordinary
+        self.encode_whole = partial(encoding.encode, allowed_special="all")
+        self.added = re.compile(b"|".join(re.escape(token.encode()) for token in added)) if added else None
         self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.token_bytes[list(ranks.values())] = [len(token) for token in ranks]
         self.cache = SegmentCache()
@@ -88,10 +95,12 @@ class SegmentTokenizer:
         ids = self.ids[gather_runs(self.starts[slots], lengths)]
         bounds = np.concatenate(([0], np.cumsum(lengths)))[np.searchsorted(starts, block.offsets)]
         odd = set(block.owner(wide_spaces(block.data)).tolist())
+        if self.added:
+            odd.update(block.owner(np.array([m.start() for m in self.added.finditer(block.data)], np.int64)).tolist())
         for text in range(len(block)):
             if text in odd:
                 whole = block.data[block.offsets[text]:block.offsets[text + 1]].tobytes().decode()
-                yield np.array(self.encode(whole), np.uint32)
+                yield np.array(self.encode_whole(whole), np.uint32)
             else:
                 yield ids[bounds[text]:bounds[text + 1]]
 
@@ -107,14 +116,24 @@ def wide_spaces(data: np.ndarray) -> np.ndarray:
         | ((one == 0xE2) & (two == 0x81) & (three == 0x9F)) | ((one == 0xE3) & (two == 0x80) & (three == 0x80)))
 
 
-_tokenizers: dict[int, SegmentTokenizer] = {}
+def added_tokens(tokenizer_file: str) -> dict[str, int]:
+    """Tokens with an id of their own, from the vocabulary's JSON file beside its rank file."""
+    with open(os.path.splitext(tokenizer_file)[0] + ".json", encoding="utf-8") as file:
+        tokens = json.load(file)["added_tokens"]
+    for token in tokens:
+        if token["single_word"] or token["lstrip"] or token["rstrip"]:
+            raise ValueError(f"added token {token['content']!r} depends on the text around it, which is not supported")
+    return {token["content"]: token["id"] for token in tokens}
 
 
-def tokenizer_for(rank_lines: bytes) -> SegmentTokenizer:
-    """This worker's tokenizer for a rank file; it keeps its cache from task to task."""
-    key = zlib.crc32(rank_lines)
+_tokenizers: dict[tuple, SegmentTokenizer] = {}
+
+
+def tokenizer_for(rank_lines: bytes, added: dict[str, int]) -> SegmentTokenizer:
+    """This worker's tokenizer for a vocabulary; it keeps its cache from task to task."""
+    key = zlib.crc32(rank_lines), *added.items()
     if key not in _tokenizers:
-        _tokenizers[key] = SegmentTokenizer(rank_lines)
+        _tokenizers[key] = SegmentTokenizer(rank_lines, added)
     return _tokenizers[key]
 
 
@@ -125,14 +144,15 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACI
     id, so a NULL or empty text is one piece of one id.  Of a longer document
     only the first piece may be shorter than ``capacity``.  ``part`` and
     ``nth`` number the pieces of one length within a task.  The driver reads
-    the tokenizer's file and sends its content to the workers.
+    the tokenizer's files and sends their content to the workers.
     """
     with open(tokenizer_file, "rb") as file:
         rank_lines = file.read()
+    added = added_tokens(tokenizer_file)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part = tokenizer_for(rank_lines), TaskContext.get().partitionId()
+        tokenizer, part = tokenizer_for(rank_lines, added), TaskContext.get().partitionId()
         met = np.zeros(capacity + 1, np.int64)
         for batch in batches:
             row = 0

@@ -107,6 +107,21 @@ def test_segment_ids_equal_those_of_the_whole_text():
     assert got == [tokenizer.encode(t) for t in texts]
 
 
+def test_segment_ids_equal_those_of_the_tokenizers_library():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    from breachwatch.llm.text_blocks import text_blocks
+    file = packing.default_tokenizer()
+    with open(file, "rb") as ranks:
+        tokenizer = packing.tokenizer_for(ranks.read(), packing.added_tokens(file))
+    library = Tokenizer.from_file(file.replace(".tiktoken", ".json"))
+    end = "<|endoftext|>"
+    texts = [t or "" for t in ODD] + [end, f"a{end}{end} b", f"  {end}  \n{end}x", "<|endof", "text|>", prose(3, 50), "tail  \n", "a\u00a0 b"]
+    got = [ids.tolist() for block in text_blocks(pa.array(texts)) for ids in tokenizer.block_ids(block)]
+    assert got == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_boilerplate_goes_and_copied_documents_stay(spark):
     notice = "This line is printed on every site."
     copied = "\n".join(prose(70 + i, 12) for i in range(5))
