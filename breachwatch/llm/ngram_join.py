@@ -319,9 +319,14 @@ def similar_documents(docs: DataFrame, rule: JoinRule = JoinRule()) -> DataFrame
 
 
 def keep_one_of_each_group(docs: DataFrame, rule: JoinRule = JoinRule()) -> DataFrame:
-    """The document with the smallest id of every similarity component, all its columns kept."""
+    """The document with the smallest id of every similarity component, all its columns kept.
+
+    Of several rows with that id one stays.  Rows without an id cannot be
+    told apart by it, so all of them stay.
+    """
     firsts = similar_documents(docs, rule).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
+    kept = docs.join(firsts.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(docs.where("doc_id is null")).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,6 +76,13 @@ def test_join_links_large_groups_on_both_sides_of_the_small_size(spark, width, p
     assert {r.doc_id: r.component_id for r in got} == expected and len(set(expected.values())) == 4
 
 
+def test_one_row_stays_of_each_group_and_every_row_without_id(spark):
+    one, other = prose(20, 60), prose(21, 60)
+    rows = [(1, one), (1, one), (2, one), (3, other), (3, other), (None, one), (None, prose(22, 60))]
+    kept = ngram_join.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, one), (3, other), (0, one), (0, rows[-1][1])])
+
+
 def test_winnowing_keeps_rightmost_minima_and_finds_shared_runs(spark):
     shared = prose(4, winnowing.GRAM + winnowing.WINDOW - 1)
     texts = [*ODD, f"{prose(5, 30)} {shared} {prose(6, 9)}", f"{prose(7, 12)} {shared} {prose(8, 30)}", "same " * 40]
