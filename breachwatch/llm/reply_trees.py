@@ -99,15 +99,19 @@ def formatted_branches(messages: DataFrame, replies: DataFrame, per_tree: int =
     should learn to write, which are the escaped texts of the role ``learned``.
     Rows without a conversation id are left out, an empty table gives no rows.
     """
-    said = messages.select("conv_id", "message_id", F.coalesce("role", F.lit("")).alias("role"),
-                           F.coalesce("text", F.lit("")).alias("text"))
-    turns = F.sort_array(F.collect_list(F.struct("depth", "role", "text")))
+    said = messages.select("conv_id", "message_id", F.struct(
+        F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("said"))
+    # Texts and places are dealt by conversation together, so each text is shuffled once.
+    rows = said.unionByName(branch_messages(replies, per_tree), allowMissingColumns=True).repartition("conv_id")
+    same = Window.partitionBy("conv_id", "message_id")
+    placed = (rows.withColumn("said", F.first("said", ignorenulls=True).over(same))
+              .withColumn("times", F.count_if(F.col("branch").isNull()).over(same).cast("int")).where("branch is not null"))
+    turns = F.sort_array(F.collect_list(F.struct("depth", "times", "said")))
     segment = lambda text, loss: F.struct(text.alias("text"), loss.alias("loss"))
-    segments = F.flatten(F.transform("turns", lambda t: F.array(
-        segment(F.concat(F.lit(START), F.url_encode(t["role"]), F.lit("\n")), F.lit(False)),
-        segment(escaped(t["text"]), t["role"] == learned), segment(F.lit(END), F.lit(False)))))
-    return (said.join(branch_messages(replies, per_tree), ["conv_id", "message_id"])
-            .groupBy("conv_id", "branch").agg(turns.alias("turns"))
+    segments = F.flatten(F.transform("turns", lambda t: F.flatten(F.array_repeat(F.array(
+        segment(F.concat(F.lit(START), F.url_encode(t["said"]["role"]), F.lit("\n")), F.lit(False)),
+        segment(escaped(t["said"]["text"]), t["said"]["role"] == learned), segment(F.lit(END), F.lit(False))), t["times"]))))
+    return (placed.groupBy("conv_id", "branch").agg(turns.alias("turns"))
             .select("conv_id", "branch", segments.alias("segments"))
             .select("conv_id", "branch", F.array_join("segments.text", "").alias("text"), "segments"))
 
