@@ -47,9 +47,16 @@ def object_member_count(body: Column | str) -> Column:
 
 
 def is_json(body: Column | str) -> Column:
-    """True when the text is exactly one JSON document of any kind: nothing behind it, no single quotes."""
-    wrapped = F.from_json(F.concat(F.lit("["), col_(body), F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
-    return F.coalesce(F.size(wrapped) == 1, F.lit(False))
+    """True when the text is exactly one JSON document of any kind.
+
+    The text is read as the only element of an array and as the value of an
+    object's only field: what closes one of the two early does not close the
+    other.  Single quotes and numbers such as ``NaN`` are not JSON.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    element = F.from_json(F.concat(F.lit("["), col_(body), F.lit("]")), "array<string>", strict)
+    fields = F.from_json(F.concat(F.lit('{"v":'), col_(body), F.lit("}")), "map<string,string>", strict)
+    return F.coalesce((F.size(element) == 1) & (F.size(fields) == 1), F.lit(False))
 
 
 def parse_response(body: Column | str) -> Column:

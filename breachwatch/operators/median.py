@@ -24,9 +24,12 @@ _LOW_BITS = 16
 _LOW_MASK = (1 << _LOW_BITS) - 1
 
 
-def grouped_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median") -> DataFrame:
+def grouped_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median",
+                   weight: str | None = None) -> DataFrame:
     """Exact median of a whole-number column per group, as a decimal.
 
+    ``weight`` names a whole-number column that says how often a row counts.
+
     NULLs are skipped; an even count averages the two middle values.  Groups
     whose values are all NULL are absent from the result (left-join it onto
     the group table to get NULL there).
@@ -40,10 +43,12 @@ def grouped_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "m
     """
     keys = list(keys)
     v = F.col(value).cast("long")
+    times = F.sum("_w")
     rows = df.where(F.col(value).isNotNull()).select(
-        *keys, F.shiftright(v, _LOW_BITS).alias("_hi"), v.bitwiseAND(F.lit(_LOW_MASK).cast("long")).alias("_lo"))
+        *keys, F.shiftright(v, _LOW_BITS).alias("_hi"), v.bitwiseAND(F.lit(_LOW_MASK).cast("long")).alias("_lo"),
+        (F.col(weight) if weight else F.lit(1)).cast("long").alias("_w"))
 
-    high = rows.groupBy(*keys, "_hi").agg(F.count(F.lit(1)).alias("_c"))
+    high = rows.groupBy(*keys, "_hi").agg(times.alias("_c"))
     by_group = Window.partitionBy(*keys)
     running = by_group.orderBy("_hi").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     walked = (high.withColumn("_cum", F.sum("_c").over(running))
@@ -57,7 +62,7 @@ def grouped_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "m
         lambda t: (t["_k"] >= 1) & (t["_k"] <= F.col("_c")))))
 
     low = (join_keys(rows, targets, [*keys, "_hi"])
-           .groupBy(*keys, "_t", "_k", "_hi", "_lo").agg(F.count(F.lit(1)).alias("_c")))
+           .groupBy(*keys, "_t", "_k", "_hi", "_lo").agg(times.alias("_c")))
     running_low = Window.partitionBy(*keys, "_t").orderBy("_lo").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     picked = (low.withColumn("_cum", F.sum("_c").over(running_low))

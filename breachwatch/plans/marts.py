@@ -27,9 +27,6 @@ from breachwatch.plans.staging import stage_breaches, stage_kev
 from breachwatch.session import DEFAULT_AS_OF, DEFAULT_NOW, job_workspace
 from breachwatch.sources.tables import TableStore, load, published
 
-METRIC_COLUMNS = ("breach_count", "ransomware_count", "ransomware_share", "median_records",
-                  "mega_breach_rate")
-
 
 def monthly_breach_metrics(staged: DataFrame, group_col: str) -> DataFrame:
     """Metrics per (month, group) over staged breaches; empty groups are absent.

@@ -141,9 +141,11 @@ def _as_text(c: str) -> F.Column:
     return F.col(c).cast("string") if c == "ransomware_flag" else F.col(c)
 
 
-def fit_preprocessing(train: DataFrame) -> Preprocessing:
+def fit_preprocessing(train: DataFrame, weight: str | None = None) -> Preprocessing:
     """Modes (ties to the smallest text), exact medians and sorted category lists.
 
+    ``weight`` names a column that says how often a row counts.
+
     One aggregation counts every category value of the three categorical
     features (the counts are the fitted vocabulary, one row per category);
     the mode and the sorted slot list both come from it.  The numeric features take one value per spine month, so their exact
@@ -151,13 +153,14 @@ def fit_preprocessing(train: DataFrame) -> Preprocessing:
     """
     modes: dict[str, str | None] = {}
     categories: dict[str, list[str]] = {}
-    values = train.select(F.explode(F.array(*[
+    times = F.col(weight) if weight else F.lit(1)
+    values = train.select(times.alias("times"), F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), _as_text(c).alias("v")) for c in CATEGORICAL])).alias("x"))
     counts, row = concurrently(
         lambda: (values.where(F.col("x.v").isNotNull())
                  .groupBy(F.col("x.feature").alias("feature"), F.col("x.v").alias("v"))
-                 .agg(F.count(F.lit(1)).alias("n")).collect()),
-        lambda: train.agg(*[F.median(c).alias(c) for c in NUMERIC]).first())
+                 .agg(F.sum("times").alias("n")).collect()),
+        lambda: train.agg(*[F.percentile(c, 0.5, times).alias(c) for c in NUMERIC]).first())
     for c in CATEGORICAL:
         mine = [(r["v"], r["n"]) for r in counts if r["feature"] == c]
         categories[c] = sorted((v for v, _ in mine), key=lambda s: s.encode("utf-8"))
@@ -254,9 +257,12 @@ def _newton_pass(compact: DataFrame, w: list[float]) -> tuple[float, "object", "
     return total, grad, hess
 
 
-def fit_classifier(train: DataFrame, max_iter: int = 100, tol: float = 1e-6) -> FittedClassifier:
+def fit_classifier(train: DataFrame, max_iter: int = 100, tol: float = 1e-6,
+                   weight: str | None = None) -> FittedClassifier:
     """Fill, encode and fit ``min 0.5|w|^2 + C * sum(log(1 + exp(-s (w.x + b))))``, ``C = 1``.
 
+    ``weight`` names a column that says how often a row counts.
+
     The intercept is not penalised and the features are not scaled.  The fit
     is Newton's method: every pass is one Spark aggregation of the loss,
     gradient and Hessian, solved on the driver (a square matrix of side
@@ -273,8 +279,8 @@ def fit_classifier(train: DataFrame, max_iter: int = 100, tol: float = 1e-6) ->
 
     raw = [*CATEGORICAL, *NUMERIC, LABEL]
     prep, grouped = concurrently(
-        lambda: fit_preprocessing(train),
-        lambda: materialize(train.groupBy(*raw).agg(F.count(F.lit(1)).cast("double").alias("_weight"))
+        lambda: fit_preprocessing(train, weight),
+        lambda: materialize(train.groupBy(*raw).agg(F.sum(weight or F.lit(1)).cast("double").alias("_weight"))
                             .withColumn("_label", F.col(LABEL).cast("double")), "weighted-rows"))
     statement, cols = preprocessing_statement(prep)
     encoded = SQLTransformer(statement=statement).transform(grouped)
@@ -332,15 +338,20 @@ def score(model: PipelineModel, rows: DataFrame, threshold: float = THRESHOLD) -
             .withColumn("predicted", (F.col("p_high_impact") >= threshold).cast("int")))
 
 
-def exact_auc(scores: DataFrame, label: str = LABEL, score_col: str = "p_high_impact") -> DataFrame:
+def exact_auc(scores: DataFrame, label: str = LABEL, score_col: str = "p_high_impact",
+              weight: str | None = None) -> DataFrame:
     """One row: exact ROC AUC (ties count one half), positives and negatives.
 
+    ``weight`` names a column that says how often a row counts.
+
     Counts are taken per distinct score; the negatives below each score are a
     running sum over a 65,536-bucket histogram of scores plus a running sum
     inside the score's bucket, so no window holds the whole test set.
     """
+    times = F.col(weight) if weight else F.lit(1)
     per_score = (scores.groupBy(F.col(score_col).alias("_s"))
-                 .agg(F.count_if(F.col(label)).alias("_pos"), F.count_if(~F.col(label)).alias("_neg"))
+                 .agg(F.sum(F.when(F.col(label), times).otherwise(0)).alias("_pos"),
+                      F.sum(F.when(F.col(label), 0).otherwise(times)).alias("_neg"))
                  .withColumn("_b", F.floor(F.col("_s") * 65536).cast("long")))
     buckets = per_score.groupBy("_b").agg(F.sum("_neg").alias("_bneg"))
     below_bucket = buckets.select("_b", F.coalesce(F.sum("_bneg").over(

@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 
 def refresh_pressure(store: TableStore, kev_store: DataFrame, entries: DataFrame, responses: DataFrame,
                      cve_store: DataFrame, as_of: dt.date, now: dt.datetime,
-                     limit: int | None = WORKLIST_LIMIT, feed_url: str = KEV_FEED_URL) -> dict[str, DataFrame]:
+                     limit: int | None = None, feed_url: str = KEV_FEED_URL) -> dict[str, DataFrame]:
     """Merge snapshots, stage, enrich from the staged catalog and rebuild the pressure mart."""
     spark = kev_store.sparkSession
     catalog = run_kev_ingest(store, kev_store, entries, feed_url).table
@@ -52,7 +52,7 @@ def kev_to_pressure(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAU
 
 
 def refresh_all(spark: SparkSession, store: TableStore, tables_dir: str, as_of: dt.date, now: dt.datetime,
-                limit: int | None = WORKLIST_LIMIT, n: int = 2000, k: int = 25) -> tuple[DataFrame, dict]:
+                limit: int | None = None, n: int = 2000, k: int = 25) -> tuple[DataFrame, dict]:
     """The whole refresh; returns the top risks and the training metrics."""
     def breach_side() -> DataFrame:
         return run_breach_ingest(store, load(spark, tables_dir, "breach_store"),

@@ -19,11 +19,6 @@ from breachwatch.operators.merge import latest_per_key
 from breachwatch.session import DEFAULT_NOW
 from breachwatch.sources.tables import load, published
 
-BREACH_STAGING_COLUMNS = ("event_id", "event_date", "industry", "breach_type", "records_affected",
-                          "location", "ransomware_flag", "mega_breach", "source_url", "updated_at")
-KEV_STAGING_COLUMNS = ("cve_id", "vendor_project", "product", "vulnerability_name", "date_added",
-                       "due_date", "known_ransomware_campaign_use", "notes", "source_url", "updated_at")
-
 
 def stage_breaches(breaches: DataFrame, now: dt.datetime, threshold: int = MEGA_BREACH_THRESHOLD) -> DataFrame:
     """Dated breach rows with defaults and flags; organization and description are dropped."""

@@ -74,11 +74,6 @@ def job_workspace(spark: SparkSession, job: str, run_id: str | None = None) -> s
     return f"{checkpoint_root(spark)}/breachwatch/{job}/{run}"
 
 
-def utc_now() -> dt.datetime:
-    """Current UTC time, read once per job and passed into transforms."""
-    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-
-
 def concurrently(*jobs):
     """Run independent Spark actions from threads and return their results in order.
 

@@ -13,8 +13,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-#: The raw tables the jobs receive.
-LANDED_TABLES = ("portal_lines", "breach_batches", "kev_entries", "nvd_responses")
+#: The tables that merges write to.
 STORED_TABLES = ("breach_store", "kev_store", "cve_store")
 
 
@@ -53,9 +52,17 @@ class TableStore:
         return sorted(found)
 
     def latest_path(self, name: str) -> str | None:
-        complete = [v for v, done in self._versions(name) if done]
+        complete = self.versions(name)
         return f"{self.root}/{name}/v{complete[-1]:08d}" if complete else None
 
+    def versions(self, name: str) -> list[int]:
+        """Numbers of the complete versions, oldest first."""
+        return [v for v, done in self._versions(name) if done]
+
+    def read_versions(self, name: str, versions: list[int]) -> DataFrame:
+        """The rows of several versions together."""
+        return self.spark.read.parquet(*[f"{self.root}/{name}/v{v:08d}" for v in versions])
+
     def exists(self, name: str) -> bool:
         return self.latest_path(name) is not None
 

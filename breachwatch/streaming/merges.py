@@ -5,14 +5,15 @@ files in a landing folder.  Each job reads the folder with Structured
 Streaming's file source and handles every micro-batch in ``foreachBatch``:
 
 * the micro-batch is reduced to one winning row per key (partial
-  aggregation, as in the batch merges);
-* it is merged into the current version of the state table with
-  :func:`merge_newer`, which keeps each stored row's landing order and only
-  lets a newer landing replace it - so a replayed micro-batch (a restart
-  after a stop between the write and the progress commit), a file landed
-  twice, or files arriving out of order all leave the same table;
+  aggregation, as in the batch merges) and those rows are published as a small
+  table of changes - no micro-batch rewrites the stored table;
+* when everything that has landed is read, all changes that the stored table
+  does not hold yet are merged into it at once with :func:`merge_newer`, which
+  keeps each stored row's landing order and only lets a newer landing replace
+  it.  A replayed micro-batch, a file landed twice, files arriving out of order
+  or a progress folder started afresh therefore all end in the same table;
 * the merged table is published as a new version, so a crash mid-write
-  leaves the previous version readable.
+  leaves the previous version readable, and the changes are merged by the next run.
 
 There is no watermark: rows about old events and late corrections must be
 applied whatever their event date, and a watermark would drop them.  State is
@@ -20,13 +21,11 @@ the merged table itself (a versioned Parquet table keyed like the stored one),
 not an in-memory state store, so it grows with the data without limit on
 executor memory.
 
-Progress lives in the query's checkpoint folder, so a restarted job neither
-skips nor reapplies input.  Marts kept current from a stream record the last
-micro-batch they applied; a micro-batch replayed after a stop between the
-state write and the mart update makes the mart rebuild from the merged state.  ``trigger(availableNow=True)`` processes what has
-landed and stops; a long-running deployment uses a processing-time trigger
-instead.  When the stream is done the published state equals the batch job
-over all landed input.
+A mart kept current from a stream records the version of the stored table it
+was made from.  If that is not the version before the merge, because an earlier
+run stopped in between, the mart is rebuilt from the merged table.
+``trigger(availableNow=True)`` processes what has landed and stops.  When the
+stream is done the published state equals the batch job over all landed input.
 """
 
 from __future__ import annotations
@@ -64,6 +63,44 @@ def run_file_stream(spark: SparkSession, landing: str, schema: T.StructType, che
     query.awaitTermination()
 
 
+def merge_landed(store: TableStore, table: str, keys: list[str], order: tuple[str, ...],
+                 on_merged: Callable[[int, DataFrame], None] | None = None, **merge: object) -> None:
+    """Merge the changes that micro-batches published and ``table`` does not hold yet, in one rewrite.
+
+    ``on_merged(version, changes)`` gets the table's version before the merge
+    and the winning changes, and runs before they count as merged; if it fails,
+    the next run merges them again, which changes nothing, and calls it again.
+    """
+    marker = f"{table}_merged"
+    merged_up_to = store.read(marker).first()[0] if store.exists(marker) else 0
+    landed = [v for v in store.versions(f"{table}_changes") if v > merged_up_to]
+    if not landed:
+        return
+    changes = latest_per_key(store.read_versions(f"{table}_changes", landed), keys, list(order))
+    before = store.versions(table)[-1]
+    store.publish(merge_newer(store.read(table), changes, keys, list(order), **merge), table)
+    if on_merged is not None:
+        on_merged(before, changes)
+    store.publish(store.spark.createDataFrame([(landed[-1],)], "version long"), marker)
+
+
+def keep_current(store: TableStore, mart: str, state: str, before: int, update: Callable[[DataFrame, DataFrame], DataFrame],
+                 rebuild: Callable[[DataFrame], DataFrame]) -> None:
+    """Publish ``mart`` for the newest version of ``state``.
+
+    ``update(old, new)`` makes it from the published mart if that belongs to the
+    version ``before`` the merge; else ``rebuild(new)`` makes it from scratch.
+    """
+    marker, new = f"{mart}_state", store.read(state)
+    known = store.exists(mart) and store.exists(marker) and store.read(marker).first()[0] == before
+    store.publish(update(store.read_versions(state, [before]), new) if known else rebuild(new), mart)
+    _mark_mart(store, mart, state)
+
+
+def _mark_mart(store: TableStore, mart: str, state: str) -> None:
+    store.publish(store.spark.createDataFrame([(store.versions(state)[-1],)], "version long"), f"{mart}_state")
+
+
 # --- breach batches ----------------------------------------------------------------------------
 
 
@@ -81,116 +118,60 @@ def breach_batch_updates(batch: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["event_id"], list(BREACH_ORDER))
 
 
-def merge_breach_batch(state: DataFrame, batch: DataFrame) -> DataFrame:
-    return merge_newer(state, breach_batch_updates(batch), ["event_id"], list(BREACH_ORDER),
-                       keep_from_target=["ingested_at"], insert_values={"ingested_at": F.col("loaded_at")})
-
-
 def stream_breach_batches(spark: SparkSession, landing: str, schema: T.StructType, base: DataFrame,
                           store: TableStore, checkpoint: str,
-                          on_merged: Callable[[DataFrame, DataFrame, DataFrame, int], None] | None = None) -> DataFrame:
+                          on_merged: Callable[[int, DataFrame], None] | None = None) -> DataFrame:
     """Merge landed breach batches into the stored table as they arrive; returns the final table.
 
-    ``on_merged(before, after, batch, epoch)`` runs after each published
-    merge, for marts kept current from the same stream.
+    ``on_merged`` is for marts kept current from the same stream, see :func:`merge_landed`.
     """
     _breach_state(store, base)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        before = store.read("breach_state")
-        fresh = _applied_epoch(store, "breach_state", checkpoint) < epoch
-        if fresh:
-            set_aside = batch.where(~nonblank("event_id")).count()
-            after = store.publish(merge_breach_batch(before, batch), "breach_state")
-            _mark_applied(store, "breach_state", epoch, checkpoint)
-            log.info("breach stream epoch %d: %d rows set aside", epoch, set_aside)
-        else:
-            after = before
-        if on_merged is not None:
-            on_merged(before, after, batch, epoch if fresh else None)
+        log.info("breach stream epoch %d: %d rows set aside", epoch, batch.where(~nonblank("event_id")).count())
+        store.publish(breach_batch_updates(batch), "breach_state_changes")
 
     run_file_stream(spark, landing, schema, checkpoint, handle)
+    merge_landed(store, "breach_state", ["event_id"], BREACH_ORDER, on_merged, keep_from_target=["ingested_at"],
+                 insert_values={"ingested_at": F.col("loaded_at")})
     return store.read("breach_state").select(*BREACH_COLUMNS)
 
 
-def _applied_epoch(store: TableStore, table: str, progress: str) -> int:
-    """Last micro-batch applied to a stream's state or mart (-1 before any).
-
-    Micro-batches are numbered per progress folder, so numbers from another
-    folder say nothing; merging rows again that another run merged changes nothing.
-    """
-    epoch, of = _last_applied(store, table)
-    return epoch if of == progress else -1
-
-
-def _last_applied(store: TableStore, table: str) -> tuple[int, str]:
-    """Number and progress folder of the last micro-batch applied."""
-    marker = f"{table}_applied"
-    return tuple(store.read(marker).select("epoch", "progress").first()) if store.exists(marker) else (-1, "")
-
-
-def _mark_applied(store: TableStore, table: str, epoch: int, progress: str) -> None:
-    store.publish(store.spark.createDataFrame([(epoch, progress)], "epoch long, progress string"), f"{table}_applied")
-
-
-def _keep_current(store: TableStore, mart: str, epoch: int | None, state: str,
-                  incremental: Callable[[], None], rebuild: Callable[[], None]) -> None:
-    """Apply one micro-batch to a mart exactly once.
-
-    ``epoch`` is the micro-batch just merged into the state, or ``None`` when
-    a restart replayed a micro-batch the state already holds.  The mart is
-    updated incrementally only from a fresh merge that directly follows the
-    mart's last update; otherwise the state before the merge is unknown and
-    the mart is rebuilt from the merged state.
-    """
-    current, progress = _last_applied(store, state)
-    last = _applied_epoch(store, mart, progress)
-    if last >= current:
-        return
-    if epoch is not None and last == epoch - 1:
-        incremental()
-    else:
-        rebuild()
-    _mark_applied(store, mart, current, progress)
-
-
 def _touched_groups(rows: DataFrame, ids: DataFrame) -> DataFrame:
     staged = stage_breaches(rows.join(ids, "event_id", "left_semi"), DEFAULT_NOW)
     return staged.select(month_start("event_date").alias("period_start"), "industry")
 
 
-def refresh_industry_metrics(store: TableStore, before: DataFrame, after: DataFrame, batch: DataFrame) -> None:
-    """Recompute the industry metrics of every (month, industry) a merge touched.
+def refresh_industry_metrics(metrics: DataFrame, before: DataFrame, after: DataFrame, ids: DataFrame) -> DataFrame:
+    """The industry metrics after a merge that changed the events ``ids``.
 
     Touched groups are those of the changed events before and after the
     merge, so a corrected row leaves its former group.  Only rows of touched
     groups are re-aggregated; other groups keep their published metrics.
     """
-    ids = batch.where(nonblank("event_id")).select("event_id").distinct()
     touched = _touched_groups(before, ids).unionByName(_touched_groups(after, ids)).distinct()
     keys = ["period_start", "industry"]
     staged = stage_breaches(after, DEFAULT_NOW)
     affected = (staged.withColumn("period_start", month_start("event_date"))
                 .join(touched, keys, "left_semi").drop("period_start"))
-    fresh = industry_metrics(affected)
-    kept = store.read("industry_time_metrics").join(touched, keys, "left_anti")
-    store.publish(kept.unionByName(fresh), "industry_time_metrics")
+    return metrics.join(touched, keys, "left_anti").unionByName(industry_metrics(affected))
 
 
 def stream_breach_metrics(spark: SparkSession, landing: str, schema: T.StructType, base: DataFrame,
                           store: TableStore, checkpoint: str) -> DataFrame:
     """Keep the industry metrics current while breach batches stream in."""
-    if not store.exists("industry_time_metrics"):
-        store.publish(industry_metrics(stage_breaches(base, DEFAULT_NOW)), "industry_time_metrics")
+    whole = lambda state: industry_metrics(stage_breaches(state.select(*BREACH_COLUMNS), DEFAULT_NOW))
+    mart = "industry_time_metrics"
+    if not store.exists(mart):
+        store.publish(whole(_breach_state(store, base)), mart)
+        _mark_mart(store, mart, "breach_state")
 
-    def on_merged(before, after, batch, epoch):
-        _keep_current(store, "industry_time_metrics", epoch, "breach_state",
-                      lambda: refresh_industry_metrics(store, before, after, batch),
-                      lambda: store.publish(industry_metrics(stage_breaches(after.select(*BREACH_COLUMNS),
-                                                                            DEFAULT_NOW)), "industry_time_metrics"))
+    def on_merged(before: int, changes: DataFrame) -> None:
+        keep_current(store, mart, "breach_state", before, lambda old, new: refresh_industry_metrics(
+            store.read(mart), old, new, changes.select("event_id")), whole)
 
     stream_breach_batches(spark, landing, schema, base, store, checkpoint, on_merged=on_merged)
-    return store.read("industry_time_metrics")
+    return store.read(mart)
 
 
 # --- catalog snapshots ---------------------------------------------------------------------------
@@ -206,42 +187,32 @@ def catalog_updates(entries: DataFrame, feed_url: str = KEV_FEED_URL) -> DataFra
 
 def stream_catalog(spark: SparkSession, landing: str, schema: T.StructType, base: DataFrame, store: TableStore,
                    checkpoint: str, feed_url: str = KEV_FEED_URL,
-                   on_merged: Callable[[DataFrame, DataFrame, DataFrame, int], None] | None = None) -> DataFrame:
+                   on_merged: Callable[[int, DataFrame], None] | None = None) -> DataFrame:
     """Merge landed catalog snapshots into the stored catalog as they arrive."""
+    _catalog_state(store, base)
+    run_file_stream(spark, landing, schema, checkpoint,
+                    lambda batch, epoch: store.publish(catalog_updates(batch, feed_url), "kev_state_changes"))
+    merge_landed(store, "kev_state", ["cve_id", "date_added"], KEV_ORDER, on_merged, keep_from_target=["ingested_at"],
+                 insert_values={"ingested_at": F.col("fetched_at")})
+    return store.read("kev_state").select(*KEV_COLUMNS)
+
+
+def _catalog_state(store: TableStore, base: DataFrame) -> DataFrame:
     if not store.exists("kev_state"):
         store.publish(base.select(*KEV_COLUMNS, F.lit(None).cast("timestamp").alias("_fetched_at"),
                                   F.lit(None).cast("long").alias("_snapshot_id"),
                                   F.lit(None).cast("long").alias("_entry_no"), F.lit(True).alias("_base")),
                       "kev_state")
+    return store.read("kev_state")
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        before = store.read("kev_state")
-        fresh = _applied_epoch(store, "kev_state", checkpoint) < epoch
-        if fresh:
-            updates = catalog_updates(batch, feed_url)
-            merged = merge_newer(before, updates.drop("fetched_at"), ["cve_id", "date_added"], list(KEV_ORDER),
-                                 keep_from_target=["ingested_at"],
-                                 insert_values={"ingested_at": F.col("_fetched_at")})
-            after = store.publish(merged, "kev_state")
-            _mark_applied(store, "kev_state", epoch, checkpoint)
-        else:
-            after = before
-        if on_merged is not None:
-            on_merged(before, after, batch, epoch if fresh else None)
-
-    run_file_stream(spark, landing, schema, checkpoint, handle)
-    return store.read("kev_state").select(*KEV_COLUMNS)
 
-
-def refresh_monthly_additions(store: TableStore, before: DataFrame, after: DataFrame, batch: DataFrame) -> None:
-    """Move each touched CVE's count from its former latest month to its new one.
+def refresh_monthly_additions(counts: DataFrame, before: DataFrame, after: DataFrame, ids: DataFrame) -> DataFrame:
+    """The monthly additions after a merge that changed the CVEs ``ids``.
 
     The change per CVE is -1 at its old current month and +1 at its new one
     (nothing when unchanged); the deltas are summed per month and added to the
     published counts, and months that reach zero are dropped.
     """
-    ids = batch.where(nonblank("cveID")).select(F.col("cveID").alias("cve_id")).distinct()
-
     def current_month(rows: DataFrame, name: str) -> DataFrame:
         latest = stage_kev(rows.join(ids, "cve_id", "left_semi"), DEFAULT_NOW)
         return latest.select("cve_id", month_start("date_added").alias(name))
@@ -253,28 +224,27 @@ def refresh_monthly_additions(store: TableStore, before: DataFrame, after: DataF
                   F.struct(F.col("_new").alias("period_start"), F.lit(1).alias("d")))).alias("x"))
               .select("x.*").where(F.col("period_start").isNotNull())
               .groupBy("period_start").agg(F.sum("d").alias("d")))
-    counts = store.read("kev_monthly_additions")
-    merged = (counts.join(deltas, "period_start", "full")
-              .select("period_start", (F.coalesce(F.col("kev_added_count"), F.lit(0)) +
-                                       F.coalesce(F.col("d"), F.lit(0))).cast("long").alias("kev_added_count"))
-              .where(F.col("kev_added_count") != 0))
-    store.publish(merged, "kev_monthly_additions")
+    return (counts.join(deltas, "period_start", "full")
+            .select("period_start", (F.coalesce(F.col("kev_added_count"), F.lit(0)) +
+                                     F.coalesce(F.col("d"), F.lit(0))).cast("long").alias("kev_added_count"))
+            .where(F.col("kev_added_count") != 0))
 
 
 def stream_kev_additions(spark: SparkSession, landing: str, schema: T.StructType, base: DataFrame,
                          store: TableStore, checkpoint: str, feed_url: str = KEV_FEED_URL) -> DataFrame:
     """Keep monthly catalog additions current as snapshots land."""
-    if not store.exists("kev_monthly_additions"):
-        store.publish(kev_monthly_counts(stage_kev(base, DEFAULT_NOW)), "kev_monthly_additions")
+    whole = lambda state: kev_monthly_counts(stage_kev(state.select(*KEV_COLUMNS), DEFAULT_NOW))
+    mart = "kev_monthly_additions"
+    if not store.exists(mart):
+        store.publish(whole(_catalog_state(store, base)), mart)
+        _mark_mart(store, mart, "kev_state")
 
-    def on_merged(before, after, batch, epoch):
-        _keep_current(store, "kev_monthly_additions", epoch, "kev_state",
-                      lambda: refresh_monthly_additions(store, before, after, batch),
-                      lambda: store.publish(kev_monthly_counts(stage_kev(after.select(*KEV_COLUMNS), DEFAULT_NOW)),
-                                            "kev_monthly_additions"))
+    def on_merged(before: int, changes: DataFrame) -> None:
+        keep_current(store, mart, "kev_state", before, lambda old, new: refresh_monthly_additions(
+            store.read(mart), old, new, changes.select("cve_id").distinct()), whole)
 
     stream_catalog(spark, landing, schema, base, store, checkpoint, feed_url, on_merged=on_merged)
-    return store.read("kev_monthly_additions")
+    return store.read(mart)
 
 
 # --- response log ---------------------------------------------------------------------------------
@@ -284,36 +254,34 @@ def stream_enrichment(spark: SparkSession, landing: str, schema: T.StructType, c
                       base: DataFrame, store: TableStore, checkpoint: str, now=DEFAULT_NOW) -> DataFrame:
     """Apply lookup responses to the enrichment table as the log grows.
 
-    The state is each CVE's greatest attempt seen so far.  After a
-    micro-batch, every touched CVE's enrichment row is rebuilt from its base
-    row and the parse of its current last attempt, so a later attempt can turn
-    a retry into ok, and an ok that is superseded by a skip restores the base
-    row.  Every staged catalog id is on the worklist (no limit).
+    The state is each CVE's greatest attempt seen so far.  After a merge, every
+    touched CVE's enrichment row is rebuilt from its base row and the parse of
+    its current last attempt, so a later attempt can turn a retry into ok, and
+    an ok that is superseded by a skip restores the base row.  Every staged
+    catalog id is on the worklist (no limit).
     """
     if not store.exists("attempt_state"):
+        store.publish(base.select(*CVE_COLUMNS), "cve_store")
         store.publish(spark.createDataFrame([], "cve_id string, attempt int, status int, body string"),
                       "attempt_state")
-        store.publish(base.select(*CVE_COLUMNS), "cve_store")
     ids_in_catalog = catalog.select("cve_id").distinct()
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        rows = batch.select("cve_id", "attempt", "status", "body")
         unusable = malformed_bodies(batch).agg(F.sum("responses")).first()[0] or 0
-        newest = latest_per_key(rows, ["cve_id"], ["attempt"])
-        state = store.read("attempt_state")
-        merged = merge_newer(state, newest, ["cve_id"], ["attempt"])
-        attempts = store.publish(merged, "attempt_state")
-        touched = newest.select("cve_id").distinct().join(ids_in_catalog, "cve_id", "left_semi")
-        last = last_attempts(attempts.join(touched, "cve_id", "left_semi"))
-        parsed = parse_bodies(last)
+        newest = latest_per_key(batch.select("cve_id", "attempt", "status", "body"), ["cve_id"], ["attempt"])
+        store.publish(newest, "attempt_state_changes")
+        log.info("enrichment stream epoch %d: %d ok responses with unusable bodies", epoch, unusable)
+
+    def on_merged(before: int, changes: DataFrame) -> None:
+        touched = changes.select("cve_id").join(ids_in_catalog, "cve_id", "left_semi")
+        parsed = parse_bodies(last_attempts(store.read("attempt_state").join(touched, "cve_id", "left_semi")))
         restored = base.select(*CVE_COLUMNS).join(touched, "cve_id", "left_semi").join(parsed, "cve_id", "left_anti")
-        current = store.read("cve_store")
         rebuilt = (parsed.join(base.select("cve_id", "updated_at"), "cve_id", "left")
                    .withColumn("updated_at", F.coalesce(F.col("updated_at"), F.lit(now).cast("timestamp")))
                    .select(*CVE_COLUMNS))
-        kept = current.join(touched, "cve_id", "left_anti")
+        kept = store.read("cve_store").join(touched, "cve_id", "left_anti")
         store.publish(kept.unionByName(rebuilt).unionByName(restored), "cve_store")
-        log.info("enrichment stream epoch %d: %d ok responses with unusable bodies", epoch, unusable)
 
     run_file_stream(spark, landing, schema, checkpoint, handle)
+    merge_landed(store, "attempt_state", ["cve_id"], ("attempt",), on_merged)
     return store.read("cve_store")

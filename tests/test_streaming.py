@@ -65,15 +65,11 @@ def test_metrics_stream_survives_a_stop_between_state_and_mart(spark, workspace,
     store = TableStore(spark, f"{workspace}/tables")
     schema = spark.createDataFrame([], BATCH_SCHEMA).schema
     real = merges.refresh_industry_metrics
-    calls = {"n": 0}
 
-    def stop_on_second(*args):
-        calls["n"] += 1
-        if calls["n"] == 2:
-            raise RuntimeError("stopped after the state was published")  # simulated stop for the test
-        return real(*args)
+    def stop(*args):
+        raise RuntimeError("stopped after the state was published")  # simulated stop for the test
 
-    monkeypatch.setattr(merges, "refresh_industry_metrics", stop_on_second)
+    monkeypatch.setattr(merges, "refresh_industry_metrics", stop)
     with pytest.raises((StreamingQueryException, RuntimeError)):
         merges.stream_breach_metrics(spark, f"{landing}/*", schema, base, store, f"{workspace}/progress")
     monkeypatch.setattr(merges, "refresh_industry_metrics", real)
@@ -83,6 +79,27 @@ def test_metrics_stream_survives_a_stop_between_state_and_mart(spark, workspace,
     assert sorted_rows(got) == sorted_rows(expected)
 
 
+def test_reused_progress_folder_misses_no_rows(spark, workspace):
+    """A progress folder that was emptied numbers its micro-batches from 0 again."""
+    base = spark.createDataFrame([], STORE_SCHEMA)
+    store, landed = TableStore(spark, f"{workspace}/tables"), []
+    schema = spark.createDataFrame([], BATCH_SCHEMA).schema
+    for run in range(2):
+        landing = f"{workspace}/landing-{run}"
+        for i in (1, 2):
+            rows = batch(10 * run + i, [(f"E{run}{i}", "2021-01-01", "energy", "10"), ("E", "2021-01-01", f"{run}{i}", "1")])
+            spark.createDataFrame(rows, BATCH_SCHEMA).coalesce(1).write.parquet(f"{landing}/part-{i}")
+            landed += rows
+        progress = f"{workspace}/progress"
+        if run:  # empty the folder that this test made
+            path = store._Path(progress)
+            assert store._fs.delete(path, True)
+        versions = len(store.versions("breach_state"))
+        got = stream_breach_batches(spark, f"{landing}/*", schema, base, store, progress)
+        assert sorted_rows(got) == sorted_rows(merge_breaches(base, spark.createDataFrame(landed, BATCH_SCHEMA)))
+        assert len(store.versions("breach_state")) == versions + (1 if run else 2)  # one rewrite for both micro-batches
+
+
 KEV_SCHEMA = ("snapshot_id long, fetched_at timestamp, catalog_version string, entry_no long, cveID string, "
               "vendorProject string, product string, vulnerabilityName string, dateAdded string, "
               "shortDescription string, requiredAction string, dueDate string, knownRansomwareCampaignUse string, "

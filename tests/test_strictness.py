@@ -58,3 +58,13 @@ def test_severity_scales_follow_the_chosen_score(spark):
     got = severity_scales(spark.createDataFrame(rows, "cve_id string, attempt int, status int, body string")).collect()
     may = dt.date(2024, 5, 1)
     assert sorted(map(tuple, got)) == [(may, "v2", 1, 1 / 3, 0.0), (may, "v3", 2, 2 / 3, 7.0)]
+
+
+def test_only_whole_strict_documents_count_as_json(spark):
+    from breachwatch.functions.nvd import is_json
+
+    bodies = {'{"a":1}': True, ' [1, {"b": null}] ': True, '"x"': True, "0.5": True, "null": True, '{"a":1}],[{"b":2}': False,
+              '{"a":1},"w":{"b":2}': False, '{"a": NaN}': False, "{'a': 1}": False, '{"a":1} x': False, '{"a":1': False, "": False,
+              '{"a":-Infinity}': False, '{"a":1},{"b":2}': False}
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert {r.body: r.ok for r in rows.select("body", is_json("body").alias("ok")).collect()} == bodies
