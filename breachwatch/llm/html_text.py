@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 
 from breachwatch.sources.tables import load
 
-MARKUP = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: Comments, tags and declarations.  As in browsers, a quote only holds a ``>`` if it opens a value, right after ``=``.
+MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>|<[!?][^>]*>""", re.S)
 ATTRIBUTE = re.compile(r"([^\s=\"'/]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+))|([^\s=\"'/]+)")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style noscript template svg iframe textarea title".split())
@@ -36,15 +38,16 @@ ARTICLES = frozenset(("article", "main"))
 PROSE = HEADINGS | {"p"}
 #: Share of a part's characters in links up to which it is text and not a menu.
 MOST_LINKED = 0.25
-#: Whole class names and ids that mark page furniture.
+#: Words in class names and ids that mark page furniture.
 FURNITURE = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie
     cookies disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notices pager
     pagination popup promo recommended related replies search share sharing sidebar signup social sponsor sponsored
-    subscribe toolbar widget ad-container comment-list comments-area cookie-banner cookie-notice main-nav main-navigation
-    page-footer page-header related-articles related-posts share-buttons site-footer site-header site-nav social-links
-    """.split())
+    subscribe toolbar widget""".split())
+#: Words that may stand beside them without changing what the element is, as in ``ad-slot`` or ``related-posts``.
+BESIDE = frozenset("""area articles bar block bottom box buttons container inner left links list main outer page posts right
+    section site slot thread top unit wrap wrapper""".split())
 #: Furniture that can hold most of a page's text and is still not its main text.
-REMARKS = frozenset("comment comments comment-list comments-area disqus replies".split())
+REMARKS = frozenset("comment comments disqus replies".split())
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu".split())
 
 
@@ -74,9 +77,19 @@ def attributes_of(attributes: str) -> dict[str, str]:
     return {(m[1] or m[5]).lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
 
 
-def names_of(values: dict[str, str]) -> set[str]:
-    """Class names and id, in lower case and with hyphens for underscores."""
-    return set(f"{values.get('class', '')} {values.get('id', '')}".lower().replace("_", "-").split())
+@lru_cache(4096)
+def furniture_words(names: str) -> frozenset[str]:
+    """The furniture words of class names and ids, from names that have no other meaning besides."""
+    found: set[str] = set()
+    for name in names.lower().replace("_", "-").split():
+        words = set(name.split("-"))
+        if words <= FURNITURE | BESIDE:
+            found |= words & FURNITURE
+    return frozenset(found)
+
+
+def names_of(values: dict[str, str]) -> frozenset[str]:
+    return furniture_words(f"{values.get('class', '')} {values.get('id', '')}")
 
 
 def is_furniture(tag: str, attributes: str, within_article: bool) -> bool:
@@ -86,7 +99,7 @@ def is_furniture(tag: str, attributes: str, within_article: bool) -> bool:
     if not attributes.strip():
         return False
     values = attributes_of(attributes)
-    names = names_of(values) & FURNITURE
+    names = names_of(values)
     if within_article:
         names -= {"header"}
     return (bool(names) and tag not in ("html", "body", *ARTICLES) or values.get("role", "").lower() in ROLES
@@ -95,8 +108,11 @@ def is_furniture(tag: str, attributes: str, within_article: bool) -> bool:
 
 
 def wrongly_dropped(articles: list[Node], dropped: list[Node], total: int) -> Node | None:
-    """The dropped element around the largest article, or one with most of that article's (else the page's) plain text."""
-    largest = max((a for a in articles if a.plain), key=lambda a: a.plain, default=None)
+    """The dropped element around the largest article, or one with most of that article's (else the page's) plain text.
+
+    Articles among reader comments are comments themselves.
+    """
+    largest = max((a for a in articles if a.plain and not (a.dropped and a.dropped.remarks)), key=lambda a: a.plain, default=None)
     if largest and largest.dropped:
         return largest.dropped
     whole = largest.plain if largest else total

@@ -26,7 +26,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from breachwatch.llm.text_blocks import (
@@ -60,7 +60,7 @@ class SegmentTokenizer:
         self.added = re.compile(b"|".join(re.escape(token.encode()) for token in added)) if added else None
         self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.token_bytes[list(ranks.values())] = [len(token) for token in ranks]
-        self.cache = SegmentCache()
+        self.cache = SegmentCache(500_000)
         self.forget()
 
     def forget(self) -> None:
@@ -130,7 +130,7 @@ _tokenizers: dict[tuple, SegmentTokenizer] = {}
 
 
 def tokenizer_for(rank_lines: bytes, added: dict[str, int]) -> SegmentTokenizer:
-    """This worker's tokenizer for a vocabulary; it keeps its cache from task to task."""
+    """This worker's tokenizer for a vocabulary; the vocabulary stays in memory, segments last for a task."""
     key = zlib.crc32(rank_lines), *added.items()
     if key not in _tokenizers:
         _tokenizers[key] = SegmentTokenizer(rank_lines, added)
@@ -143,13 +143,14 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACI
     ``docs`` has ``doc_id`` and ``text``.  A document is its ids and a closing
     id, so a NULL or empty text is one piece of one id.  Of a longer document
     only the first piece may be shorter than ``capacity``.  ``part`` and
-    ``nth`` number the pieces of one length within a task.  The driver reads
-    the tokenizer's files and sends their content to the workers.
+    ``nth`` number the pieces of one length within a task.  ``with_ids`` adds
+    the ids themselves as bytes, see :func:`id_format`.  The driver reads the
+    tokenizer's files and sends their content to the workers.
     """
     with open(tokenizer_file, "rb") as file:
         rank_lines = file.read()
     added = added_tokens(tokenizer_file)
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    id_type, held_as = docs.schema["doc_id"].dataType.simpleString(), id_format(tokenizer_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, part = tokenizer_for(rank_lines, added), TaskContext.get().partitionId()
@@ -165,7 +166,8 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACI
                         length = (len(ids) - start) % capacity or capacity
                         own = ids[start:start + length].astype("<u4")
                         rows.append((row, piece, start, length, zlib.crc32(own), met[length]))
-                        held.append(own)
+                        if with_ids:
+                            held.append(own.astype(held_as).tobytes())
                         met[length] += 1
                         start, piece = start + length, piece + 1
                     row += 1
@@ -174,12 +176,15 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACI
                        pa.array(crc), pa.array(np.full(len(of), part), pa.int32()), pa.array(nth)]
                 names = ["doc_id", "piece", "start", "length", "ids_crc32", "part", "nth"]
                 if with_ids:
-                    out.append(lists_from_values(np.concatenate(held).astype(np.int32), length))
+                    out.append(pa.array(held, pa.binary()))
                     names.append("ids")
                 yield pa.RecordBatch.from_arrays(out, names)
+        # The worker lives on and may serve other work next.
+        tokenizer.forget()
+        pa.default_memory_pool().release_unused()
 
     schema = f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long, part int, nth long"
-    return docs.select("doc_id", "text").mapInArrow(cut, schema + ", ids array<int>" * with_ids)
+    return docs.select("doc_id", "text").mapInArrow(cut, schema + ", ids binary" * with_ids)
 
 
 def best_fit_rounds(sizes: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, int, int, int, int]]:
@@ -232,13 +237,34 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
                     (F.col("sequence") + rank - F.col("low")).alias("sequence_id"), "offset"))
 
 
+def id_format(tokenizer_file: str) -> str:
+    """How ids are held as bytes while they are shuffled: two bytes each if the vocabulary allows it, else four."""
+    with open(tokenizer_file, "rb") as file:
+        largest = max(int(line.split()[1]) for line in file if line.strip())
+    return "<u2" if max(largest, *added_tokens(tokenizer_file).values(), 0) < 1 << 16 else "<u4"
+
+
+def joined_ids(pieces: Column, held_as: str) -> Column:
+    """One list of ids from a list of pieces held as bytes."""
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for first in range(0, len(batch), 512):
+                part = batch.slice(first, 512)
+                lengths = [sum(map(len, row)) // np.dtype(held_as).itemsize for row in part.to_pylist()]
+                ids = np.frombuffer(b"".join(part.flatten().to_pylist()), held_as)
+                yield lists_from_values(ids.astype(np.int32), np.array(lengths, np.int64))
+
+    run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(run, "array<int>")(pieces)
+
+
 def packed_sequences(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
     """Ready training sequences: ``input_ids`` with the ``doc_ids`` and ``starts`` of the pieces inside."""
     placed = pack(materialize(document_pieces(docs, tokenizer_file, capacity, with_ids=True), "pieces"), capacity)
     inside = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    return (placed.groupBy("sequence_id").agg(inside.alias("inside"))
-            .select("sequence_id", F.flatten("inside.ids").alias("input_ids"), F.col("inside.doc_id").alias("doc_ids"),
-                    F.col("inside.offset").alias("starts")))
+    return (placed.select("sequence_id", "offset", "doc_id", "ids").groupBy("sequence_id").agg(inside.alias("inside"))
+            .select("sequence_id", joined_ids(F.col("inside.ids"), id_format(tokenizer_file)).alias("input_ids"),
+                    F.col("inside.doc_id").alias("doc_ids"), F.col("inside.offset").alias("starts")))
 
 
 def default_tokenizer() -> str:

@@ -257,22 +257,22 @@ def per_block(work: Callable[..., dict], schema: str, seeded: bool = False):
     """
     empty = TextBlock(np.zeros(0, np.uint8), np.zeros(1, np.int64))
 
-    def answer(texts: pa.Array, seeds: np.ndarray | None) -> pa.Array:
-        parts, row = [], 0
+    def answers(texts: pa.Array, seeds: np.ndarray | None) -> Iterator[pa.Array]:
+        # Results leave block by block, so a task never holds those of a whole batch.
+        row = 0
         for block in text_blocks(texts) if len(texts) else [empty]:
             own = () if seeds is None else (seeds[row:row + len(block)],)
-            parts.append(work(block, *own))
+            part = work(block, *own)
+            yield pa.StructArray.from_arrays([as_array(values) for values in part.values()], list(part))
             row += len(block)
-        return pa.StructArray.from_arrays(
-            [pa.concat_arrays([as_array(part[name]) for part in parts]) for name in parts[0]], list(parts[0]))
 
     def plain(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield answer(texts, None)
+            yield from answers(texts, None)
 
     def with_seeds(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, seeds in batches:
-            yield answer(texts, seeds.to_numpy(zero_copy_only=False).view(np.uint64))
+            yield from answers(texts, seeds.to_numpy(zero_copy_only=False).view(np.uint64))
 
     run = with_seeds if seeded else plain
     taken = tuple[pa.Array, pa.Array] if seeded else pa.Array

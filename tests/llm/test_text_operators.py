@@ -212,3 +212,41 @@ def test_token_counts_equal_the_best_segmentation(spark):
     text = prose(8, 50)
     counted = frame(spark, [text, None, ""]).select(piece_lattice.token_counts("text", vocabulary)["n_tokens"].alias("n")).collect()
     assert [r.n for r in counted] == [sum(brute(f" {w}".encode()) for w in text.split()), 0, 0]
+
+
+BODY = "".join(f"<p>{prose(70 + i, 30)}</p>" for i in range(3))
+ARTICLE = "\n\n".join(prose(70 + i, 30) for i in range(3))
+
+
+@pytest.mark.parametrize("page,text", [
+    ("<article><p>A short post, kept.</p></article><div class='comment-list'><article>" + BODY + "</article></div>",
+     "A short post, kept."),
+    ('<article><div class="a"">' + BODY + "</div></article>", ARTICLE),
+    ("<article><p title=it's>First, it is here.</p><p>It's second.</p></article>", "First, it is here.\n\nIt's second."),
+    ("<body><div class=cookie-consent-banner><p>We use cookies, do you agree?</p></div><div class='content'>" + BODY
+     + "<div class='ad-slot'><p>Buy now, pay later.</p></div></div><div id=newsletter_signup><p>Join us.</p></div></body>", ARTICLE),
+    ("<div class='has-sidebar'><div class='content-sidebar-wrap'>" + BODY + "</div></div>", ARTICLE),
+], ids=["comment in an article", "stray quote", "apostrophe in a value", "notices and adverts", "names that only mention furniture"])
+def test_page_text_leaves_out_furniture_and_keeps_the_article(page, text):
+    assert html_text.main_text(f"<html><body>{page}</body></html>") == text
+
+
+def test_packed_sequences_hold_every_id_of_every_document(spark):
+    from tokenizers import Tokenizer
+
+    docs = frame(spark, [*ODD, *[prose(i, 900 * (i % 4) + 5) for i in range(12)]])
+    path = packing.default_tokenizer()
+    encode = Tokenizer.from_file(path.replace(".tiktoken", ".json")).encode
+    want = {r.doc_id: encode(r.text or "", add_special_tokens=False).ids + [packing.END_ID] for r in docs.collect()}
+    got = {doc: [] for doc in want}
+    pieces = []
+    for row in packing.packed_sequences(docs, path, capacity=256).collect():
+        assert row.starts[0] == 0 and len(row.input_ids) <= 256
+        for doc, start, end in zip(row.doc_ids, row.starts, [*row.starts[1:], len(row.input_ids)]):
+            pieces.append((doc, row.input_ids[start:end]))
+    for doc, ids in want.items():
+        own = [p for d, p in pieces if d == doc]
+        first = len(ids) % 256 or 256
+        cut = [ids[:first], *[ids[i:i + 256] for i in range(first, len(ids), 256)]]
+        assert sorted(own) == sorted(cut)
+    assert packing.packed_sequences(docs.limit(0), path).count() == 0
