@@ -62,18 +62,21 @@ def branch_messages(replies: DataFrame, per_tree: int = 1) -> DataFrame:
     parents = replies.select("conv_id", F.col("message_id").alias("parent_id"), F.col("message_id").alias("ancestor"))
     reach = materialize(replies.join(parents, ["conv_id", "parent_id"], "left").select(
         "conv_id", "message_id", "ancestor", F.lit(1).cast("long").alias("depth"), "total"), "replies")
-    jumps = []  # where each message gets by 1, 2, 4, ... steps towards its root
     longest = reach.count()
-    while 2 ** len(jumps) <= longest and not reach.where("ancestor is not null").isEmpty():
-        jumps.append(reach)
-        above = reach.select("conv_id", F.col("message_id").alias("ancestor"), F.col("ancestor").alias("next"),
-                             F.col("depth").alias("more"), F.col("total").alias("plus"))
-        reach = materialize(reach.join(above, ["conv_id", "ancestor"], "left").select(
-            "conv_id", "message_id", F.col("next").alias("ancestor"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            (F.col("total") + F.coalesce("plus", F.lit(0.0))).alias("total")), "replies")
-
-    leaves = reach.where("ancestor is null")
+    # Only messages that have not met their root yet take part in a round.
+    rooted, climbing = reach.where("ancestor is null"), reach.where("ancestor is not null")
+    jumps = []  # where messages get by 1, 2, 4, ... steps towards their root
+    while 2 ** len(jumps) <= longest and not climbing.isEmpty():
+        jumps.append(climbing)
+        above = rooted.unionByName(climbing).select(
+            "conv_id", F.col("message_id").alias("ancestor"), F.col("ancestor").alias("next"),
+            F.col("depth").alias("more"), F.col("total").alias("plus"))
+        reach = materialize(climbing.join(above, ["conv_id", "ancestor"]).select(
+            "conv_id", "message_id", F.col("next").alias("ancestor"), (F.col("depth") + F.col("more")).alias("depth"),
+            (F.col("total") + F.col("plus")).alias("total")), "replies")
+        rooted, climbing = rooted.unionByName(reach.where("ancestor is null")), reach.where("ancestor is not null")
+
+    leaves = rooted
     if jumps:
         answered = jumps[0].select("conv_id", F.col("ancestor").alias("message_id"))
         leaves = leaves.join(answered, ["conv_id", "message_id"], "left_anti")
@@ -82,7 +85,7 @@ def branch_messages(replies: DataFrame, per_tree: int = 1) -> DataFrame:
              .select("conv_id", "branch", "message_id", "depth"))
     # Every distance is a sum of different powers of two, so each message is met once.
     for power in reversed(range(len(jumps))):
-        up = jumps[power].where("ancestor is not null").select("conv_id", "message_id", "ancestor")
+        up = jumps[power].select("conv_id", "message_id", "ancestor")
         pair = F.array(F.struct("message_id", "depth"),
                        F.struct(F.col("ancestor").alias("message_id"), (F.col("depth") - 2 ** power).alias("depth")))
         found = (found.join(up, ["conv_id", "message_id"], "left").select("conv_id", "branch", F.inline(pair))
