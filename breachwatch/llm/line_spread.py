@@ -18,7 +18,7 @@ from breachwatch.sources.tables import load, materialize
 
 #: Distinct sites from which a line counts as boilerplate.
 MIN_SITES = 10
-#: Characters a line needs to be judged; shorter ones repeat by chance.
+#: Characters a line needs to be judged unless the caller says otherwise; shorter ones repeat by chance.
 MIN_CHARS = 15
 #: Share of a document in spread lines above which it is taken for a copy.
 COPY_SHARE = 0.5
@@ -30,9 +30,9 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES, min_chars: int = MIN_CHARS) -> DataFrame:
     """``doc_id`` and ``keys`` of the boilerplate lines in each document that has any."""
-    lines = F.filter(F.split("text", "\n"), lambda line: F.length(line) >= MIN_CHARS)
+    lines = F.filter(F.split("text", "\n"), lambda line: F.length(line) >= min_chars)
     found = materialize(
         docs.where("doc_id is not null").select("doc_id", F.col("source").alias("site"), F.length("text").alias("size"),
                     F.explode(F.array_distinct(F.transform(
@@ -53,20 +53,21 @@ def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return hits.join(boilerplate, "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
 
 
-def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, min_chars: int = MIN_CHARS) -> DataFrame:
     """The documents with their boilerplate lines taken out, and ``removed_lines`` with their number.
 
     ``docs`` has ``doc_id``, ``text`` and ``source`` (the site); ``text`` and
     ``n_chars`` are replaced, other columns pass through, but for one named
     ``removed_lines``.  A NULL site counts as no site.  NULL texts and rows
     without an id stay as they are; rows that share an id share their
-    boilerplate.  A text that was all boilerplate becomes empty.
+    boilerplate.  A text that was all boilerplate becomes empty.  Lines of fewer
+    than ``min_chars`` characters always stay; 0 judges them all, blank ones too.
     """
-    found = boilerplate_lines(docs, min_sites).alias("found")
+    found = boilerplate_lines(docs, min_sites, min_chars).alias("found")
     # A merge join at every size: the list of affected documents has no bound, so it is never broadcast.
     joined = docs.alias("doc").join(found.hint("merge"), F.col("doc.doc_id") == F.col("found.doc_id"), "left")
     lines = F.split("doc.text", "\n")
-    kept = F.filter(lines, lambda line: ~F.array_contains("found.keys", line_key(line)) | (F.length(line) < MIN_CHARS))
+    kept = F.filter(lines, lambda line: ~F.array_contains("found.keys", line_key(line)) | (F.length(line) < min_chars))
     text = F.when(F.col("found.keys").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
     cleaned = joined.select(F.struct(*[F.col(f"doc.`{c}`") for c in docs.columns]).alias("doc"), text.alias("text"))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
