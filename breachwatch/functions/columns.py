@@ -98,19 +98,24 @@ def safe_share(part: Column | str, total: Column | str) -> Column:
                       F.lit(0.0))
 
 
-def event_slug(name: Column | str, event_date: Column | str) -> Column:
-    """Readable event id from an entity name and a parsed date.
+def name_key(name: Column | str) -> Column:
+    """An entity name as it appears in event ids; NULL when missing or blank.
 
     Outer white space (any Unicode kind) is removed, inner runs become ``-``
-    and the text is lower-cased; punctuation stays.  A missing or blank name
-    gives ``unknown``.  The suffix is ``-YYYYMMDD``, or ``-unknown`` without a
-    date.
+    and the text is lower-cased; punctuation stays.
     """
     stripped = strip_ws(name)
-    body = F.lower(F.regexp_replace(stripped, r"(?U)\s+", "-"))
-    body = F.when(F.coalesce(stripped, F.lit("")) == "", F.lit("unknown")).otherwise(body)
+    return F.when(stripped != "", F.lower(F.regexp_replace(stripped, r"(?U)\s+", "-")))
+
+
+def event_slug(name: Column | str, event_date: Column | str) -> Column:
+    """Readable event id from an entity name and a parsed date.
+
+    The name is written as by ``name_key``; a missing or blank one gives
+    ``unknown``.  The suffix is ``-YYYYMMDD``, or ``-unknown`` without a date.
+    """
     suffix = F.coalesce(F.date_format(col_(event_date), "yyyyMMdd"), F.lit("unknown"))
-    return F.concat(body, F.lit("-"), suffix)
+    return F.concat(F.coalesce(name_key(name), F.lit("unknown")), F.lit("-"), suffix)
 
 
 def nonblank(c: Column | str) -> Column:

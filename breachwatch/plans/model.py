@@ -437,15 +437,16 @@ def train_high_impact(training: DataFrame, model_path: str | None = None, test_s
 def save_classifier(fitted: FittedClassifier, path: str) -> None:
     """Save preprocessing and model as one ``PipelineModel`` below ``path``.
 
-    Every save has a folder of its own.  The table of slot names is published
-    last and names that folder, so a save that was cut short is never loaded
-    and leaves the one before it in use.
+    Every save has a folder of its own.  The table of slot names and
+    coefficients (the intercept first) is published last and names that folder,
+    so a save that was cut short is never loaded and leaves the one before it in
+    use.
     """
     spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     pipeline = f"pipeline-{uuid.uuid4().hex}"
     fitted.model.save(f"{path}/{pipeline}")
-    names = spark.createDataFrame([(pipeline, i, s) for i, s in enumerate(fitted.prep.slot_names())],
-                                  "pipeline string, position int, slot string")
+    names = spark.createDataFrame([(pipeline, i, s, float(w)) for i, (s, w) in enumerate(fitted.coefficients())],
+                                  "pipeline string, position int, slot string, coefficient double")
     TableStore(spark, path).publish(names, "slots", partitions=1)
 
 
@@ -457,6 +458,12 @@ def load_classifier(spark: SparkSession, path: str) -> PipelineModel:
     return PipelineModel.load(f"{path}/{saves.read('slots').first().pipeline}")
 
 
+def saved_coefficients(spark: SparkSession, path: str) -> list[tuple[str, float]]:
+    """Terms of the newest complete save at ``path`` in order, the intercept first."""
+    rows = TableStore(spark, path).read("slots").orderBy("position").collect()
+    return [(r["slot"], r["coefficient"]) for r in rows]
+
+
 def score_saved(spark: SparkSession, model_path: str, rows: DataFrame) -> DataFrame:
     """Score rows with the saved classifier."""
     return score(load_classifier(spark, model_path), rows)
@@ -465,7 +472,7 @@ def score_saved(spark: SparkSession, model_path: str, rows: DataFrame) -> DataFr
 # --- queries over the stored tables ----------------------------------------------------------
 
 
-def _training(spark: SparkSession, tables_dir: str, as_of: dt.date) -> DataFrame:
+def training_table(spark: SparkSession, tables_dir: str, as_of: dt.date) -> DataFrame:
     """The training set, checkpointed once: the split, fills, fit and scoring all reread it."""
     return materialize(training_rows(stage_breaches(load(spark, tables_dir, "breach_store"), DEFAULT_NOW),
                                      stage_kev(load(spark, tables_dir, "kev_store"), DEFAULT_NOW),
@@ -487,14 +494,14 @@ def default_model_path(spark: SparkSession, tables_dir: str, as_of: dt.date) ->
 
 
 def _split_rows(spark, tables_dir, as_of):
-    training = _training(spark, tables_dir, as_of)
+    training = training_table(spark, tables_dir, as_of)
     flagged = materialize(stratified_split(training), "split")
     return flagged.where(~F.col("in_test")).drop("in_test"), flagged.where(F.col("in_test")).drop("in_test")
 
 
 def stratified_split_query(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """75/25 split of the training set with class proportions kept."""
-    return stratified_split(_training(spark, tables_dir, as_of)).select("event_id", LABEL, "in_test")
+    return stratified_split(training_table(spark, tables_dir, as_of)).select("event_id", LABEL, "in_test")
 
 
 def imputation_values(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -509,7 +516,7 @@ def imputation_values(spark: SparkSession, tables_dir: str, as_of: dt.date = DEF
 def feature_encoding(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The encoded feature vector of every training-set row."""
     train, _ = _split_rows(spark, tables_dir, as_of)
-    return encode(fit_preprocessing(train), _training(spark, tables_dir, as_of))
+    return encode(fit_preprocessing(train), training_table(spark, tables_dir, as_of))
 
 
 def logistic_fit(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -540,7 +547,7 @@ def high_impact_training(spark: SparkSession, tables_dir: str, as_of: dt.date =
                          model_path: str | None = None) -> DataFrame:
     """Train, evaluate and save; returns the part sizes, AUC and accuracy."""
     path = model_path or default_model_path(spark, tables_dir, as_of)
-    run = train_high_impact(_training(spark, tables_dir, as_of), path)
+    run = train_high_impact(training_table(spark, tables_dir, as_of), path)
     m = run.metrics
     return spark.createDataFrame([(m["n_train"], m["n_test"], m["auc"], m["accuracy"])],
                                  "n_train bigint, n_test bigint, auc double, accuracy double")
@@ -559,7 +566,7 @@ def batch_risk_scoring(spark: SparkSession, tables_dir: str, as_of: dt.date = DE
                        model_path: str | None = None) -> DataFrame:
     """Probability of high impact for every training row, from the saved classifier."""
     path = model_path or trained_model(spark, tables_dir, as_of)
-    return score_saved(spark, path, _training(spark, tables_dir, as_of)).select("event_id", "p_high_impact")
+    return score_saved(spark, path, training_table(spark, tables_dir, as_of)).select("event_id", "p_high_impact")
 
 
 RISK_COLUMNS = ("event_id", "event_date", "industry", "breach_type", "ransomware_flag", LABEL, "p_high_impact")
@@ -574,7 +581,7 @@ def recent_risk_scoring(spark: SparkSession, tables_dir: str, as_of: dt.date = D
                         n: int = 2000, k: int = 25, model_path: str | None = None) -> DataFrame:
     """The most likely high-impact events among the newest ``n``."""
     path = model_path or trained_model(spark, tables_dir, as_of)
-    recent = newest_rows(_training(spark, tables_dir, as_of), n)
+    recent = newest_rows(training_table(spark, tables_dir, as_of), n)
     return rank_risks(score_saved(spark, path, recent), k)
 
 
@@ -582,5 +589,5 @@ def top_risks(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_
               model_path: str | None = None) -> DataFrame:
     """The highest-probability events across the whole training set, ranked."""
     path = model_path or trained_model(spark, tables_dir, as_of)
-    scored = score_saved(spark, path, _training(spark, tables_dir, as_of))
+    scored = score_saved(spark, path, training_table(spark, tables_dir, as_of))
     return rank_risks(scored, k, "rank")

@@ -14,8 +14,9 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from breachwatch.operators.windows import month_spine
+from breachwatch.operators.windows import global_rank, month_spine
 from breachwatch.plans.enrich import WORKLIST_LIMIT, run_cve_enrichment
 from breachwatch.plans.ingest import KEV_FEED_URL, run_breach_ingest, run_kev_ingest
 from breachwatch.plans.marts import build_marts, pressure_table
@@ -28,14 +29,21 @@ from breachwatch.sources.tables import TableStore, load
 log = logging.getLogger(__name__)
 
 
+def refresh_catalog(store: TableStore, kev_store: DataFrame, entries: DataFrame, responses: DataFrame,
+                    cve_store: DataFrame, now: dt.datetime, limit: int | None = None,
+                    feed_url: str = KEV_FEED_URL) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Merge snapshots, stage the catalog and enrich what is staged; the three tables in this order."""
+    catalog = run_kev_ingest(store, kev_store, entries, feed_url).table
+    staged = store.publish(stage_kev(catalog, now), "kev_staging")
+    return catalog, staged, run_cve_enrichment(store, staged, responses, cve_store, now, limit).table
+
+
 def refresh_pressure(store: TableStore, kev_store: DataFrame, entries: DataFrame, responses: DataFrame,
                      cve_store: DataFrame, as_of: dt.date, now: dt.datetime,
                      limit: int | None = None, feed_url: str = KEV_FEED_URL) -> dict[str, DataFrame]:
     """Merge snapshots, stage, enrich from the staged catalog and rebuild the pressure mart."""
     spark = kev_store.sparkSession
-    catalog = run_kev_ingest(store, kev_store, entries, feed_url).table
-    staged = store.publish(stage_kev(catalog, now), "kev_staging")
-    enriched = run_cve_enrichment(store, staged, responses, cve_store, now, limit).table
+    catalog, staged, enriched = refresh_catalog(store, kev_store, entries, responses, cve_store, now, limit, feed_url)
     pressure = store.publish(pressure_table(staged, enriched, month_spine(spark, as_of)), "kev_pressure")
     return {"kev_store": catalog, "kev_staging": staged, "cve_store": enriched, "kev_pressure": pressure}
 
@@ -51,6 +59,37 @@ def kev_to_pressure(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAU
     return tables["kev_pressure"]
 
 
+def patch_order(catalog: DataFrame, staged: DataFrame, enriched: DataFrame, entries: DataFrame,
+                as_of: dt.date) -> DataFrame:
+    """Every staged CVE that the latest snapshot lists, the earliest deadline first.
+
+    CVEs without a deadline come last; the more severe of one day's come first.
+    """
+    snapshot = F.struct("fetched_at", "snapshot_id")
+    latest = entries.agg(F.max(snapshot).alias("latest"))
+    listed = entries.join(F.broadcast(latest), snapshot == F.col("latest")).select(F.col("cveID").alias("cve_id"))
+    texts = catalog.select("cve_id", "date_added", F.col("known_ransomware_campaign_use").alias("ransomware_text"))
+    severity = enriched.select("cve_id", "cvss_base_score", "cvss_severity", "attack_vector", "cwe_id")
+    rows = (staged.select("cve_id", "vendor_project", "product", "date_added", "due_date")
+            .join(listed, "cve_id", "left_semi").join(texts, ["cve_id", "date_added"]).join(severity, "cve_id", "left"))
+    ranked = global_rank(rows, [F.asc_nulls_last("due_date"), F.desc_nulls_last("cvss_base_score"), F.asc("cve_id")],
+                         "position")
+    return ranked.select(
+        F.col("position").cast("int").alias("position"), "cve_id", "vendor_project", "product", "date_added", "due_date",
+        F.datediff("due_date", F.lit(as_of)).alias("days_left"), "ransomware_text", "cvss_base_score", "cvss_severity",
+        "attack_vector", "cwe_id")
+
+
+def patch_list(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, now: dt.datetime | None = None,
+               workspace: str | None = None) -> DataFrame:
+    """What to patch first, from the landed snapshots and lookup responses."""
+    store = TableStore(spark, workspace or job_workspace(spark, "patch_list"))
+    entries = load(spark, tables_dir, "kev_entries")
+    tables = refresh_catalog(store, load(spark, tables_dir, "kev_store"), entries, load(spark, tables_dir, "nvd_responses"),
+                             load(spark, tables_dir, "cve_store"), now or DEFAULT_NOW)
+    return store.publish(patch_order(*tables, entries, as_of), "patch_list")
+
+
 def refresh_all(spark: SparkSession, store: TableStore, tables_dir: str, as_of: dt.date, now: dt.datetime,
                 limit: int | None = None, n: int = 2000, k: int = 25) -> tuple[DataFrame, dict]:
     """The whole refresh; returns the top risks and the training metrics."""
@@ -58,18 +97,14 @@ def refresh_all(spark: SparkSession, store: TableStore, tables_dir: str, as_of:
         return run_breach_ingest(store, load(spark, tables_dir, "breach_store"),
                                  load(spark, tables_dir, "breach_batches")).table
 
-    def catalog_side() -> tuple[DataFrame, DataFrame]:
-        catalog = run_kev_ingest(store, load(spark, tables_dir, "kev_store"),
-                                 load(spark, tables_dir, "kev_entries")).table
-        staged_kev = store.publish(stage_kev(catalog, now), "kev_staging")
-        enriched = run_cve_enrichment(store, staged_kev, load(spark, tables_dir, "nvd_responses"),
-                                      load(spark, tables_dir, "cve_store"), now, limit).table
-        return catalog, enriched
+    def catalog_side() -> tuple[DataFrame, DataFrame, DataFrame]:
+        tables = [load(spark, tables_dir, name) for name in ("kev_store", "kev_entries", "nvd_responses", "cve_store")]
+        return refresh_catalog(store, *tables, now, limit)
 
     # The breach merge and the catalog chain share no table: run them as concurrent jobs.
     with ThreadPoolExecutor(max_workers=2) as pool:
         breach_job, catalog_job = pool.submit(breach_side), pool.submit(catalog_side)
-        breaches, (catalog, enriched) = breach_job.result(), catalog_job.result()
+        breaches, (catalog, _, enriched) = breach_job.result(), catalog_job.result()
     marts = build_marts(spark, store, breaches, catalog, enriched, as_of, now)
     model_path = f"{store.root}/model/high_impact"
     run = train_high_impact(marts["training_set"], model_path)
