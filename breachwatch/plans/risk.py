@@ -44,8 +44,10 @@ def simulated_totals(amounts: DataFrame, draws: int) -> DataFrame:
         if totals is not None:
             yield pd.DataFrame({"industry": [current], "totals": [totals]})
 
+    # A few bytes a size, but much work: the number of tasks follows the cores, not the volume.
+    tasks = amounts.sparkSession.sparkContext.defaultParallelism
     spread = (amounts.select("industry", "records", "yearly", F.xxhash64("industry", "records").alias("seed"))
-              .repartition("industry", "records").sortWithinPartitions("industry", "records"))
+              .repartition(tasks, "industry", "records").sortWithinPartitions("industry", "records"))
     return (spread.mapInPandas(simulate, "industry string, totals array<double>")
             .select("industry", F.posexplode("totals").alias("year", "total"))
             .groupBy("industry", "year").agg(F.sum("total").alias("total")))
