@@ -5,8 +5,11 @@ merge while Spark aggregates, so a line found everywhere costs no more than any
 other.  Lines whose estimate lies close to the threshold get an exact count.
 
 Copies of a whole document spread its lines over sites as well.  Documents that
-consist mostly of spread lines therefore have no say: a line is boilerplate
-only if it spreads among the others.  All steps are built-in SQL functions.
+consist mostly of spread lines therefore count apart: a line is boilerplate if
+it spreads among the others, or if it belongs to a notice, that is, to spread
+lines that stand together in short pages whose remaining texts are different.
+Edited copies of one document have remaining texts that are alike.  All steps
+are built-in SQL functions.
 """
 
 from __future__ import annotations
@@ -20,8 +23,10 @@ from breachwatch.sources.tables import load, materialize
 MIN_SITES = 10
 #: Characters a line needs to be judged unless the caller says otherwise; shorter ones repeat by chance.
 MIN_CHARS = 15
-#: Share of a document in spread lines above which it is taken for a copy.
-COPY_SHARE = 0.5
+#: Share of a document in spread lines above which it is a copy or carries a long notice.
+MOSTLY_SPREAD = 0.5
+#: Share above which it is a copy in any case: texts with 8/9 in common have a similarity of 0.8.
+COPY_SHARE = 8 / 9
 #: Relative error of the estimates at this sketch size, three standard deviations wide.
 SKETCH_LOG_K, SKETCH_ERROR = 12, 0.04
 
@@ -30,6 +35,33 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def text_outside(text: Column, keys: Column) -> Column:
+    """The lines of ``text`` whose key is not among ``keys``."""
+    return F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(keys, line_key(line)))
+
+
+def notice_lines(docs: DataFrame, shares: DataFrame, min_sites: int) -> DataFrame:
+    """``key`` of the lines of notices that make up most of short pages.
+
+    ``shares`` has one row per document with spread lines: ``doc_id``, ``site``,
+    ``share`` and ``keys``, the lines.  Pages with the same spread lines are one
+    group.  The smallest hash of the words outside those lines tells different
+    texts apart, while most edits of one text leave it as it is.  The lines are a
+    notice if there are ``min_sites`` such hashes on as many sites, and at least
+    one for every two pages.
+    """
+    pages = shares.where((F.col("share") > MOSTLY_SPREAD) & (F.col("share") <= COPY_SHARE)).alias("page")
+    words = F.filter(F.split(F.array_join(text_outside(F.col("doc.text"), F.col("page.keys")), " "), r"\s+"), lambda w: w != "")
+    rest = docs.select("doc_id", "text").alias("doc").join(pages, F.col("doc.doc_id") == F.col("page.doc_id")).select(
+        "page.site", "page.keys", F.array_min(F.transform(words, lambda w: F.xxhash64(w))).alias("voice"))
+    # Counted per voice and site first, so that a large group is reduced before it meets in one task.
+    voices = (rest.where("voice is not null").groupBy("keys", "voice", "site").agg(F.count(F.lit(1)).alias("pages"))
+              .groupBy("keys").agg(F.sum("pages").alias("pages"), F.countDistinct("voice").alias("voices"),
+                                   F.countDistinct("site").alias("sites")))
+    return voices.where((F.col("voices") >= min_sites) & (F.col("sites") >= min_sites)
+                        & (2 * F.col("voices") >= F.col("pages"))).select(F.explode("keys").alias("key"))
+
+
 def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES, min_chars: int = MIN_CHARS) -> DataFrame:
     """``doc_id`` and ``keys`` of the boilerplate lines in each document that has any."""
     lines = F.filter(F.split("text", "\n"), lambda line: F.length(line) >= min_chars)
@@ -46,10 +78,12 @@ def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES, min_chars: in
              .where(F.col("sites") >= min_sites).select("key"))
     certain = spread.where(F.col("sites") > min_sites + margin).select("key").union(exact)
     hits = materialize(found.join(certain, "key"), "hits")
-    copies = (hits.groupBy("doc_id").agg(F.sum("chars").alias("chars"), F.max("size").alias("size"))
-              .where(F.col("chars") > COPY_SHARE * F.col("size")).select("doc_id"))
-    boilerplate = (hits.join(copies, "doc_id", "left_anti").groupBy("key").agg(F.countDistinct("site").alias("sites"))
-                   .where(F.col("sites") >= min_sites).select("key"))
+    shares = materialize(hits.groupBy("doc_id").agg(
+        F.max("site").alias("site"), (F.sum("chars") / F.max("size")).alias("share"),
+        F.array_sort(F.collect_set("key")).alias("keys")).where(F.col("share") > MOSTLY_SPREAD), "mostly-spread")
+    among_others = (hits.join(shares.select("doc_id"), "doc_id", "left_anti").groupBy("key")
+                    .agg(F.countDistinct("site").alias("sites")).where(F.col("sites") >= min_sites).select("key"))
+    boilerplate = among_others.union(notice_lines(docs, shares, min_sites)).distinct()
     return hits.join(boilerplate, "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
 
 

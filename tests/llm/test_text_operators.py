@@ -138,6 +138,21 @@ def test_boilerplate_goes_and_copied_documents_stay(spark):
     assert all(rows[i].text == copied for i in range(24, 48)) and rows[48].text is None and len(rows) == 50
 
 
+def test_long_notices_go_from_short_pages_and_edited_copies_stay(spark):
+    notice = prose(500, 30) + "\n" + prose(501, 20)
+    pages = [prose(600 + i, 25) for i in range(48)]
+    story = [prose(700 + i, 12) for i in range(5)]
+    # Every copy has another word replaced in its third line, so that line is found nowhere else.
+    words = story[2].split()
+    edited = ["\n".join([*story[:2], " ".join([*words[:i % 12], f"edit{i}", *words[i % 12 + 1:]]), *story[3:]]) for i in range(48)]
+    # Stories that were taken over with a source line of each site's own.
+    credited = ["\n".join([prose(800, 40), prose(801, 40), f"First printed by paper {i}"]) for i in range(24)]
+    texts = [f"{notice}\n{page}" for page in pages] + edited + credited
+    rows = {r.doc_id: r for r in line_spread.without_boilerplate(frame(spark, texts)).collect()}
+    assert [rows[i].text for i in range(48)] == pages
+    assert [rows[i].text for i in range(48, len(texts))] == edited + credited
+
+
 def test_personal_data_patterns_and_added_spans(spark):
     text = 'Mail a.b@mail.example.org, 10.0.0.255 not 10.0.0.256, card 4111 1111 1111 1111, +1 (212) 555-0100. token = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"'
     rows = frame(spark, [text, *ODD]).select("doc_id", personal_data.personal_data("text", True).alias("f")).orderBy("doc_id").collect()
