@@ -27,6 +27,8 @@ MIN_CHARS = 15
 MOSTLY_SPREAD = 0.5
 #: Share above which it is a copy in any case: texts with 8/9 in common have a similarity of 0.8.
 COPY_SHARE = 8 / 9
+#: Parts over which the documents with one very common line are spread.
+PARTS = 16
 #: Relative error of the estimates at this sketch size, three standard deviations wide.
 SKETCH_LOG_K, SKETCH_ERROR = 12, 0.04
 
@@ -84,7 +86,10 @@ def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES, min_chars: in
     among_others = (hits.join(shares.select("doc_id"), "doc_id", "left_anti").groupBy("key")
                     .agg(F.countDistinct("site").alias("sites")).where(F.col("sites") >= min_sites).select("key"))
     boilerplate = among_others.union(notice_lines(docs, shares, min_sites)).distinct()
-    return hits.join(boilerplate, "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+    # The short list of lines is repeated for every part, so that no line sends all its documents to one task.
+    parts = boilerplate.select("key", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    removed = hits.withColumn("part", F.pmod(F.hash("doc_id"), F.lit(PARTS))).join(parts, ["key", "part"])
+    return removed.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
 
 
 def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, min_chars: int = MIN_CHARS) -> DataFrame:
