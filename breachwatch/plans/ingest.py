@@ -67,14 +67,22 @@ def keyed_batch_rows(batches: DataFrame) -> DataFrame:
     return batches.where(nonblank("event_id"))
 
 
+def breach_winners(batches: DataFrame, order=("batch_id", "line_no")) -> DataFrame:
+    """The landed row with the greatest landing order of every event id."""
+    return latest_per_key(coerce_breach_rows(keyed_batch_rows(batches)), ["event_id"], list(order))
+
+
 def merge_breaches(stored: DataFrame, batches: DataFrame, order=("batch_id", "line_no")) -> DataFrame:
-    """The stored breach table after merging landed batches by event id.
+    """The stored breach table after merging landed batches by event id."""
+    return merge_breach_winners(stored, breach_winners(batches, order))
+
 
-    The winning row per id has the greatest landing order; it replaces every
-    data column of the stored row, and a new id takes its ``loaded_at`` as
-    ``ingested_at``.
+def merge_breach_winners(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """The stored breach table after merging one landed row per event id.
+
+    The landed row replaces every data column of the stored row, and a new id
+    takes its ``loaded_at`` as ``ingested_at``.
     """
-    winners = latest_per_key(coerce_breach_rows(keyed_batch_rows(batches)), ["event_id"], list(order))
     return merge_into(stored.select(*BREACH_COLUMNS), winners.drop("batch_id", "line_no"), ["event_id"],
                       keep_from_target=["ingested_at"],
                       insert_values={"ingested_at": F.col("loaded_at")}).select(*BREACH_COLUMNS)
@@ -88,15 +96,28 @@ def _landed_counts(rows: DataFrame):
 
 def run_breach_ingest(store: TableStore, stored: DataFrame, batches: DataFrame) -> MergeResult:
     """Merge batches into the breach table and publish it as a new version."""
-    counts, _ = concurrently(
+    counts, winners, _ = concurrently(
         lambda: _landed_counts(batches.select("batch_id", "line_no", nonblank("event_id").alias("usable"))),
+        lambda: store.publish(breach_winners(batches), "breach_updates"),
         lambda: gate_stored_tables(stored_table_rules(stored, "breach_store")))
-    table = store.publish(merge_breaches(stored, batches), "breach_store")
+    table = store.publish(merge_breach_winners(stored, winners), "breach_store")
     report = {"set_aside": int(counts["set_aside"]), "merged": int(counts["merged"])}
     log.info("breach ingest: %s", report)
     return MergeResult(table, report)
 
 
+def update_breach_store(store: TableStore, batches: DataFrame) -> DataFrame:
+    """Merge batches into the breach table that ``store`` keeps, for regular loads into a large table.
+
+    Only the parts of the table that hold landed event ids are checked, read and written.
+    """
+    def combine(stored: DataFrame, winners: DataFrame) -> DataFrame:
+        gate_stored_tables(stored_table_rules(stored, "breach_store"))
+        return merge_breach_winners(stored, winners)
+
+    return store.merge("breach_store", store.publish(breach_winners(batches), "breach_updates"), ["event_id"], combine)
+
+
 def breach_ingest(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Merge landed breach batches into the stored breach table."""
     store = TableStore(spark, workspace or job_workspace(spark, "breach_ingest"))
@@ -128,10 +149,19 @@ def keyed_catalog_rows(rows: DataFrame) -> DataFrame:
     return rows.where(nonblank("cve_id") & F.col("date_added").isNotNull())
 
 
+def catalog_winners(entries: DataFrame, feed_url: str = KEV_FEED_URL) -> DataFrame:
+    """The newest entry of every (cve_id, date_added)."""
+    rows = keyed_catalog_rows(catalog_rows(entries, feed_url))
+    return latest_per_key(rows, ["cve_id", "date_added"], ["fetched_at", "snapshot_id", "entry_no"])
+
+
 def merge_catalog(stored: DataFrame, entries: DataFrame, feed_url: str = KEV_FEED_URL) -> DataFrame:
     """The stored catalog after merging snapshot entries by (cve_id, date_added)."""
-    rows = keyed_catalog_rows(catalog_rows(entries, feed_url))
-    winners = latest_per_key(rows, ["cve_id", "date_added"], ["fetched_at", "snapshot_id", "entry_no"])
+    return merge_catalog_winners(stored, catalog_winners(entries, feed_url))
+
+
+def merge_catalog_winners(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """The stored catalog after merging one entry per (cve_id, date_added)."""
     return merge_into(stored.select(*KEV_COLUMNS), winners.drop("snapshot_id", "entry_no"),
                       ["cve_id", "date_added"], keep_from_target=["ingested_at"],
                       insert_values={"ingested_at": F.col("fetched_at")}).select(*KEV_COLUMNS)
@@ -151,15 +181,26 @@ def run_kev_ingest(store: TableStore, stored: DataFrame, entries: DataFrame,
     """Merge snapshot entries into the catalog and publish it as a new version."""
     rows = catalog_rows(entries, feed_url)
     usable = nonblank("cve_id") & F.col("date_added").isNotNull()
-    counts, _ = concurrently(
+    counts, winners, _ = concurrently(
         lambda: _landed_counts(rows.select("snapshot_id", "entry_no", usable.alias("usable"))),
+        lambda: store.publish(catalog_winners(entries, feed_url), "kev_updates"),
         lambda: gate_stored_tables(stored_table_rules(stored, "kev_store")))
-    table = store.publish(merge_catalog(stored, entries, feed_url), "kev_store")
+    table = store.publish(merge_catalog_winners(stored, winners), "kev_store")
     report = {"set_aside": int(counts["set_aside"]), "merged": int(counts["merged"])}
     log.info("catalog ingest: %s", report)
     return MergeResult(table, report)
 
 
+def update_catalog_store(store: TableStore, entries: DataFrame, feed_url: str = KEV_FEED_URL) -> DataFrame:
+    """Merge snapshot entries into the catalog that ``store`` keeps, see :func:`update_breach_store`."""
+    def combine(stored: DataFrame, winners: DataFrame) -> DataFrame:
+        gate_stored_tables(stored_table_rules(stored, "kev_store"))
+        return merge_catalog_winners(stored, winners)
+
+    return store.merge("kev_store", store.publish(catalog_winners(entries, feed_url), "kev_updates"),
+                       ["cve_id", "date_added"], combine)
+
+
 def kev_ingest(spark: SparkSession, tables_dir: str, feed_url: str = KEV_FEED_URL,
                workspace: str | None = None) -> DataFrame:
     """Merge landed catalog snapshots into the stored catalog."""

@@ -5,16 +5,24 @@ version it reads: it writes a new version folder next to the old ones and the
 version becomes visible only once Spark has committed the whole write (the
 ``_SUCCESS`` marker).  A failed or interrupted run therefore leaves the
 previous version readable, and readers always pick the newest complete one.
+
+A table that merges keep current is split into parts by a hash of its key.
+Its versions then hold only the parts that a merge changed, and readers take
+the newest copy of every part.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: The tables that merges write to.
 STORED_TABLES = ("breach_store", "kev_store", "cve_store")
+#: Rows that one part of a split table should hold.
+ROWS_PER_PART = 10_000_000
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -31,6 +39,8 @@ class TableStore:
     """
 
     _VERSION = re.compile(r"^v(\d{8})$")
+    #: Folder of one part: the version that last wrote the table whole, the number of parts, and which of them it is.
+    _PART = re.compile(r"^_part=(\d+)-(\d+)-(\d+)$")
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -60,17 +70,43 @@ class TableStore:
         return [v for v, done in self._versions(name) if done]
 
     def read_versions(self, name: str, versions: list[int]) -> DataFrame:
-        """The rows of several versions together."""
-        return self.spark.read.parquet(*[f"{self.root}/{name}/v{v:08d}" for v in versions])
+        """The rows of several versions together; each one is the whole table as it was then."""
+        return self.spark.read.parquet(*[path for v in versions for path in self._paths(name, v)])
+
+    def written_parts(self, name: str, version: int) -> list[int]:
+        """The parts that a version of a split table wrote; none if the table was not split then."""
+        return sorted(part for _, _, part in self._part_folders(name, version))
+
+    def _part_folders(self, name: str, version: int) -> dict[tuple[int, int, int], str]:
+        path = f"{self.root}/{name}/v{version:08d}"
+        names = [status.getPath().getName() for status in self._fs.listStatus(self._Path(path))]
+        return {tuple(map(int, m.groups())): f"{path}/{m.string}" for m in map(self._PART.match, names) if m}
+
+    def _newest_parts(self, name: str, version: int) -> tuple[int, int, dict[int, str]]:
+        """Base version, number of parts and newest folder of each part, as of ``version``; 0 parts if it is not split."""
+        own = self._part_folders(name, version)
+        if not own:
+            return version, 0, {}
+        base, parts, _ = next(iter(own))
+        newest = {}
+        for v in self.versions(name):
+            if base <= v <= version:
+                newest.update({part: path for (of, _, part), path in self._part_folders(name, v).items() if of == base})
+        return base, parts, newest
+
+    def _paths(self, name: str, version: int) -> list[str]:
+        return list(self._newest_parts(name, version)[2].values()) or [f"{self.root}/{name}/v{version:08d}"]
 
     def exists(self, name: str) -> bool:
         return self.latest_path(name) is not None
 
     def read(self, name: str, schema=None, fmt: str = "parquet") -> DataFrame:
-        path = self.latest_path(name)
-        if path is None:
+        versions = self.versions(name)
+        if not versions:
             raise FileNotFoundError(f"no complete version of table {name!r} under {self.root}")
-        return self._reader(schema, fmt)(path)
+        if fmt == "parquet":
+            return self.read_versions(name, versions[-1:])
+        return self._reader(schema, fmt)(self.latest_path(name))
 
     def _reader(self, schema, fmt):
         if fmt == "csv":
@@ -85,9 +121,7 @@ class TableStore:
         ``fmt="csv"`` writes headered CSV with doubled-quote escaping (the
         canonical breach file format) and reads it back with ``df``'s schema.
         """
-        versions = self._versions(name)
-        nxt = (versions[-1][0] + 1) if versions else 1
-        path = f"{self.root}/{name}/v{nxt:08d}"
+        path = f"{self.root}/{name}/v{self._next_version(name):08d}"
         out = df.coalesce(partitions) if partitions else df
         writer = out.write.mode("errorifexists")
         if fmt == "csv":
@@ -97,6 +131,48 @@ class TableStore:
             writer.parquet(path)
         return self._reader(df.schema, fmt)(path)
 
+    def _next_version(self, name: str) -> int:
+        versions = self._versions(name)
+        return versions[-1][0] + 1 if versions else 1
+
+    def merge(self, name: str, updates: DataFrame, keys: Sequence[str],
+              combine: Callable[[DataFrame, DataFrame], DataFrame], rows_per_part: int = ROWS_PER_PART) -> DataFrame:
+        """Merge ``updates`` into the table and return it, writing only the parts that hold keys of the updates.
+
+        ``combine(stored, updates)`` gives the merged rows.  It gets the stored
+        rows of those parts only, and must keep every row in its part, so it
+        may neither change nor look beyond the keys.  ``updates`` are read
+        several times and should come from a written table.
+
+        The first merge into a table splits it.  Once it has twice the rows
+        its parts are meant for, a merge writes it whole with more parts, so
+        over time a row is rewritten for the table's growth only a few times.
+        A merge that fails leaves the table as it was.  Empty updates write
+        nothing.
+        """
+        stored, n_updates = self.read(name), updates.count()
+        if not n_updates:
+            return stored
+        base, parts, newest = self._newest_parts(name, self.versions(name)[-1])
+        version = self._next_version(name)
+        wanted = -(-(stored.count() + n_updates) // rows_per_part)
+        if not parts or wanted > 2 * parts:
+            base, parts = version, wanted
+        else:
+            typed = [F.col(k).cast(stored.schema[k].dataType) for k in keys]
+            changed = [row[0] for row in updates.select(part_of(typed, parts)).distinct().collect()]
+            held = [newest[part] for part in changed if part in newest]
+            stored = self.spark.read.parquet(*held) if held else stored.limit(0)
+        label = F.format_string(f"{base}-{parts}-%d", part_of([F.col(k) for k in keys], parts))
+        (combine(stored, updates).withColumn("_part", label).hint("rebalance", "_part")
+         .write.mode("errorifexists").partitionBy("_part").parquet(f"{self.root}/{name}/v{version:08d}"))
+        return self.read(name)
+
+
+def part_of(keys: Sequence[Column], parts: int) -> Column:
+    """Which of ``parts`` parts a key belongs to."""
+    return F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
+
 
 def published(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a complete version of the table ``name`` in a workspace of its own, and read it back."""

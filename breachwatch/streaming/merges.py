@@ -12,8 +12,9 @@ Streaming's file source and handles every micro-batch in ``foreachBatch``:
   keeps each stored row's landing order and only lets a newer landing replace
   it.  A replayed micro-batch, a file landed twice, files arriving out of order
   or a progress folder started afresh therefore all end in the same table;
-* the merged table is published as a new version, so a crash mid-write
-  leaves the previous version readable, and the changes are merged by the next run.
+* the merge writes only the parts of the table that hold changed keys, as a
+  new version, so a crash mid-write leaves the previous version readable, and
+  the changes are merged by the next run.
 
 There is no watermark: rows about old events and late corrections must be
 applied whatever their event date, and a watermark would drop them.  State is
@@ -45,7 +46,7 @@ from breachwatch.plans.ingest import (BREACH_COLUMNS, KEV_COLUMNS, KEV_FEED_URL,
 from breachwatch.plans.marts import industry_metrics, kev_monthly_counts
 from breachwatch.plans.staging import stage_breaches, stage_kev
 from breachwatch.session import DEFAULT_NOW
-from breachwatch.sources.tables import TableStore
+from breachwatch.sources.tables import TableStore, materialize
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +66,7 @@ def run_file_stream(spark: SparkSession, landing: str, schema: T.StructType, che
 
 def merge_landed(store: TableStore, table: str, keys: list[str], order: tuple[str, ...],
                  on_merged: Callable[[int, DataFrame], None] | None = None, **merge: object) -> None:
-    """Merge the changes that micro-batches published and ``table`` does not hold yet, in one rewrite.
+    """Merge the changes that micro-batches published and ``table`` does not hold yet, all at once.
 
     ``on_merged(version, changes)`` gets the table's version before the merge
     and the winning changes, and runs before they count as merged; if it fails,
@@ -76,9 +77,9 @@ def merge_landed(store: TableStore, table: str, keys: list[str], order: tuple[st
     landed = [v for v in store.versions(f"{table}_changes") if v > merged_up_to]
     if not landed:
         return
-    changes = latest_per_key(store.read_versions(f"{table}_changes", landed), keys, list(order))
+    changes = materialize(latest_per_key(store.read_versions(f"{table}_changes", landed), keys, list(order)), "changes")
     before = store.versions(table)[-1]
-    store.publish(merge_newer(store.read(table), changes, keys, list(order), **merge), table)
+    store.merge(table, changes, keys, lambda stored, new: merge_newer(stored, new, keys, list(order), **merge))
     if on_merged is not None:
         on_merged(before, changes)
     store.publish(store.spark.createDataFrame([(landed[-1],)], "version long"), marker)

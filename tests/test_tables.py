@@ -66,3 +66,64 @@ def test_merge_job_refuses_a_store_with_duplicate_keys(spark, workspace):
     with pytest.raises(ValueError):
         run_breach_ingest(store, stored, batches)
     assert not store.exists("breach_store")
+
+
+def keyed_rows(spark, rows):
+    return spark.createDataFrame(rows, "k string, v long")
+
+
+def test_merge_writes_only_the_parts_of_changed_keys(spark, workspace):
+    from breachwatch.operators.merge import merge_into
+
+    store = TableStore(spark, workspace)
+    combine = lambda stored, updates: merge_into(stored, updates, ["k"])
+    rows = {f"k{i}": i for i in range(100)}
+    store.publish(keyed_rows(spark, list(rows.items())[:-1]), "t")
+    store.merge("t", keyed_rows(spark, [("k99", 99)]), ["k"], combine, rows_per_part=10)
+    assert store.written_parts("t", 2) == list(range(10))
+    for key, value in [("k5", -5), ("new", 1), (None, 0)]:
+        rows[key] = value
+        merged = store.merge("t", keyed_rows(spark, [(key, value)]), ["k"], combine, rows_per_part=10)
+        assert len(store.written_parts("t", store.versions("t")[-1])) == 1
+        assert dict(map(tuple, merged.collect())) == rows and merged.count() == len(rows)
+    assert store.merge("t", keyed_rows(spark, []), ["k"], combine).count() == len(rows)
+    assert store.versions("t") == [1, 2, 3, 4, 5]
+    assert dict(map(tuple, store.read_versions("t", [2]).collect()))["k5"] == 5
+
+
+def test_failed_merge_leaves_the_table_and_growth_adds_parts(spark, workspace):
+    from breachwatch.operators.merge import merge_into
+
+    store = TableStore(spark, workspace)
+    combine = lambda stored, updates: merge_into(stored, updates, ["k"])
+    store.publish(keyed_rows(spark, []), "t")
+    store.merge("t", keyed_rows(spark, [("a", 1), ("b", 2)]), ["k"], combine, rows_per_part=10)
+    with pytest.raises(Exception):
+        store.merge("t", keyed_rows(spark, [("a", 7)]), ["k"], lambda stored, updates: combine(stored, updates).select(
+            "k", F.when(F.col("v") == 7, F.raise_error(F.lit("stopped"))).otherwise(F.col("v")).cast("long").alias("v")))
+    assert sorted(map(tuple, store.read("t").collect())) == [("a", 1), ("b", 2)]
+    store.merge("t", keyed_rows(spark, [(f"k{i}", i) for i in range(58)]), ["k"], combine, rows_per_part=10)
+    assert store.written_parts("t", store.versions("t")[-1]) == list(range(6))
+    # A table written whole again is read as such, and split by the next merge.
+    store.publish(store.read("t").where("k < 'c'"), "t")
+    assert store.read("t").count() == 2
+    assert store.merge("t", keyed_rows(spark, [("c", 3)]), ["k"], combine, rows_per_part=10).count() == 3
+
+
+def test_regular_loads_equal_one_merge(spark, workspace):
+    from breachwatch.plans.ingest import merge_breaches, merge_catalog, update_breach_store, update_catalog_store
+    from breachwatch.sources.tables import load
+    from tests_support import data_dir, sorted_rows
+
+    store, tables = TableStore(spark, workspace), data_dir("sf0.001")
+    for name, landed, order, update, merge in (
+            ("breach_store", "breach_batches", "batch_id", update_breach_store, merge_breaches),
+            ("kev_store", "kev_entries", "snapshot_id", update_catalog_store, merge_catalog)):
+        base, landed = load(spark, tables, name), load(spark, tables, landed)
+        middle = landed.agg(F.median(order)).first()[0]
+        store.publish(base, name)
+        update(store, landed.where(F.col(order) <= middle))
+        got = update(store, landed.where(F.col(order) > middle))
+        once = merge(base, landed)
+        # A key that both loads insert keeps the time of its first one.
+        assert sorted_rows(got.drop("ingested_at")) == sorted_rows(once.drop("ingested_at"))
