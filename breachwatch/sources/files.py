@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from breachwatch.functions.columns import parse_count, parse_date
+from breachwatch.sources.tables import materialize
 
 #: Catalog feed document: every leaf is text, as published.
 KEV_FEED_SCHEMA = T.StructType([
@@ -33,19 +34,24 @@ CANONICAL_OPTIONAL = ("organization", "industry", "breach_type", "location", "de
 def read_export_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Portal export files as (export_id, line_no, line) rows.
 
-    Line numbers need a file's lines in order, so each file is read whole
-    (``wholetext``) and split; files are read in parallel, one per task.  The
+    Files are read in blocks, so several tasks share a large one.  The lines are
+    written once when this function is called, each with its place in its block;
+    the number of lines in the blocks before it then gives its line number.  The
     export id is the file name without its folder and extension, or what a
-    folder named ``export_id=...`` says.  A final empty line after the last
-    newline is not a record and is dropped.
+    folder named ``export_id=...`` says.  A last newline ends the last line and
+    starts no other; an empty file has no rows.
     """
-    path = F.col("_metadata.file_path")
-    files = spark.read.text(paths, wholetext=True).select(
-        F.coalesce(F.nullif(F.regexp_extract(path, r"/export_id=([^/]+)/[^/]+$", 1), F.lit("")),
-                   F.regexp_extract(path, r"([^/]+?)(\.[^./]*)?$", 1)).alias("export_id"),
-        F.regexp_replace(F.col("value"), r"\r?\n$", "").alias("_text"))
-    return files.select("export_id", F.posexplode(F.split("_text", r"\r?\n")).alias("line_no", "line")).select(
-        "export_id", F.col("line_no").cast("long"), "line")
+    path = F.col("_metadata.file_path").alias("file")
+    placed = materialize(spark.read.text(paths, lineSep="\n").select(
+        path, F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"),
+        F.regexp_replace("value", r"\r$", "").alias("line")), "export-lines")
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (placed.groupBy("file", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
+              .select("file", "block", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")).alias("shift")))
+    numbered = placed.join(blocks, ["file", "block"]).select("file", (F.col("place") + F.col("shift")).alias("line_no"), "line")
+    export_id = F.coalesce(F.nullif(F.regexp_extract("file", r"/export_id=([^/]+)/[^/]+$", 1), F.lit("")),
+                           F.regexp_extract("file", r"([^/]+?)(\.[^./]*)?$", 1))
+    return numbered.select(export_id.alias("export_id"), "line_no", "line")
 
 
 def read_breach_csv(spark: SparkSession, paths: str | Sequence[str], loaded_at=None, batch_id: int = 0) -> DataFrame:

@@ -31,6 +31,23 @@ def test_export_lines_feed_the_conversion(spark, workspace):
     assert ids == ["acme-20240115-dup1", "acme-20240115-dup2", "bay-clinic,-inc.-20240131"]
 
 
+def test_lines_of_a_file_read_by_several_tasks_keep_their_numbers(spark, workspace):
+    root, setting = local_dir(workspace), "spark.sql.files.maxPartitionBytes"
+    # Invented lines of very different lengths, blank ones and both kinds of line ends included.
+    texts = {"long": ["x" * (i * 37 % 211) + f" {i}" if i % 9 else "" for i in range(500)], "short": ["only"], "none": []}
+    for name, lines in texts.items():
+        ends = ["\r\n" if i % 4 == 0 else "\n" for i in range(len(lines))]
+        write(f"{root}/exports/{name}.csv", "".join(map("".join, zip(lines, ends))))
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1000")
+    try:
+        assert spark.read.text(f"{root}/exports").rdd.getNumPartitions() > 20
+        rows = read_export_lines(spark, f"{root}/exports").collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(map(tuple, rows)) == sorted((name, i, line) for name, lines in texts.items() for i, line in enumerate(lines))
+
+
 def test_breach_csv_reader(spark, workspace):
     root = local_dir(workspace)
     # Invented canonical batch: a multi-line description and messy counts and dates.
