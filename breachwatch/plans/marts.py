@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breachwatch.functions.columns import month_start, safe_share
-from breachwatch.operators.median import grouped_sums_and_median, round_half_away
+from breachwatch.operators.joins import join_keys
+from breachwatch.operators.median import grouped_median, grouped_sums_and_median, round_half_away
 from breachwatch.operators.windows import forward_window_counts, month_spine
 from breachwatch.plans.staging import stage_breaches, stage_kev
 from breachwatch.session import DEFAULT_AS_OF, DEFAULT_NOW, job_workspace
@@ -60,6 +61,25 @@ def industry_metrics(staged: DataFrame) -> DataFrame:
     return monthly_breach_metrics(staged, "industry")
 
 
+def record_counts(staged: DataFrame) -> DataFrame:
+    """Breaches per month, industry and number of records: all that the industry metrics depend on."""
+    return staged.groupBy(month_start("event_date").alias("period_start"), "industry", "records_affected").agg(
+        F.count(F.lit(1)).alias("breaches"), F.count_if("ransomware_flag").alias("ransomware"),
+        F.count_if("mega_breach").alias("mega"))
+
+
+def metrics_of_counts(counts: DataFrame) -> DataFrame:
+    """The industry metrics, from :func:`record_counts` instead of the breaches."""
+    keys = ["period_start", "industry"]
+    totals = counts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("breaches", "ransomware", "mega")])
+    medians = grouped_median(counts, keys, "records_affected", weight="breaches")
+    return join_keys(totals, medians, keys, "left").select(
+        *keys, F.col("breaches").alias("breach_count"), F.col("ransomware").alias("ransomware_count"),
+        safe_share("ransomware", "breaches").alias("ransomware_share"),
+        round_half_away(F.col("median")).alias("median_records"),
+        (F.col("mega") / F.col("breaches")).cast("double").alias("mega_breach_rate"))
+
+
 def kev_monthly_counts(staged_kev: DataFrame) -> DataFrame:
     """Staged CVEs per month of their current ``date_added`` (no spine)."""
     return (staged_kev.groupBy(month_start("date_added").alias("period_start"))

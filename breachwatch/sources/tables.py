@@ -73,6 +73,17 @@ class TableStore:
         """The rows of several versions together; each one is the whole table as it was then."""
         return self.spark.read.parquet(*[path for v in versions for path in self._paths(name, v)])
 
+    def read_near(self, name: str, version: int, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The table as of ``version``, without the parts that can't hold any key of ``rows``."""
+        table = self.read_versions(name, [version])
+        _, parts, newest = self._newest_parts(name, version)
+        if not parts:
+            return table
+        typed = [F.col(k).cast(table.schema[k].dataType) for k in keys]
+        wanted = [row[0] for row in rows.select(part_of(typed, parts)).distinct().collect()]
+        held = [newest[part] for part in wanted if part in newest]
+        return self.spark.read.parquet(*held) if held else table.limit(0)
+
     def written_parts(self, name: str, version: int) -> list[int]:
         """The parts that a version of a split table wrote; none if the table was not split then."""
         return sorted(part for _, _, part in self._part_folders(name, version))
@@ -153,16 +164,13 @@ class TableStore:
         stored, n_updates = self.read(name), updates.count()
         if not n_updates:
             return stored
-        base, parts, newest = self._newest_parts(name, self.versions(name)[-1])
+        base, parts, _ = self._newest_parts(name, self.versions(name)[-1])
         version = self._next_version(name)
         wanted = -(-(stored.count() + n_updates) // rows_per_part)
         if not parts or wanted > 2 * parts:
             base, parts = version, wanted
         else:
-            typed = [F.col(k).cast(stored.schema[k].dataType) for k in keys]
-            changed = [row[0] for row in updates.select(part_of(typed, parts)).distinct().collect()]
-            held = [newest[part] for part in changed if part in newest]
-            stored = self.spark.read.parquet(*held) if held else stored.limit(0)
+            stored = self.read_near(name, self.versions(name)[-1], updates, keys)
         label = F.format_string(f"{base}-{parts}-%d", part_of([F.col(k) for k in keys], parts))
         (combine(stored, updates).withColumn("_part", label).hint("rebalance", "_part")
          .write.mode("errorifexists").partitionBy("_part").parquet(f"{self.root}/{name}/v{version:08d}"))

@@ -39,11 +39,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from breachwatch.functions.columns import month_start, nonblank
+from breachwatch.operators.joins import join_keys
 from breachwatch.operators.merge import latest_per_key, merge_newer
 from breachwatch.plans.enrich import CVE_COLUMNS, last_attempts, malformed_bodies, parse_bodies
 from breachwatch.plans.ingest import (BREACH_COLUMNS, KEV_COLUMNS, KEV_FEED_URL, catalog_rows,
                                       coerce_breach_rows, keyed_catalog_rows)
-from breachwatch.plans.marts import industry_metrics, kev_monthly_counts
+from breachwatch.plans.marts import kev_monthly_counts, metrics_of_counts, record_counts
 from breachwatch.plans.staging import stage_breaches, stage_kev
 from breachwatch.session import DEFAULT_NOW
 from breachwatch.sources.tables import TableStore, materialize
@@ -138,43 +139,57 @@ def stream_breach_batches(spark: SparkSession, landing: str, schema: T.StructTyp
     return store.read("breach_state").select(*BREACH_COLUMNS)
 
 
-def _touched_groups(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    staged = stage_breaches(rows.join(ids, "event_id", "left_semi"), DEFAULT_NOW)
-    return staged.select(month_start("event_date").alias("period_start"), "industry")
+def merge_record_counts(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Record counts after adding ``changes``, which may be negative; rows without any count left go."""
+    keys, counts = ["period_start", "industry", "records_affected"], ["breaches", "ransomware", "mega"]
+    return (stored.unionByName(changes).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts])
+            .where("breaches <> 0 or ransomware <> 0 or mega <> 0").select(*stored.columns))
 
 
-def refresh_industry_metrics(metrics: DataFrame, before: DataFrame, after: DataFrame, ids: DataFrame) -> DataFrame:
-    """The industry metrics after a merge that changed the events ``ids``.
+def stream_breach_metrics(spark: SparkSession, landing: str, schema: T.StructType, base: DataFrame,
+                          store: TableStore, checkpoint: str) -> DataFrame:
+    """Keep the industry metrics current while breach batches stream in.
 
-    Touched groups are those of the changed events before and after the
-    merge, so a corrected row leaves its former group.  Only rows of touched
-    groups are re-aggregated; other groups keep their published metrics.
+    The metrics come from stored counts of breaches per month, industry and
+    number of records.  A merge takes the changed events out of these counts as
+    they were and adds them as they are, and recomputes the groups this touches.
+    No other breach is read again, though every median stays exact.
     """
-    touched = _touched_groups(before, ids).unionByName(_touched_groups(after, ids)).distinct()
-    keys = ["period_start", "industry"]
-    staged = stage_breaches(after, DEFAULT_NOW)
-    affected = (staged.withColumn("period_start", month_start("event_date"))
-                .join(touched, keys, "left_semi").drop("period_start"))
-    return metrics.join(touched, keys, "left_anti").unionByName(industry_metrics(affected))
+    mart, counts, group = "industry_time_metrics", "industry_record_counts", ["period_start", "industry"]
 
+    def counted(state: DataFrame) -> DataFrame:
+        return record_counts(stage_breaches(state.select(*BREACH_COLUMNS), DEFAULT_NOW))
 
-def stream_breach_metrics(spark: SparkSession, landing: str, schema: T.StructType, base: DataFrame,
-                          store: TableStore, checkpoint: str) -> DataFrame:
-    """Keep the industry metrics current while breach batches stream in."""
-    whole = lambda state: industry_metrics(stage_breaches(state.select(*BREACH_COLUMNS), DEFAULT_NOW))
-    mart = "industry_time_metrics"
-    if not store.exists(mart):
-        store.publish(whole(_breach_state(store, base)), mart)
-        _mark_mart(store, mart, "breach_state")
+    def rebuild(state: DataFrame) -> DataFrame:
+        return metrics_of_counts(store.publish(counted(state), counts))
 
     def on_merged(before: int, changes: DataFrame) -> None:
-        keep_current(store, mart, "breach_state", before, lambda old, new: refresh_industry_metrics(
-            store.read(mart), old, new, changes.select("event_id")), whole)
+        ids = changes.select("event_id")
 
+        def update(old: DataFrame, new: DataFrame) -> DataFrame:
+            then, now = [counted(store.read_near("breach_state", version, ids, ["event_id"]).join(ids, "event_id", "left_semi"))
+                         for version in (before, store.versions("breach_state")[-1])]
+            taken = then.select(*group, "records_affected", *[(-F.col(c)).alias(c) for c in ("breaches", "ransomware", "mega")])
+            moved = materialize(merge_record_counts(taken, now), "moved-counts")
+            return refresh_industry_metrics(store.read(mart), store.merge(counts, moved, group, merge_record_counts), moved)
+
+        keep_current(store, mart, "breach_state", before, update, rebuild)
+
+    if not (store.exists(mart) and store.exists(counts)):
+        store.publish(rebuild(_breach_state(store, base)), mart)
+        _mark_mart(store, mart, "breach_state")
     stream_breach_batches(spark, landing, schema, base, store, checkpoint, on_merged=on_merged)
     return store.read(mart)
 
 
+def refresh_industry_metrics(metrics: DataFrame, counts: DataFrame, moved: DataFrame) -> DataFrame:
+    """The industry metrics after their record counts changed by ``moved``; other groups keep their published metrics."""
+    keys = ["period_start", "industry"]
+    touched = moved.select(*keys).distinct()
+    return (join_keys(metrics, touched, keys, "left_anti")
+            .unionByName(metrics_of_counts(join_keys(counts, touched, keys, "left_semi"))))
+
+
 # --- catalog snapshots ---------------------------------------------------------------------------
 
 

@@ -79,6 +79,33 @@ def test_metrics_stream_survives_a_stop_between_state_and_mart(spark, workspace,
     assert sorted_rows(got) == sorted_rows(expected)
 
 
+def test_metrics_follow_corrections_through_stored_counts(spark, workspace):
+    """Every kind of correction: records, breach type alone, month, industry, an event without a date."""
+    from breachwatch.plans.marts import industry_metrics
+    from breachwatch.plans.staging import stage_breaches
+    from breachwatch.session import DEFAULT_NOW
+    from breachwatch.streaming.merges import stream_breach_metrics
+
+    base = spark.createDataFrame([(f"E{i}", dt.date(2021, 1 + i % 2, 1), "o", "energy", "Theft", n, "l", "d", "u", T0)
+                                  for i, n in enumerate([5, 7, 7, None, 2_000_000, 9])], STORE_SCHEMA)
+    store, landed = TableStore(spark, f"{workspace}/tables"), []
+    schema = spark.createDataFrame([], BATCH_SCHEMA).schema
+    for number, rows in enumerate([[("E0", "2021-01-01", "energy", "6"), ("E1", "2021-02-01", "energy", "7")],
+                                   [("E2", "2021-05-01", "energy", "7"), ("E4", None, "energy", "1"), ("E5", "2021-02-03", None, "9")],
+                                   [("E4", "2021-01-09", "energy", "3000000"), ("N", "2021-01-09", "energy", "8")]], 1):
+        new = batch(number, rows)
+        if number == 1:  # E1 only becomes a ransomware case
+            new[1] = new[1][:8] + ("Ransomware",) + new[1][9:]
+        spark.createDataFrame(new, BATCH_SCHEMA).coalesce(1).write.parquet(f"{workspace}/landing/part-{number}")
+        landed += new
+        got = stream_breach_metrics(spark, f"{workspace}/landing/*", schema, base, store, f"{workspace}/progress")
+        merged = merge_breaches(base, spark.createDataFrame(landed, BATCH_SCHEMA))
+        assert sorted_rows(got) == sorted_rows(industry_metrics(stage_breaches(merged, DEFAULT_NOW)))
+    # Counts were published whole once, and only merged since.
+    assert [bool(store.written_parts("industry_record_counts", v)) for v in store.versions("industry_record_counts")] == [
+        False, True, True, True]
+
+
 def test_reused_progress_folder_misses_no_rows(spark, workspace):
     """A progress folder that was emptied numbers its micro-batches from 0 again."""
     base = spark.createDataFrame([], STORE_SCHEMA)
