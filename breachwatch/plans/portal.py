@@ -32,7 +32,7 @@ from breachwatch.plans.ingest import BREACH_COLUMNS, MergeResult, gate_stored_ta
 from breachwatch.plans.marts import industry_metrics
 from breachwatch.plans.staging import stage_breaches
 from breachwatch.operators.merge import latest_per_key, merge_into
-from breachwatch.session import DEFAULT_NOW, job_workspace
+from breachwatch.session import DEFAULT_NOW, concurrently, job_workspace
 from breachwatch.sources.tables import TableStore, load
 
 log = logging.getLogger(__name__)
@@ -53,6 +53,9 @@ PORTAL_URL = "https://ocrportal.hhs.gov/ocr/breach/breach_report.jsf"
 #: Every converted portal row belongs to this industry.
 PORTAL_INDUSTRY = "healthcare"
 
+#: Failed exports that a report names; the table ``failed_exports`` holds them all.
+NAMED_FAILURES = 100
+
 CANONICAL_COLUMNS = ("export_id", "line_no", "event_id", "event_date", "industry", "breach_type",
                      "records_affected", "location", "source_url")
 
@@ -142,19 +145,27 @@ def convert_exports(lines: DataFrame, portal_url: str = PORTAL_URL) -> DataFrame
 
 
 def report_unusable(lines: DataFrame) -> list[tuple[str, list[str]]]:
-    """Log and return the exports that fail for missing required header roles."""
-    failed = [(r.export_id, list(r.missing_roles)) for r in missing_roles(lines).collect()]
-    for export_id, roles in failed:
+    """Log and return the first exports that fail for missing required header roles, by id."""
+    return name_failures(missing_roles(lines))
+
+
+def name_failures(failed: DataFrame) -> list[tuple[str, list[str]]]:
+    rows = failed.orderBy("export_id").limit(NAMED_FAILURES + 1).collect()
+    first = [(r.export_id, list(r.missing_roles)) for r in rows[:NAMED_FAILURES]]
+    for export_id, roles in first:
         log.warning("portal export %s lacks required roles: %s", export_id, ", ".join(roles))
-    return failed
+    if len(rows) > NAMED_FAILURES:
+        log.warning("more than %d portal exports lack required roles", NAMED_FAILURES)
+    return first
 
 
 def run_portal_conversion(store: TableStore, lines: DataFrame, portal_url: str = PORTAL_URL) -> MergeResult:
-    """Convert the exports and publish them as a headered CSV folder."""
-    failed = report_unusable(lines)
-    written = store.publish(convert_exports(lines, portal_url), "portal_canonical", fmt="csv")
-    report = {"failed_exports": failed, "written": int(written.count())}
-    log.info("portal conversion wrote %d rows", report["written"])
+    """Convert the exports and publish them as a headered CSV folder, and the failed exports as a table."""
+    failed, written = concurrently(
+        lambda: store.publish(missing_roles(lines), "failed_exports"),
+        lambda: store.publish(convert_exports(lines, portal_url), "portal_canonical", fmt="csv"))
+    report = {"failed_exports": name_failures(failed), "failed": int(failed.count()), "written": int(written.count())}
+    log.info("portal conversion wrote %d rows; %d exports failed", report["written"], report["failed"])
     return MergeResult(written, report)
 
 

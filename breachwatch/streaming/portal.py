@@ -47,7 +47,7 @@ def stream_portal_exports(spark: SparkSession, landing: str, schema: T.StructTyp
     """Convert every landed export into canonical CSV rows below ``folder``; returns the current rows."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        failed = report_unusable(batch)
+        report_unusable(batch)
         # Micro-batches run one after another, so their start times order the deliveries of all runs.
         attempt = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S.%f}-{epoch}"
         rows = convert_exports(batch, portal_url).withColumn("landing", F.lit(attempt))
@@ -55,7 +55,7 @@ def stream_portal_exports(spark: SparkSession, landing: str, schema: T.StructTyp
             f"{folder}/rows", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         (batch.select("export_id").distinct().withColumn("landing", F.lit(attempt))
          .write.mode("append").parquet(f"{folder}/deliveries"))
-        log.info("portal stream epoch %d: %d exports lack required roles", epoch, len(failed))
+        log.info("portal stream epoch %d is converted", epoch)
 
     run_file_stream(spark, landing, schema, checkpoint, handle)
     return read_canonical(spark, folder)

@@ -192,3 +192,15 @@ def test_export_without_required_roles_is_reported_and_skipped(spark):
     lines = bad.unionByName(portal_lines(spark))
     assert report_unusable(lines) == [("bad", ["affected", "breach_type"])]
     assert {r.export_id for r in convert_exports(lines).collect()} == {"exp-1"}
+
+
+def test_failed_exports_are_published(spark, workspace):
+    from breachwatch.plans import portal
+    from breachwatch.sources.tables import TableStore
+
+    bad = [(f"bad-{i}", 0, "State,Date") for i in range(portal.NAMED_FAILURES + 2)]
+    lines = portal_lines(spark).unionByName(spark.createDataFrame(bad, "export_id string, line_no long, line string"))
+    store = TableStore(spark, workspace)
+    report = portal.run_portal_conversion(store, lines).report
+    assert report["failed"] == len(bad) == store.read("failed_exports").count() and report["written"] == 6
+    assert len(report["failed_exports"]) == portal.NAMED_FAILURES
