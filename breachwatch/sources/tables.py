@@ -14,7 +14,9 @@ the newest copy of every part.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -189,6 +191,10 @@ def published(df: DataFrame, name: str) -> DataFrame:
     return TableStore(df.sparkSession, job_workspace(df.sparkSession, name)).publish(df, name)
 
 
+#: Folders that the enclosing ``only_result_kept`` block has written, innermost block.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet below the checkpoint root and read it back.
 
@@ -203,5 +209,30 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     from breachwatch.session import checkpoint_root
 
     path = f"{checkpoint_root(df.sparkSession)}/breachwatch/stages/{label}-{uuid.uuid4().hex}"
+    if (written := _written.get()) is not None:
+        written.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def only_result_kept(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that :func:`materialize` writes in this block when it ends, except the last one.
+
+    The last table is the block's result; nothing that is used after the block
+    may read the others.  Inside another such block, the result counts as
+    written by that one.  A block that fails keeps nothing.
+    """
+    outer, written = _written.get(), []
+    token = _written.set(written)
+    try:
+        yield
+        if written:
+            result = written.pop()
+            if outer is not None:
+                outer.append(result)
+    finally:
+        _written.reset(token)
+        for path in written:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -127,3 +127,26 @@ def test_regular_loads_equal_one_merge(spark, workspace):
         once = merge(base, landed)
         # A key that both loads insert keeps the time of its first one.
         assert sorted_rows(got.drop("ingested_at")) == sorted_rows(once.drop("ingested_at"))
+
+
+def test_only_the_result_of_a_block_stays(spark):
+    import os
+
+    from breachwatch.sources.tables import materialize, only_result_kept
+
+    def there(df):
+        return os.path.exists(df.inputFiles()[0].replace("file://", ""))
+
+    before = materialize(spark.range(1))
+    with only_result_kept(spark):
+        first = materialize(spark.range(2))
+        with only_result_kept(spark):
+            inner = materialize(first.union(first))
+            middle = materialize(inner.union(inner))
+        assert there(first) and not there(inner) and middle.count() == 8
+        result = materialize(middle.union(first))
+    assert result.count() == 10 and before.count() == 1 and not there(first) and not there(middle)
+    with pytest.raises(KeyError), only_result_kept(spark):
+        lost = materialize(spark.range(2))
+        raise KeyError("stopped")
+    assert not there(lost)
