@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from breachwatch.sources.tables import materialize
+from breachwatch.sources.tables import materialize, only_result_kept
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,8 +15,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     then the label of its label, so chains shorten by half or more.  A round
     is a few joins and grouped minima, which Spark combines before the
     shuffle; its result is written to the checkpoint folder, so a lost
-    executor never replays earlier rounds.
+    executor never replays earlier rounds.  Earlier rounds' tables are deleted
+    at the end.
     """
+    with only_result_kept(links.sparkSession):
+        return _smallest_labels(links)
+
+
+def _smallest_labels(links: DataFrame) -> DataFrame:
     both = materialize(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
     labels = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label")),
                          "labels")

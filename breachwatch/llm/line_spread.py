@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breachwatch.sources.tables import load, materialize
+from breachwatch.sources.tables import load, materialize, only_result_kept
 
 #: Distinct sites from which a line counts as boilerplate.
 MIN_SITES = 10
@@ -64,8 +64,8 @@ def notice_lines(docs: DataFrame, shares: DataFrame, min_sites: int) -> DataFram
                         & (2 * F.col("voices") >= F.col("pages"))).select(F.explode("keys").alias("key"))
 
 
-def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``doc_id`` and ``keys`` of the boilerplate lines in each document that has any."""
+def spread_lines(docs: DataFrame, min_sites: int, min_chars: int) -> DataFrame:
+    """Each line that ``min_sites`` sites or more carry, once for every document that has it."""
     lines = F.filter(F.split("text", "\n"), lambda line: F.length(line) >= min_chars)
     found = materialize(
         docs.where("doc_id is not null").select("doc_id", F.col("source").alias("site"), F.length("text").alias("size"),
@@ -79,7 +79,13 @@ def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES, min_chars: in
     exact = (found.join(near, "key").groupBy("key").agg(F.countDistinct("site").alias("sites"))
              .where(F.col("sites") >= min_sites).select("key"))
     certain = spread.where(F.col("sites") > min_sites + margin).select("key").union(exact)
-    hits = materialize(found.join(certain, "key"), "hits")
+    return materialize(found.join(certain, "key"), "hits")
+
+
+def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES, min_chars: int = MIN_CHARS) -> DataFrame:
+    """``doc_id`` and ``keys`` of the boilerplate lines in each document that has any."""
+    with only_result_kept(docs.sparkSession):
+        hits = spread_lines(docs, min_sites, min_chars)
     shares = materialize(hits.groupBy("doc_id").agg(
         F.max("site").alias("site"), (F.sum("chars") / F.max("size")).alias("share"),
         F.array_sort(F.collect_set("key")).alias("keys")).where(F.col("share") > MOSTLY_SPREAD), "mostly-spread")

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from breachwatch.llm.components import connected_components
 from breachwatch.llm.text_blocks import (
     TextBlock, join_hashes, lists_from_values, mix, per_block, text_blocks)
-from breachwatch.sources.tables import load, materialize
+from breachwatch.sources.tables import load, materialize, only_result_kept
 
 #: Counters of the frequency sketch; its size does not depend on the corpus.
 SLOTS = 1 << 18
@@ -44,6 +44,8 @@ SLOTS = 1 << 18
 CELLS = 128
 #: Spark's setting that deletes a query's shuffle files when it ends.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Columns that two documents with the same shingle set have in common.
+SAME_SET = ["size", "set_a", "set_b"]
 #: Sets below this size use single shingles only.
 SMALL_SET = 32
 
@@ -247,28 +249,9 @@ def verified(pairs: DataFrame, sets: DataFrame, rule: JoinRule) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * common >= rule.percent * union).select("a", "b")
 
 
-def similar_documents(docs: DataFrame, rule: JoinRule = JoinRule()) -> DataFrame:
-    """Similarity component of every document.
-
-    ``docs`` has ``doc_id`` and ``text``.  The result has ``doc_id``,
-    ``n_shingles``, ``class_id`` (smallest id among documents with the same
-    set) and ``component_id`` (smallest id reachable over links, itself
-    included).  Texts without words, NULL ones included, link with nothing.
-    Repeated rows of one id count once each and share their component; a NULL
-    id gives a NULL component.
-    """
-    docs = docs.select("doc_id", "text")
-    rank_of = frequent_rank(shingle_load(docs.select("text"), rule))
-    sign = per_block(lambda block: signatures(block, rank_of, rule),
-                     "size long, set_a long, set_b long, cells binary, keys array<long>, reach array<int>")
-    signed = staged(docs.select("doc_id", sign("text").alias("s")).select("doc_id", "s.*"), "signatures")
-    same = ["size", "set_a", "set_b"]
-    classes = signed.where("size > 0").groupBy(*same).agg(F.min("doc_id").alias("id"))
-    entries = signed.select(F.col("doc_id").alias("id"), "size", F.explode(F.arrays_zip("keys", "reach")).alias("e")
-                            ).select("id", "size", "e.keys", "e.reach")
-    # Most signatures occur once and go before anything else is done; then one document stands for each class.
-    repeated = entries.groupBy("keys").agg(F.min("id").alias("l"), F.max("id").alias("h")).where("l <> h").select("keys")
-    shared = staged(entries.join(repeated, "keys", "left_semi").join(classes.select("id"), "id", "left_semi"), "shared")
+def signature_members(entries: DataFrame) -> DataFrame:
+    """The documents of every signature that may have a partner there, with the signature's central document."""
+    shared = staged(entries, "shared")
     # The central document of a signature has the fewest unmatched shingles before it.
     centres = (shared.groupBy("keys")
                .agg(F.min("id").alias("low"), F.max("id").alias("high"), F.min("size").alias("least"),
@@ -276,10 +259,21 @@ def similar_documents(docs: DataFrame, rule: JoinRule = JoinRule()) -> DataFrame
                     F.max(F.struct((F.col("reach") / F.col("size")).alias("part"), (-F.col("id")).alias("minus"),
                                    "size", "reach")).alias("centre"))
                .where("low <> high"))
-    members = staged(
+    return staged(
         shared.join(centres, "keys").where((F.col("reach") >= F.col("least")) & (F.col("size") <= F.col("furthest")))
         .select("keys", "id", "size", "reach", (-F.col("centre.minus")).alias("centre"),
                 F.col("centre.size").alias("centre_size"), F.col("centre.reach").alias("centre_reach")), "members")
+
+
+def component_of_sets(docs: DataFrame, signed: DataFrame, rule: JoinRule) -> DataFrame:
+    """Class id and component of every distinct shingle set of the signed documents."""
+    classes = signed.where("size > 0").groupBy(*SAME_SET).agg(F.min("doc_id").alias("id"))
+    entries = signed.select(F.col("doc_id").alias("id"), "size", F.explode(F.arrays_zip("keys", "reach")).alias("e")
+                            ).select("id", "size", "e.keys", "e.reach")
+    # Most signatures occur once and go before anything else is done; then one document stands for each class.
+    repeated = entries.groupBy("keys").agg(F.min("id").alias("l"), F.max("id").alias("h")).where("l <> h").select("keys")
+    with only_result_kept(docs.sparkSession):
+        members = signature_members(entries.join(repeated, "keys", "left_semi").join(classes.select("id"), "id", "left_semi"))
     to_centre = staged(
         members.where((F.col("id") != F.col("centre")) & (F.col("size") <= F.col("centre_reach"))
                       & (F.col("centre_size") <= F.col("reach")))
@@ -310,10 +304,33 @@ def similar_documents(docs: DataFrame, rule: JoinRule = JoinRule()) -> DataFrame
     more = staged(verified(possible(apart, counted, rule), sets, rule), "links")
     if not more.isEmpty():
         labels = connected_components(links.union(more))
-    class_of = staged(classes.join(labels, F.col("id") == F.col("node"), "left")
-                           .select(*same, F.col("id").alias("class_id"), F.coalesce("label", "id").alias("component")), "classes")
+    return staged(classes.join(labels, F.col("id") == F.col("node"), "left")
+                  .select(*SAME_SET, F.col("id").alias("class_id"), F.coalesce("label", "id").alias("component")), "classes")
+
+
+def similar_documents(docs: DataFrame, rule: JoinRule = JoinRule()) -> DataFrame:
+    """Similarity component of every document.
+
+    ``docs`` has ``doc_id`` and ``text``.  The result has ``doc_id``,
+    ``n_shingles``, ``class_id`` (smallest id among documents with the same
+    set) and ``component_id`` (smallest id reachable over links, itself
+    included).  Texts without words, NULL ones included, link with nothing.
+    Repeated rows of one id count once each and share their component; a NULL
+    id gives a NULL component.
+    """
+    with only_result_kept(docs.sparkSession):
+        return staged(components_of_documents(docs.select("doc_id", "text"), rule), "components")
+
+
+def components_of_documents(docs: DataFrame, rule: JoinRule) -> DataFrame:
+    """The rows of :func:`similar_documents`, read from tables that the join still holds."""
+    rank_of = frequent_rank(shingle_load(docs.select("text"), rule))
+    sign = per_block(lambda block: signatures(block, rank_of, rule),
+                     "size long, set_a long, set_b long, cells binary, keys array<long>, reach array<int>")
+    signed = staged(docs.select("doc_id", sign("text").alias("s")).select("doc_id", "s.*"), "signatures")
+    class_of = component_of_sets(docs, signed, rule)
     # Both sides of a merge join come fresh from a shuffle, so Spark can split the partition of a set with many copies.
-    return (signed.select("doc_id", *same).join(class_of.hint("merge"), same, "left")
+    return (signed.select("doc_id", *SAME_SET).join(class_of.hint("merge"), SAME_SET, "left")
             .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("class_id", "doc_id").alias("class_id"),
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id")))
 
