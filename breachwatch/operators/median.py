@@ -37,40 +37,48 @@ def grouped_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "m
     Pass 1 counts values per (group, ``value >> 16``) and walks the running
     count over those high digits to find the digit holding each middle rank;
     the same window yields the group size.  Pass 2 counts, for the chosen high
-    digits only, the low 16 bits and walks at most 65,536 of them.  Windows
+    digits only, the low 16 bits and walks at most 65,536 of them; values that
+    hold both middle ranks are counted once.  Windows
     thus hold one row per distinct high digit (about 150,000 for values up to
     ten billion) or per low digit, never one row per input row.
     """
     keys = list(keys)
+    rows = split_values(df, keys, value, weight)
+    targets = middle_digits(rows.groupBy(*keys, "_hi").agg(F.sum("_w").alias("_c")), keys)
+    return middle_values(join_keys(rows, targets, [*keys, "_hi"]), keys, out)
+
+
+def split_values(df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
+    """The non-NULL values of ``df`` as a high digit ``_hi`` and a low digit ``_lo``, counting ``_w`` times."""
     v = F.col(value).cast("long")
-    times = F.sum("_w")
-    rows = df.where(F.col(value).isNotNull()).select(
+    return df.where(F.col(value).isNotNull()).select(
         *keys, F.shiftright(v, _LOW_BITS).alias("_hi"), v.bitwiseAND(F.lit(_LOW_MASK).cast("long")).alias("_lo"),
         (F.col(weight) if weight else F.lit(1)).cast("long").alias("_w"))
 
-    high = rows.groupBy(*keys, "_hi").agg(times.alias("_c"))
+
+def middle_digits(high: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The high digits that hold a group's middle values, from the count ``_c`` of every (group, ``_hi``).
+
+    ``_lower`` and ``_upper`` are the ranks of the two middle values among the
+    values with that digit; one that lies outside 1 to ``_c`` belongs to another digit.
+    """
     by_group = Window.partitionBy(*keys)
     running = by_group.orderBy("_hi").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    walked = (high.withColumn("_cum", F.sum("_c").over(running))
+    walked = (high.withColumn("_before", F.sum("_c").over(running) - F.col("_c"))
               .withColumn("_n", F.sum("_c").over(by_group)))
-    before = F.col("_cum") - F.col("_c")
-    lower_rank = F.floor((F.col("_n") + 1) / 2).cast("long")
-    upper_rank = (F.floor(F.col("_n") / 2) + 1).cast("long")
-    targets = walked.select(*keys, "_hi", F.inline(F.filter(
-        F.array(F.struct(F.lit(0).alias("_t"), (lower_rank - before).alias("_k")),
-                F.struct(F.lit(1).alias("_t"), (upper_rank - before).alias("_k"))),
-        lambda t: (t["_k"] >= 1) & (t["_k"] <= F.col("_c")))))
-
-    low = (join_keys(rows, targets, [*keys, "_hi"])
-           .groupBy(*keys, "_t", "_k", "_hi", "_lo").agg(times.alias("_c")))
-    running_low = Window.partitionBy(*keys, "_t").orderBy("_lo").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    picked = (low.withColumn("_cum", F.sum("_c").over(running_low))
-              .where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k")))
-              .select(*keys, "_t", F.shiftleft(F.col("_hi"), _LOW_BITS).bitwiseOR(F.col("_lo")).alias("_v")))
-    lo = F.min(F.when(F.col("_t") == 0, F.col("_v")))
-    hi = F.min(F.when(F.col("_t") == 1, F.col("_v")))
-    return (picked.groupBy(*keys)
+    ranks = walked.select(*keys, "_hi", "_c", (F.floor((F.col("_n") + 1) / 2).cast("long") - F.col("_before")).alias("_lower"),
+                          (F.floor(F.col("_n") / 2).cast("long") + 1 - F.col("_before")).alias("_upper"))
+    return ranks.where(F.col("_lower").between(1, F.col("_c")) | F.col("_upper").between(1, F.col("_c"))).drop("_c")
+
+
+def middle_values(rows: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
+    """The median of every group, from its values with the digits and ranks that :func:`middle_digits` found."""
+    low = rows.groupBy(*keys, "_hi", "_lower", "_upper", "_lo").agg(F.sum("_w").alias("_c"))
+    running = Window.partitionBy(*keys, "_hi").orderBy("_lo").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    v = F.shiftleft(F.col("_hi"), _LOW_BITS).bitwiseOR(F.col("_lo"))
+    lo, hi = [F.min(F.when((F.col("_cum") >= F.col(rank)) & (F.col("_cum") - F.col("_c") < F.col(rank)) & (F.col(rank) >= 1), v))
+              for rank in ("_lower", "_upper")]
+    return (low.withColumn("_cum", F.sum("_c").over(running)).groupBy(*keys)
             .agg(((lo.cast("decimal(20,0)") + hi.cast("decimal(20,0)")) / F.lit(2)).alias(out)))
 
 
@@ -103,30 +111,7 @@ def grouped_sums_and_median(df: DataFrame, keys: Sequence[str], value: str, sums
     hist = materialize(rows.groupBy(*keys, "_hi").agg(
         F.count(F.lit(1)).alias("_all"), F.count("_lo").alias("_c"),
         *[F.sum(f"_s_{name}").alias(f"_s_{name}") for name in sums]), "median-histogram")
-    by_group = Window.partitionBy(*keys)
-    running = by_group.orderBy("_hi").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    walked = (hist.withColumn("_cum", F.sum("_c").over(running))
-              .withColumn("_first", F.row_number().over(by_group.orderBy("_hi")))
-              .withColumn("_n", F.sum("_c").over(by_group))
-              .withColumn("_rows", F.sum("_all").over(by_group))
-              .select("*", *[F.sum(f"_s_{name}").over(by_group).alias(name) for name in sums]))
-    groups = walked.where(F.col("_first") == 1).select(*keys, "_rows", *sums.keys())
-    before = F.col("_cum") - F.col("_c")
-    lower_rank = F.floor((F.col("_n") + 1) / 2).cast("long")
-    upper_rank = (F.floor(F.col("_n") / 2) + 1).cast("long")
-    targets = walked.where(F.col("_c") > 0).select(*keys, "_hi", F.inline(F.filter(
-        F.array(F.struct(F.lit(0).alias("_t"), (lower_rank - before).alias("_k")),
-                F.struct(F.lit(1).alias("_t"), (upper_rank - before).alias("_k"))),
-        lambda t: (t["_k"] >= 1) & (t["_k"] <= F.col("_c")))))
-    low = (join_keys(rows.where(F.col("_lo").isNotNull()).select(*keys, "_hi", "_lo"), targets, [*keys, "_hi"])
-           .groupBy(*keys, "_t", "_k", "_hi", "_lo").agg(F.count(F.lit(1)).alias("_c")))
-    running_low = Window.partitionBy(*keys, "_t").orderBy("_lo").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    picked = (low.withColumn("_cum", F.sum("_c").over(running_low))
-              .where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k")))
-              .select(*keys, "_t", F.shiftleft(F.col("_hi"), _LOW_BITS).bitwiseOR(F.col("_lo")).alias("_v")))
-    lo = F.min(F.when(F.col("_t") == 0, F.col("_v")))
-    hi = F.min(F.when(F.col("_t") == 1, F.col("_v")))
-    medians = (picked.groupBy(*keys)
-               .agg(((lo.cast("decimal(20,0)") + hi.cast("decimal(20,0)")) / F.lit(2)).alias(out)))
+    groups = hist.groupBy(*keys).agg(F.sum("_all").alias("_rows"), *[F.sum(f"_s_{name}").alias(name) for name in sums])
+    targets = middle_digits(hist.where("_c > 0").select(*keys, "_hi", "_c"), keys)
+    medians = middle_values(join_keys(split_values(df, keys, value), targets, [*keys, "_hi"]), keys, out)
     return join_keys(groups, medians, keys, "left")

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from breachwatch.functions.columns import month_start, safe_share
-from breachwatch.operators.median import grouped_median, grouped_sums_and_median, round_half_away
+from breachwatch.operators.median import (
+    grouped_sums_and_median, middle_digits, middle_values, round_half_away, split_values)
 from breachwatch.operators.merge import latest_per_key
 from breachwatch.operators.windows import month_spine
 from breachwatch.plans.marts import pressure_table
@@ -34,8 +35,9 @@ def rolling_metrics(staged: DataFrame, months: int = 12) -> DataFrame:
     There is one row per month from an industry's first breach to the latest
     breach of all industries, months without breaches included.  The median is
     that of the single breaches in the window.  Breaches are first counted per
-    industry, month and number of records; only those counts are copied into the
-    windows that hold them.
+    industry, month and number of records.  Only totals and counts per leading
+    digit are copied into the windows that hold them; a single number of records
+    only into those whose median has its leading digit.
     """
     counts = materialize(staged.groupBy("industry", month_start("event_date").alias("month"), "records_affected").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if("ransomware_flag").alias("ransomware"),
@@ -48,9 +50,14 @@ def rolling_metrics(staged: DataFrame, months: int = 12) -> DataFrame:
     totals = (monthly.select("industry", windows_of(F.col("month"), latest, months).alias("period_start"),
                              "rows", "ransomware", "mega")
               .groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("rows", "ransomware", "mega")]))
-    spread = counts.where("records_affected is not null").select(
-        "industry", windows_of(F.col("month"), latest, months).alias("period_start"), "records_affected", "rows")
-    medians = grouped_median(spread, keys, "records_affected", "median", weight="rows")
+    values = split_values(counts, ["industry", "month"], "records_affected", "rows")
+    digits = (values.groupBy("industry", "month", "_hi").agg(F.sum("_w").alias("_c"))
+              .select("industry", windows_of(F.col("month"), latest, months).alias("period_start"), "_hi", "_c")
+              .groupBy(*keys, "_hi").agg(F.sum("_c").alias("_c")))
+    held = F.explode(F.sequence(F.add_months("period_start", 1 - months), F.col("period_start"), F.expr(MONTH)))
+    middles = middle_digits(digits, keys).select("*", held.alias("month"))
+    # Both sides are far larger than the files they are read from suggest, so neither may be sent whole to every task.
+    medians = middle_values(values.hint("merge").join(middles, ["industry", "month", "_hi"]), keys, "median")
     breaches = F.coalesce("rows", F.lit(0))
     # An industry's months follow each other without a gap, so a year earlier is twelve rows up.
     year_before = F.lag(breaches, 12).over(Window.partitionBy("industry").orderBy("period_start"))
