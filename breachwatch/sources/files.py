@@ -14,18 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from breachwatch.functions.columns import parse_count, parse_date
+from breachwatch.sources.json_arrays import read_array_elements
 from breachwatch.sources.tables import materialize
 
-#: Catalog feed document: every leaf is text, as published.
-KEV_FEED_SCHEMA = T.StructType([
-    T.StructField("catalogVersion", T.StringType()),
-    T.StructField("dateReleased", T.StringType()),
-    T.StructField("vulnerabilities", T.ArrayType(T.StructType([
-        T.StructField(name, T.StringType()) for name in (
-            "cveID", "vendorProject", "product", "vulnerabilityName", "dateAdded", "shortDescription",
-            "requiredAction", "dueDate", "knownRansomwareCampaignUse", "notes")
-    ] + [T.StructField("cwes", T.ArrayType(T.StringType()))]))),
-])
+#: Entry of a catalog feed document: every leaf is text, as published.
+KEV_ENTRY_SCHEMA = T.StructType([
+    T.StructField(name, T.StringType()) for name in (
+        "cveID", "vendorProject", "product", "vulnerabilityName", "dateAdded", "shortDescription",
+        "requiredAction", "dueDate", "knownRansomwareCampaignUse", "notes")
+] + [T.StructField("cwes", T.ArrayType(T.StringType()))])
 
 CANONICAL_REQUIRED = ("event_id", "event_date", "records_affected")
 CANONICAL_OPTIONAL = ("organization", "industry", "breach_type", "location", "description", "source_url")
@@ -82,11 +79,16 @@ def read_kev_feed(spark: SparkSession, paths: str | Sequence[str], fetched_at=No
     Each file is one snapshot: ``snapshot_id`` is a hash of its path, ``file``
     the path split at its slashes, and ``entry_no`` the element's position.  A feed without a ``dueDate`` field
     or with an empty array reads as NULL due dates or no rows, never an error.
+    Documents are read in blocks, so several tasks share a large one and none holds it whole.
     """
-    docs = spark.read.schema(KEV_FEED_SCHEMA).option("multiLine", True).json(paths).select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("snapshot_id"),
-        F.coalesce(F.lit(fetched_at).cast("timestamp"), F.col("_metadata.file_modification_time")).alias("fetched_at"),
-        F.col("catalogVersion").alias("catalog_version"), F.split("_metadata.file_path", "/").alias("file"), "vulnerabilities")
-    return docs.select("snapshot_id", "fetched_at", "catalog_version", "file",
-                       F.posexplode("vulnerabilities").alias("entry_no", "v")).select(
-        "snapshot_id", "fetched_at", "catalog_version", "file", F.col("entry_no").cast("long"), "v.*")
+    fetched = F.lit(fetched_at).cast("timestamp")
+    entries = read_array_elements(spark, paths, "vulnerabilities", "catalogVersion")
+    if fetched_at is None:
+        times = spark.read.format("binaryFile").load(paths).select(
+            F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("modified"))
+        entries, fetched = entries.join(times, "file"), F.col("modified")
+    return entries.select(
+        F.xxhash64("file").alias("snapshot_id"), fetched.alias("fetched_at"), F.col("catalogVersion").alias("catalog_version"),
+        F.split("file", "/").alias("file"), F.col("position").alias("entry_no"),
+        F.from_json("element", KEV_ENTRY_SCHEMA).alias("v")).select(
+        "snapshot_id", "fetched_at", "catalog_version", "file", "entry_no", "v.*")

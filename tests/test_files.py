@@ -70,3 +70,26 @@ def test_kev_feed_reader(spark, workspace):
     rows = read_kev_feed(spark, f"{root}/feed").orderBy("entry_no").collect()
     assert [(r.entry_no, r.cveID, r.dueDate) for r in rows] == [(0, "CVE-1", "2024-01-22"), (1, "CVE-2", None)]
     assert rows[0].catalog_version == "2024.01.01"
+
+
+def test_feed_entries_of_a_document_read_by_several_tasks(spark, workspace):
+    root, setting = local_dir(workspace), "spark.sql.files.maxPartitionBytes"
+    # Invented feed with braces, brackets and quotes in texts, nested fields, other lists and a version behind the entries.
+    notes = ['{"cveID": "x"}, [', 'a \\" } ] {', "plain", "{" * 40, '"catalogVersion": "no", "vulnerabilities": [{', "ü\n\\"]
+    entries = [{"cveID": f"CVE-{i}", "notes": notes[i % 6] * (i % 4 + 1), "more": {"catalogVersion": "no", "list": [{"a": [{}]}]}}
+               for i in range(150)]
+    for name, layout in (("flat", None), ("indented", 2)):
+        write(f"{root}/feed/{name}.json", json.dumps({
+            "title": "{[", "others": [{"cveID": "no"}, {}], "vulnerabilities": entries, "later": [{"cveID": "no"}],
+            "catalogVersion": 'v"1'}, indent=layout))
+    write(f"{root}/feed/short.json", json.dumps({"vulnerabilities": entries})[:-1])
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1000")
+    try:
+        assert spark.read.text(f"{root}/feed").rdd.getNumPartitions() > 20
+        rows = read_kev_feed(spark, f"{root}/feed").collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert {r.catalog_version for r in rows} == {'v"1'}
+    assert sorted((r.file[-1], r.entry_no, r.cveID, r.notes) for r in rows) == [
+        (f"{name}.json", i, e["cveID"], e["notes"]) for name in ("flat", "indented") for i, e in enumerate(entries)]
