@@ -90,6 +90,9 @@ def merge_newer(target: DataFrame, updates: DataFrame, keys: Sequence[str], orde
     ``insert_values`` - as if all landings had been merged at once.
     Applying the same updates twice, or applying batches out of order, gives
     the same table - which makes a stream of merges safe to replay.
+
+    Both tables are read and shuffled once, and not at all if they are already
+    partitioned alike by ``keys``, as in ``TableStore.merge``.
     """
     keys = list(keys)
     insert_values = insert_values or {}
@@ -101,34 +104,19 @@ def merge_newer(target: DataFrame, updates: DataFrame, keys: Sequence[str], orde
     t_order = F.struct(*[F.col(c) for c in order])
     apply = matched & (F.col(order[0]).isNull() | (F.col("_u_order") > t_order))
     from_base = F.coalesce(F.col(base_flag), F.lit(False)) if base_flag in target.columns else F.lit(False)
-    kept = []
-    for c in target.columns:
-        dtype = target.schema[c].dataType
-        if c in keys or c == base_flag:
-            kept.append(F.col(c))
-        elif c in keep_from_target:
-            new_val = F.col(f"_i_{c}") if c in insert_values else F.lit(None)
-            kept.append(F.when(from_base, F.col(c)).when(apply, new_val).otherwise(F.col(c)).cast(dtype).alias(c))
-        elif c in u_cols:
-            kept.append(F.when(apply, F.col(f"_u_{c}")).otherwise(F.col(c)).cast(dtype).alias(c))
-        else:
-            kept.append(F.col(c))
-    # Stored rows meet the (small) updates in a left join that adaptive execution
-    # can broadcast; new keys come from an anti join against the stored keys only.
-    stored = target.join(u, keys, "left").select(*kept)
-    fresh = u.join(target.select(*keys), keys, "left_anti")
-    inserted = []
+    merged = []
     for c in target.columns:
         dtype = target.schema[c].dataType
         if c in keys:
-            inserted.append(F.col(c))
+            merged.append(F.col(c))
         elif c == base_flag:
-            inserted.append(F.lit(False).alias(c))
+            merged.append(from_base.alias(c))
         elif c in keep_from_target:
-            value = F.col(f"_i_{c}") if c in insert_values else F.lit(None)
-            inserted.append(value.cast(dtype).alias(c))
+            new_val = F.col(f"_i_{c}") if c in insert_values else F.lit(None)
+            merged.append(F.when(from_base, F.col(c)).when(apply, new_val).otherwise(F.col(c)).cast(dtype).alias(c))
         elif c in u_cols:
-            inserted.append(F.col(f"_u_{c}").cast(dtype).alias(c))
+            merged.append(F.when(apply, F.col(f"_u_{c}")).otherwise(F.col(c)).cast(dtype).alias(c))
         else:
-            inserted.append(F.lit(None).cast(dtype).alias(c))
-    return stored.unionByName(fresh.select(*inserted))
+            merged.append(F.col(c))
+    # One join serves changed and new keys: a new key meets no stored row, so its order is NULL and the update applies.
+    return target.join(u, keys, "full").select(*merged)

@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 STORED_TABLES = ("breach_store", "kev_store", "cve_store")
 #: Rows that one part of a split table should hold.
 ROWS_PER_PART = 10_000_000
+#: Rows that one task of a merge should hold.
+ROWS_PER_TASK = 250_000
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -42,7 +44,8 @@ class TableStore:
 
     _VERSION = re.compile(r"^v(\d{8})$")
     #: Folder of one part: the version that last wrote the table whole, the number of parts, and which of them it is.
-    _PART = re.compile(r"^_part=(\d+)-(\d+)-(\d+)$")
+    #: Without the "k", rows were dealt by another hash than that of :func:`part_of`.
+    _PART = re.compile(r"^_part=(k?)(\d+)-(\d+)-(\d+)$")
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -88,24 +91,27 @@ class TableStore:
 
     def written_parts(self, name: str, version: int) -> list[int]:
         """The parts that a version of a split table wrote; none if the table was not split then."""
-        return sorted(part for _, _, part in self._part_folders(name, version))
+        return sorted(part for *_, part in self._part_folders(name, version))
 
-    def _part_folders(self, name: str, version: int) -> dict[tuple[int, int, int], str]:
+    def _part_folders(self, name: str, version: int) -> dict[tuple[str, int, int, int], str]:
         path = f"{self.root}/{name}/v{version:08d}"
         names = [status.getPath().getName() for status in self._fs.listStatus(self._Path(path))]
-        return {tuple(map(int, m.groups())): f"{path}/{m.string}" for m in map(self._PART.match, names) if m}
+        return {(m[1], *map(int, m.groups()[1:])): f"{path}/{m.string}" for m in map(self._PART.match, names) if m}
 
     def _newest_parts(self, name: str, version: int) -> tuple[int, int, dict[int, str]]:
-        """Base version, number of parts and newest folder of each part, as of ``version``; 0 parts if it is not split."""
+        """Base version, number of parts and newest folder of each part, as of ``version``.
+
+        The number is 0 if the table is not split, or not by :func:`part_of`.
+        """
         own = self._part_folders(name, version)
         if not own:
             return version, 0, {}
-        base, parts, _ = next(iter(own))
+        dealt, base, parts, _ = next(iter(own))
         newest = {}
         for v in self.versions(name):
             if base <= v <= version:
-                newest.update({part: path for (of, _, part), path in self._part_folders(name, v).items() if of == base})
-        return base, parts, newest
+                newest.update({part: path for (_, of, _, part), path in self._part_folders(name, v).items() if of == base})
+        return base, parts if dealt else 0, newest
 
     def _paths(self, name: str, version: int) -> list[str]:
         return list(self._newest_parts(name, version)[2].values()) or [f"{self.root}/{name}/v{version:08d}"]
@@ -157,6 +163,10 @@ class TableStore:
         may neither change nor look beyond the keys.  ``updates`` are read
         several times and should come from a written table.
 
+        Both get to ``combine`` partitioned by ``keys`` in such a way that a
+        task holds rows of one part only.  Joins on ``keys`` and the write by
+        part then need no further shuffle.
+
         The first merge into a table splits it.  Once it has twice the rows
         its parts are meant for, a merge writes it whole with more parts, so
         over time a row is rewritten for the table's growth only a few times.
@@ -168,20 +178,26 @@ class TableStore:
             return stored
         base, parts, _ = self._newest_parts(name, self.versions(name)[-1])
         version = self._next_version(name)
-        wanted = -(-(stored.count() + n_updates) // rows_per_part)
+        rows = stored.count() + n_updates
+        wanted = -(-rows // rows_per_part)
         if not parts or wanted > 2 * parts:
             base, parts = version, wanted
         else:
             stored = self.read_near(name, self.versions(name)[-1], updates, keys)
-        label = F.format_string(f"{base}-{parts}-%d", part_of([F.col(k) for k in keys], parts))
-        (combine(stored, updates).withColumn("_part", label).hint("rebalance", "_part")
+        tasks = parts * -(-rows // (parts * ROWS_PER_TASK))
+        label = F.format_string(f"k{base}-{parts}-%d", part_of([F.col(k) for k in keys], parts))
+        (combine(stored.repartition(tasks, *keys), updates.repartition(tasks, *keys)).withColumn("_part", label)
          .write.mode("errorifexists").partitionBy("_part").parquet(f"{self.root}/{name}/v{version:08d}"))
         return self.read(name)
 
 
 def part_of(keys: Sequence[Column], parts: int) -> Column:
-    """Which of ``parts`` parts a key belongs to."""
-    return F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
+    """Which of ``parts`` parts a key belongs to.
+
+    ``repartition`` deals rows by the same hash, so with a multiple of
+    ``parts`` as its number, every partition lies in one part.
+    """
+    return F.pmod(F.hash(*keys), F.lit(parts)).cast("int")
 
 
 def published(df: DataFrame, name: str) -> DataFrame:

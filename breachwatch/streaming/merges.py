@@ -158,7 +158,7 @@ def stream_breach_metrics(spark: SparkSession, landing: str, schema: T.StructTyp
     mart, counts, group = "industry_time_metrics", "industry_record_counts", ["period_start", "industry"]
 
     def counted(state: DataFrame) -> DataFrame:
-        return record_counts(stage_breaches(state.select(*BREACH_COLUMNS), DEFAULT_NOW))
+        return record_counts(stage_breaches(state, DEFAULT_NOW))
 
     def rebuild(state: DataFrame) -> DataFrame:
         return metrics_of_counts(store.publish(counted(state), counts))
@@ -167,11 +167,17 @@ def stream_breach_metrics(spark: SparkSession, landing: str, schema: T.StructTyp
         ids = changes.select("event_id")
 
         def update(old: DataFrame, new: DataFrame) -> DataFrame:
-            then, now = [counted(store.read_near("breach_state", version, ids, ["event_id"]).join(ids, "event_id", "left_semi"))
-                         for version in (before, store.versions("breach_state")[-1])]
+            # The changed events as they were.  Merging the changes into them alone gives them as they are now,
+            # without looking for them in the merged table.  No count depends on the columns left empty.
+            were = materialize(store.read_near("breach_state", before, ids, ["event_id"]).join(ids, "event_id", "left_semi")
+                               .select("event_id", "event_date", "industry", "breach_type", "records_affected", *BREACH_ORDER,
+                                       *[F.lit(None).cast("string").alias(c) for c in ("location", "source_url")]),
+                               "changed-breaches")
+            then, now = counted(were), counted(merge_newer(were, changes, ["event_id"], BREACH_ORDER))
             taken = then.select(*group, "records_affected", *[(-F.col(c)).alias(c) for c in ("breaches", "ransomware", "mega")])
             moved = materialize(merge_record_counts(taken, now), "moved-counts")
-            return refresh_industry_metrics(store.read(mart), store.merge(counts, moved, group, merge_record_counts), moved)
+            return refresh_industry_metrics(store.read(mart), store.merge(counts, moved, [*group, "records_affected"],
+                                                                            merge_record_counts), moved)
 
         keep_current(store, mart, "breach_state", before, update, rebuild)
 

@@ -110,6 +110,48 @@ def test_failed_merge_leaves_the_table_and_growth_adds_parts(spark, workspace):
     assert store.merge("t", keyed_rows(spark, [("c", 3)]), ["k"], combine, rows_per_part=10).count() == 3
 
 
+def test_merge_shuffles_every_table_once(spark, workspace, capsys, monkeypatch):
+    from breachwatch.operators.merge import merge_newer
+    from breachwatch.sources import tables
+
+    store = TableStore(spark, workspace)
+    rows = {f"k{i}": i for i in range(100)}
+    store.publish(keyed_rows(spark, list(rows.items())), "t")
+
+    def combine(stored, updates):
+        merged = merge_newer(stored, updates, ["k"], ["v"])
+        merged.explain()
+        return merged
+
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 5, raising=False)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        merged = store.merge("t", keyed_rows(spark, [("k5", 500), ("new", 1)]), ["k"], combine, rows_per_part=20)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+    assert dict(map(tuple, merged.collect())) == rows | {"k5": 500, "new": 1}
+    # 6 parts, each written by 4 tasks of its own.
+    assert store.written_parts("t", 2) == list(range(6)) and len(merged.inputFiles()) <= 24
+
+
+def test_merge_into_a_table_that_was_split_by_another_hash(spark, workspace):
+    from breachwatch.operators.merge import merge_into
+
+    store = TableStore(spark, workspace)
+    rows = {f"k{i}": i for i in range(40)}
+    label = F.format_string("1-4-%d", F.pmod(F.xxhash64("k"), F.lit(4)))
+    (keyed_rows(spark, list(rows.items())).withColumn("_part", label)
+     .write.partitionBy("_part").parquet(f"{workspace}/t/v00000001"))
+    for key, value in [("k5", -5), ("k6", -6), ("new", 1)]:
+        rows[key] = value
+        merged = store.merge("t", keyed_rows(spark, [(key, value)]), ["k"],
+                             lambda stored, updates: merge_into(stored, updates, ["k"]), rows_per_part=10)
+        assert dict(map(tuple, merged.collect())) == rows and merged.count() == len(rows)
+    assert [len(store.written_parts("t", v)) for v in store.versions("t")] == [4, 5, 1, 1]
+
+
 def test_regular_loads_equal_one_merge(spark, workspace):
     from breachwatch.plans.ingest import merge_breaches, merge_catalog, update_breach_store, update_catalog_store
     from breachwatch.sources.tables import load
